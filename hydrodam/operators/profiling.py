@@ -72,15 +72,12 @@ def describe(df: DataFrame) -> DataFrame:
     fields = df.schema.fields
     counts = df.agg(*[F.count_if(col(f.name).isNull()).alias(f"c{i}")
                       for i, f in enumerate(fields)])
-    stack_args = []
-    for i, f in enumerate(fields):
-        stack_args += [F.lit(i + 1), F.lit(f.name), F.lit(f.dataType.simpleString()),
-                       F.lit(bool(f.nullable)), F.col(f"c{i}")]
-    return counts.select(
-        F.inline(F.array(*[F.struct(*stack_args[j:j + 5]) for j in range(0, len(stack_args), 5)]))
-    ).toDF("ordinal", "column_name", "data_type", "nullable", "null_count").select(
-        F.col("ordinal").cast("int"), "column_name", "data_type", "nullable",
-        F.col("null_count").cast("bigint"))
+    rows = F.array(*[F.struct(F.lit(i + 1).alias("ordinal"), F.lit(f.name).alias("column_name"),
+                              F.lit(f.dataType.simpleString()).alias("data_type"),
+                              F.lit(bool(f.nullable)).alias("nullable"),
+                              F.col(f"c{i}").cast("bigint").alias("null_count"))
+                     for i, f in enumerate(fields)])
+    return counts.select(F.inline(rows))
 
 
 def sentinel_profile(df: DataFrame, table_name: str) -> DataFrame:
