@@ -112,6 +112,8 @@ def parse_capacity(spark: SparkSession, root: str) -> DataFrame:
 
 CLEAN_BARRIERS_SQL = f"WITH {CLEAN_BARRIERS_CTE} SELECT * FROM clean_barriers"
 
+CLEAN_FUTURE_DAMS_SQL = f"WITH {CLEAN_FUTURE_DAMS_CTE} SELECT * FROM clean_future_dams"
+
 LARGEST_DAMS_BY_CAPACITY_SQL = f"""
 WITH {CLEAN_BARRIERS_CTE}
 SELECT barrier_id, dam_name, country, cap_mcm FROM clean_barriers
