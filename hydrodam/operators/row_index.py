@@ -16,7 +16,9 @@ partition, are ever combined in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrodam.functions.names import col
@@ -25,12 +27,16 @@ from hydrodam.workspace import checkpoint_root
 _POSITION_BITS = 33
 
 
-def add_row_index(df: DataFrame, order_by: str, name: str = "row_index",
-                  partitions: int | None = None) -> DataFrame:
+def add_row_index(df: DataFrame, order_by: str | Column | Sequence[str | Column],
+                  name: str = "row_index", partitions: int | None = None) -> DataFrame:
+    """Prepend ``name``: 0..n-1 in the order of ``order_by`` (column names or
+    sort expressions such as ``F.col("x").desc()``)."""
     spark = df.sparkSession
     checkpoint_root(spark)
+    keys = [order_by] if isinstance(order_by, (str, Column)) else list(order_by)
+    keys = [col(k) if isinstance(k, str) else k for k in keys]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, col(order_by)).sortWithinPartitions(col(order_by))
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .checkpoint(eager=True))
     mid = F.monotonically_increasing_id()
     located = ranged.select("*", F.shiftright(mid, _POSITION_BITS).alias("_part"),
