@@ -193,10 +193,35 @@ NULL_SENTINELS_EXCEPT_SQL = CLEAN_BARRIERS_SQL.replace(
 NULL_SENTINELS_FUTURE_DAMS_SQL = """
 SELECT nullif(DAM_ID, -99) AS dam_id, nullif(CAST(DAM_NAME AS VARCHAR), '-99') AS dam_name,
        nullif(CAPACITY_MW, '-99') AS capacity_mw,
-       CASE WHEN isnan(LAT_CEN) OR LAT_CEN = -99 THEN NULL ELSE LAT_CEN END AS lat_cen,
-       CASE WHEN isnan(LON_CEN) OR LON_CEN = -99 THEN NULL ELSE LON_CEN END AS lon_cen,
+       CASE WHEN CAST(LAT_CEN AS VARCHAR) IN ('nan', '-nan') OR LAT_CEN = -99 THEN NULL ELSE LAT_CEN END AS lat_cen,
+       CASE WHEN CAST(LON_CEN AS VARCHAR) IN ('nan', '-nan') OR LON_CEN = -99 THEN NULL ELSE LON_CEN END AS lon_cen,
        nullif(CONTINENT, '-99') AS continent, nullif(COUNTRY, '-99') AS country,
        nullif(MAIN_RIVER, '-99') AS main_river, nullif(MAJOR_BASIN, '-99') AS major_basin,
        nullif(STAGE, '-99') AS stage, nullif(YEAR, -99) AS year
 FROM future_dams
 """
+
+CLEAN_REACH_CONNECTIVITY_SQL = """
+SELECT REACH_ID AS hyriv_id, BAS_ID AS bas_id, RIVER_NAME AS river_name, RIV_ORD AS riv_ord,
+       LENGTH_KM AS length_km, VOLUME_TCM AS volume_tcm, UPLAND_SKM AS upland_skm,
+       DIS_AV_CMS AS dis_av_cms, DOF AS dof, DOR AS dor, SED AS sed, "USE" AS use, RDD AS rdd,
+       URB AS urb, CSI AS csi, CSI_D AS csi_d, CSI_FF AS csi_ff, Shape AS shape
+FROM reach_connectivity
+"""
+
+CLEAN_BASIN_UNITS_SQL = """
+SELECT HYBAS_ID AS hybas_id, NEXT_DOWN AS next_down, NEXT_SINK AS next_sink, MAIN_BAS AS main_bas,
+       DIST_SINK AS dist_sink, DIST_MAIN AS dist_main, SUB_AREA AS sub_area, UP_AREA AS up_area,
+       PFAF_ID AS pfaf_id, ENDO AS endo, COAST AS coast, ORDER_ AS order_, SORT AS sort,
+       ele_mt_avg, pre_mm_yr, for_pc_avg, pop_ct_sum, Shape AS shape
+FROM basin_units
+"""
+
+CLEAN_RIVER_REACHES_SQL = """
+SELECT HYRIV_ID AS hyriv_id, NEXT_DOWN AS next_down, MAIN_RIV AS main_riv, LENGTH_KM AS length_km,
+       DIST_DN_KM AS dist_dn_km, DIST_UP_KM AS dist_up_km, CATCH_SKM AS catch_skm,
+       UPLAND_SKM AS upland_skm, ENDORHEIC AS endorheic, DIS_AV_CMS AS dis_av_cms,
+       ORD_STRA AS ord_stra, ORD_CLAS AS ord_clas, ORD_FLOW AS ord_flow, HYBAS_L12 AS hybas_l12,
+       ele_mt_avg, tmp_dc_avg, pre_mm_yr, for_pc_avg, pop_ct_sum, Shape AS shape
+FROM river_reaches
+"""

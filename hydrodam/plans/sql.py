@@ -5,6 +5,8 @@ job's reference query prefixes the ones it needs.
 """
 
 # The dam layer after cleaning: lower-case names, -99 / '-99' / NaN as NULL.
+# NaN is recognised by its text form, which also catches NaN values that
+# DuckDB's isnan() misses when read from Parquet.
 CLEAN_BARRIERS_CTE = """clean_barriers AS (
   SELECT nullif(BARRIER_ID, -99) AS barrier_id, nullif(DAM_NAME, '-99') AS dam_name,
          nullif(ALT_NAME, '-99') AS alt_name, nullif(RES_NAME, '-99') AS res_name,
@@ -12,15 +14,15 @@ CLEAN_BARRIERS_CTE = """clean_barriers AS (
          nullif(ADMIN_UNIT, '-99') AS admin_unit, nullif(NEAR_CITY, '-99') AS near_city,
          nullif(YEAR_DAM, -99) AS year_dam, nullif(ALT_YEAR, -99) AS alt_year,
          nullif(DAM_TYPE, '-99') AS dam_type, nullif(MAIN_USE, '-99') AS main_use,
-         CASE WHEN isnan(DAM_HGT_M) OR DAM_HGT_M = -99 THEN NULL ELSE DAM_HGT_M END AS dam_hgt_m,
-         CASE WHEN isnan(DAM_LEN_M) OR DAM_LEN_M = -99 THEN NULL ELSE DAM_LEN_M END AS dam_len_m,
-         CASE WHEN isnan(AREA_SKM) OR AREA_SKM = -99 THEN NULL ELSE AREA_SKM END AS area_skm,
-         CASE WHEN isnan(CAP_MCM) OR CAP_MCM = -99 THEN NULL ELSE CAP_MCM END AS cap_mcm,
-         CASE WHEN isnan(DEPTH_M) OR DEPTH_M = -99 THEN NULL ELSE DEPTH_M END AS depth_m,
-         CASE WHEN isnan(DIS_AVG_LS) OR DIS_AVG_LS = -99 THEN NULL ELSE DIS_AVG_LS END AS dis_avg_ls,
+         CASE WHEN CAST(DAM_HGT_M AS VARCHAR) IN ('nan', '-nan') OR DAM_HGT_M = -99 THEN NULL ELSE DAM_HGT_M END AS dam_hgt_m,
+         CASE WHEN CAST(DAM_LEN_M AS VARCHAR) IN ('nan', '-nan') OR DAM_LEN_M = -99 THEN NULL ELSE DAM_LEN_M END AS dam_len_m,
+         CASE WHEN CAST(AREA_SKM AS VARCHAR) IN ('nan', '-nan') OR AREA_SKM = -99 THEN NULL ELSE AREA_SKM END AS area_skm,
+         CASE WHEN CAST(CAP_MCM AS VARCHAR) IN ('nan', '-nan') OR CAP_MCM = -99 THEN NULL ELSE CAP_MCM END AS cap_mcm,
+         CASE WHEN CAST(DEPTH_M AS VARCHAR) IN ('nan', '-nan') OR DEPTH_M = -99 THEN NULL ELSE DEPTH_M END AS depth_m,
+         CASE WHEN CAST(DIS_AVG_LS AS VARCHAR) IN ('nan', '-nan') OR DIS_AVG_LS = -99 THEN NULL ELSE DIS_AVG_LS END AS dis_avg_ls,
          nullif(HYRIV_ID, -99) AS hyriv_id, nullif(HYBAS_L12, -99) AS hybas_l12,
-         CASE WHEN isnan(LONG_DD) OR LONG_DD = -99 THEN NULL ELSE LONG_DD END AS long_dd,
-         CASE WHEN isnan(LAT_DD) OR LAT_DD = -99 THEN NULL ELSE LAT_DD END AS lat_dd,
+         CASE WHEN CAST(LONG_DD AS VARCHAR) IN ('nan', '-nan') OR LONG_DD = -99 THEN NULL ELSE LONG_DD END AS long_dd,
+         CASE WHEN CAST(LAT_DD AS VARCHAR) IN ('nan', '-nan') OR LAT_DD = -99 THEN NULL ELSE LAT_DD END AS lat_dd,
          nullif(QUALITY, '-99') AS quality, nullif(ORIG_SRC, '-99') AS orig_src,
          nullif(COMMENTS, '-99') AS comments, Shape AS shape
   FROM barriers

@@ -84,3 +84,11 @@ def replace_table(spark: SparkSession, root: str) -> DataFrame:
     tables.save_table(dams, db, ds.BARRIERS, location, replace=True)
     tables.open_database(spark, db, location)
     return tables.read_table(spark, db, ds.BARRIERS)
+
+
+LIST_LAYERS_SQL = """
+SELECT 'barriers' AS layer_name, COUNT(*) AS feature_count, CAST(25 AS INTEGER) AS field_count FROM barriers
+UNION ALL SELECT 'basin_units', COUNT(*), CAST(17 AS INTEGER) FROM basin_units
+UNION ALL SELECT 'reach_connectivity', COUNT(*), CAST(17 AS INTEGER) FROM reach_connectivity
+UNION ALL SELECT 'river_reaches', COUNT(*), CAST(19 AS INTEGER) FROM river_reaches
+"""

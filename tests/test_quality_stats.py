@@ -21,7 +21,7 @@ def test_quantiles_within_rank_bound(spark, odd):
     got = {r["country"]: r for r in statistics.approx_discharge_quantiles(spark, odd).collect()}
     _, rows = run_sql("""
         WITH c AS (SELECT COUNTRY AS country,
-                          CASE WHEN isnan(DIS_AVG_LS) OR DIS_AVG_LS = -99 THEN NULL ELSE DIS_AVG_LS END AS v
+                          CASE WHEN CAST(DIS_AVG_LS AS VARCHAR) IN ('nan', '-nan') OR DIS_AVG_LS = -99 THEN NULL ELSE DIS_AVG_LS END AS v
                    FROM barriers)
         SELECT country, list(v ORDER BY v) FROM c
         WHERE country IS NOT NULL AND country <> '-99' AND v IS NOT NULL GROUP BY country""", odd)
@@ -40,7 +40,7 @@ def test_describe_counts_nulls(spark, odd):
     rows = {r["column_name"]: r for r in quality.describe_table(spark, odd).collect()}
     _, [(names, caps)] = run_sql("""
         SELECT COUNT(*) FILTER (WHERE DAM_NAME IS NULL OR DAM_NAME = '-99'),
-               COUNT(*) FILTER (WHERE CAP_MCM IS NULL OR isnan(CAP_MCM) OR CAP_MCM = -99)
+               COUNT(*) FILTER (WHERE CAP_MCM IS NULL OR CAST(CAP_MCM AS VARCHAR) IN ('nan', '-nan') OR CAP_MCM = -99)
         FROM barriers""", odd)
     assert rows["dam_name"]["null_count"] == names
     assert rows["cap_mcm"]["null_count"] == caps
@@ -51,7 +51,7 @@ def test_describe_counts_nulls(spark, odd):
 def test_sentinel_profile_counts(spark, odd):
     rows = {(r["table_name"], r["column_name"]): r for r in quality.sentinel_profile(spark, odd).collect()}
     _, [(n, x, s)] = run_sql("""
-        SELECT COUNT(*) FILTER (WHERE CAP_MCM IS NULL), COUNT(*) FILTER (WHERE isnan(CAP_MCM)),
+        SELECT COUNT(*) FILTER (WHERE CAP_MCM IS NULL), COUNT(*) FILTER (WHERE CAST(CAP_MCM AS VARCHAR) IN ('nan', '-nan')),
                COUNT(*) FILTER (WHERE CAP_MCM = -99) FROM barriers""", odd)
     r = rows[("barriers", "CAP_MCM")]
     assert (r["nulls"], r["nans"], r["sentinels"]) == (n, x, s)
