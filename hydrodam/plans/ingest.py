@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 
 from hydrodam import datasets as ds
 from hydrodam.operators.cleaning import clean_dataset
-from hydrodam.operators.row_index import add_row_index
 from hydrodam.sources import files, layers, tables, workbooks
 from hydrodam.plans.storage import fresh_database
 from hydrodam.workspace import list_dir, new_workdir, read_first_line
@@ -37,11 +36,13 @@ class Dataset:
     """One manifest entry.  ``format`` is ``layer`` (an exported geometry
     layer of the container at ``path``), ``parquet``, ``csv``,
     ``spreadsheet`` (a workbook or a folder of workbooks) or ``gdb``
-    (refused: export the layers first)."""
+    (refused: export the layers first).  ``steps`` are extra DataFrame
+    transforms applied, in order, after the dataset's cleaning rule."""
     name: str
     path: str
     format: str
     layer: str | None = None
+    steps: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
 
 def read_dataset(spark: SparkSession, entry: Dataset) -> DataFrame:
@@ -85,6 +86,8 @@ def ingest(spark: SparkSession, manifest: Sequence[Dataset], out: str,
             if on_step:
                 on_step("read", entry.name)
             cleaned = clean_dataset(name, read_dataset(spark, entry))
+            for step in entry.steps:
+                cleaned = step(cleaned)
             if on_step:
                 on_step("write", entry.name)
             path = tables.write_version(cleaned, out, name)
@@ -197,16 +200,6 @@ def wrangle_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "dataset string, row_count bigint, columns array<string>")
 
 
-INDEX_COLUMN = ""
-
-
-def csv_export_frame(df: DataFrame) -> DataFrame:
-    """A cleaned dataset as exported to CSV: a leading, unnamed 0-based row
-    number ordered by the first column, then the columns with geometry as WKT."""
-    indexed = add_row_index(df, df.columns[0], name="_row_index")
-    return files.geometry_as_wkt(indexed).toDF(INDEX_COLUMN, *df.columns)
-
-
 def csv_schema(cleaned: DataFrame, index_name: str = "row_index") -> T.StructType:
     """The known schema of an exported CSV: row number, then the cleaned
     columns with binary geometry as text."""
@@ -222,7 +215,7 @@ def write_csv_exports(spark: SparkSession, root: str, out: str) -> DataFrame:
     for name in ds.DATASETS:
         cleaned = clean_dataset(name, ds.read_raw(spark, root, name))
         path = f"{out}/{name}"
-        files.write_csv(csv_export_frame(cleaned), path, quote_empty=False)
+        files.write_csv(cleaned, path, index_by=cleaned.columns[0], quote_empty=False)
         back = files.read_csv(spark, path, schema=csv_schema(cleaned), multiline=True)
         parts = [n for n, is_dir in list_dir(spark, path) if not is_dir and n.startswith("part-")]
         header = read_first_line(spark, f"{path}/{parts[0]}") if parts else None

@@ -49,14 +49,28 @@ def geometry_as_wkt(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def write_csv(df: DataFrame, path: str, quote_empty: bool = True) -> None:
+def csv_frame(df: DataFrame, index_by: str | None = None, geometry: bool = True,
+              index_name: str = "") -> DataFrame:
+    """The frame as written to CSV: optionally a leading gap-free 0-based row
+    number ordered by ``index_by`` (unnamed by default, as spreadsheet tools
+    write it), and binary geometry rendered as WKT (CSV has no binary type)."""
+    out = geometry_as_wkt(df) if geometry else df
+    if index_by is not None:
+        from hydrodam.operators.row_index import add_row_index
+        out = add_row_index(out, index_by, name="_row_index").toDF(index_name, *df.columns)
+    return out
+
+
+def write_csv(df: DataFrame, path: str, index_by: str | None = None, geometry: bool = True,
+              quote_empty: bool = True) -> None:
     """Write CSV with a header, replacing the folder's old content.
 
     With ``quote_empty`` the empty string is written as ``""`` so it reads
     back distinct from NULL; without it both are empty fields (which is also
-    how an empty column name appears in the header)."""
+    how an empty column name appears in the header).  See ``csv_frame`` for
+    ``index_by`` and ``geometry``."""
     options = dict(_CSV_WRITE, emptyValue='""' if quote_empty else "")
-    df.write.mode("overwrite").options(**options).csv(path)
+    csv_frame(df, index_by, geometry).write.mode("overwrite").options(**options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,

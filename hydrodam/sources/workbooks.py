@@ -71,16 +71,21 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def _first_sheet_path(zf: zipfile.ZipFile) -> str:
+def _sheet_path(zf: zipfile.ZipFile, sheet: int | str = 0) -> str:
+    """Archive path of a sheet, chosen by 0-based position or by name."""
     wb = ET.fromstring(zf.read("xl/workbook.xml"))
-    sheet = wb.find(f"{_MAIN}sheets/{_MAIN}sheet")
-    rid = sheet.get(_REL + "id")
+    sheets = wb.findall(f"{_MAIN}sheets/{_MAIN}sheet")
+    if isinstance(sheet, int):
+        chosen = sheets[sheet]
+    else:
+        chosen = next(s for s in sheets if s.get("name") == sheet)
+    rid = chosen.get(_REL + "id")
     rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
     for rel in rels.iter(_PKG_REL + "Relationship"):
         if rel.get("Id") == rid:
             target = rel.get("Target")
             return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-    raise ValueError("workbook has no first sheet")
+    raise ValueError(f"workbook has no sheet {sheet!r}")
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
@@ -112,14 +117,14 @@ def _cell(c, shared: list[str]) -> tuple[str, str | None]:
     return "n", value
 
 
-def decode_workbook(data: bytes) -> Iterator[tuple[int, dict, dict]]:
-    """(row number, header->text, header->kind) for each data row of the first sheet."""
+def decode_workbook(data: bytes, sheet: int | str = 0) -> Iterator[tuple[int, dict, dict]]:
+    """(row number, header->text, header->kind) for each data row of a sheet."""
     zf = zipfile.ZipFile(io.BytesIO(data))
     shared = _shared_strings(zf)
     header: list[str] | None = None
-    with zf.open(_first_sheet_path(zf)) as sheet:
+    with zf.open(_sheet_path(zf, sheet)) as stream:
         row_no = 0
-        for _event, elem in ET.iterparse(sheet, events=("end",)):
+        for _event, elem in ET.iterparse(stream, events=("end",)):
             if elem.tag != _MAIN + "row":
                 continue
             values: dict[int, tuple[str, str | None]] = {}
@@ -141,11 +146,17 @@ def decode_workbook(data: bytes) -> Iterator[tuple[int, dict, dict]]:
             yield row_no, cells, kinds
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decoder(sheet: int | str):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _decode_batches(batches, sheet)
+    return decode
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame], sheet: int | str) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             rows = []
-            for row_no, cells, kinds in decode_workbook(bytes(content)):
+            for row_no, cells, kinds in decode_workbook(bytes(content), sheet):
                 rows.append((path, row_no, cells, kinds))
                 if len(rows) >= _BATCH_ROWS:
                     yield pd.DataFrame(rows, columns=["path", "row", "cells", "kinds"])
@@ -154,14 +165,15 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(rows, columns=["path", "row", "cells", "kinds"])
 
 
-def decode_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+def decode_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx",
+                     sheet: int | str = 0) -> DataFrame:
     """(path, row, cells, kinds) for every data row of every workbook under ``path``."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
     n = max(1, files.select("path").count())
     # One range per file: each task decodes at most one workbook.
     spread = files.repartitionByRange(n, "path")
-    return spread.mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return spread.mapInPandas(_decoder(sheet), DECODED_SCHEMA)
 
 
 def _typed(text, kind, dtype: T.DataType):
@@ -213,11 +225,12 @@ def infer_schema(decoded: DataFrame) -> T.StructType:
 
 
 def read_workbooks(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                   pattern: str = "*.xlsx") -> DataFrame:
-    """Read the first sheet of every workbook under ``path`` into one table,
-    first row as header; an empty cell gives NULL.  With ``schema`` cells are
-    cast to its types (names matched to headers); otherwise types are inferred."""
-    decoded = decode_workbooks(spark, path, pattern)
+                   pattern: str = "*.xlsx", sheet: int | str = 0) -> DataFrame:
+    """Read one sheet (the first by default; a 0-based position or a name) of
+    every workbook under ``path`` into one table, first row as header; an
+    empty cell gives NULL.  With ``schema`` cells are cast to its types (names
+    matched to headers); otherwise types are inferred."""
+    decoded = decode_workbooks(spark, path, pattern, sheet)
     if schema is None:
         checkpoint_root(spark)
         decoded = decoded.checkpoint(eager=True)
