@@ -43,16 +43,25 @@ def reach_csi_by_key(reaches: DataFrame) -> DataFrame:
 def dam_group_summary(dams: DataFrame, reaches: DataFrame) -> DataFrame:
     """Per (dam_name, country) over the dam-reach join: joined_rows,
     max_discharge_ls and avg_connectivity_index (rounded to 6 places).
-    NULL names form one group per country."""
+    NULL names form one group per country.
+
+    Both sides are reduced before the join: reaches to one row per key, dams
+    to one row per (key, name, country) with its row count and largest
+    discharge.  A reach holding many dams therefore reaches the join as a
+    handful of rows, and the measures are rebuilt exactly from the partial
+    sums (each of n dam rows meets every reach row of its key).
+    """
     per_key = reach_csi_by_key(reaches)
-    d = dams.select("dam_name", "country", "dis_avg_ls", KEY).where(F.col(KEY).isNotNull())
+    d = (dams.where(F.col(KEY).isNotNull())
+         .groupBy(KEY, "dam_name", "country")
+         .agg(F.count(F.lit(1)).alias("_n"), F.max("dis_avg_ls").alias("_max")))
     joined = d.join(per_key, KEY, "inner")
     return (joined.groupBy("dam_name", "country")
-            .agg(F.sum("reach_rows").alias("joined_rows"),
-                 F.max("dis_avg_ls").alias("max_discharge_ls"),
-                 F.sum("csi_sum").alias("_csi_sum"),
-                 F.sum("csi_count").alias("_csi_count"))
-            .select("dam_name", "country", "joined_rows", "max_discharge_ls",
+            .agg(F.sum(F.col("_n") * F.col("reach_rows")).alias("joined_rows"),
+                 F.max("_max").alias("max_discharge_ls"),
+                 F.sum(F.col("_n") * F.col("csi_sum")).alias("_csi_sum"),
+                 F.sum(F.col("_n") * F.col("csi_count")).alias("_csi_count"))
+            .select("dam_name", "country", F.col("joined_rows").cast("bigint"), "max_discharge_ls",
                     F.round(F.when(F.col("_csi_count") > 0,
                                    F.col("_csi_sum") / F.col("_csi_count")), 6)
                     .alias("avg_connectivity_index")))

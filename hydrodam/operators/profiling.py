@@ -45,8 +45,10 @@ def key_overlap(a: DataFrame, a_col: str, b: DataFrame, b_col: str,
                 name: str = "shared_ids") -> DataFrame:
     """Number of distinct values present in both columns (NULL matches NULL),
     compared as 64-bit integers."""
-    left = a.select(col(a_col).cast("bigint").alias("v"))
-    right = b.select(col(b_col).cast("bigint").alias("v"))
+    # De-duplicating each side first collapses a frequent value map-side,
+    # before any shuffle; the null-safe semi-join then sees distinct values.
+    left = a.select(col(a_col).cast("bigint").alias("v")).distinct()
+    right = b.select(col(b_col).cast("bigint").alias("v")).distinct()
     return left.intersect(right).agg(F.count(F.lit(1)).alias(name))
 
 

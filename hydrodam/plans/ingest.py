@@ -15,6 +15,7 @@ the driver from the per-dataset results.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 
 from hydrodam import datasets as ds
 from hydrodam.operators.cleaning import clean_dataset
+from hydrodam.operators.profiling import row_counts
 from hydrodam.sources import files, layers, tables, workbooks
 from hydrodam.plans.storage import fresh_database
 from hydrodam.workspace import list_dir, new_workdir, read_first_line
@@ -79,8 +81,7 @@ def ingest(spark: SparkSession, manifest: Sequence[Dataset], out: str,
     ``<out>/<name lower-cased>``.  Returns the status rows (dataset, status,
     row_count, error) and the written version folder per successful entry.
     ``on_step(stage, name)`` is called before each stage (read, write)."""
-    status, written = [], {}
-    for entry in manifest:
+    def run(entry: Dataset):
         name = entry.name.lower()
         try:
             if on_step:
@@ -91,14 +92,27 @@ def ingest(spark: SparkSession, manifest: Sequence[Dataset], out: str,
             if on_step:
                 on_step("write", entry.name)
             path = tables.write_version(cleaned, out, name)
-            count = spark.read.parquet(path).count()
-            written[entry.name] = path
-            status.append((entry.name, "ok", count, None))
+            return (entry.name, "ok", spark.read.parquet(path).count(), None), path
         except Exception as exc:
-            status.append((entry.name, "failed", None, _error_text(exc)))
+            return (entry.name, "failed", None, _error_text(exc)), None
+
+    results = _run_each(run, manifest, on_step is None)
+    status = [r[0] for r in results]
+    written = {entry.name: path for entry, (_, path) in zip(manifest, results) if path}
     return spark.createDataFrame(status, STATUS_SCHEMA), written
 
 
+def _run_each(fn, items, concurrent: bool):
+    """Apply fn to every item, as concurrent Spark jobs when allowed (the jobs
+    are independent scans and writes, so small datasets overlap instead of
+    queueing); results keep the input order."""
+    items = list(items)
+    if not concurrent or len(items) < 2:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(len(items), 8)) as pool:
+        return list(pool.map(fn, items))
+
+
 def ingest_manifest(spark: SparkSession, manifest: Sequence[Dataset], out: str) -> DataFrame:
     return ingest(spark, manifest, out)[0]
 
@@ -106,13 +120,13 @@ def ingest_manifest(spark: SparkSession, manifest: Sequence[Dataset], out: str)
 def load_tables(spark: SparkSession, db: str, location: str, written: dict[str, str],
                 on_step: Callable[[str, str], None] | None = None) -> DataFrame:
     """Point each table at its new version; report the loaded tables' counts."""
-    counts = []
     for name, path in written.items():
         if on_step:
             on_step("replace", name)
         tables.point_table(spark, db, name.lower(), path)
-        counts.append((name.lower(), tables.read_table(spark, db, name.lower()).count()))
-    return spark.createDataFrame(counts, COUNTS_SCHEMA)
+    if not written:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return row_counts({n.lower(): tables.read_table(spark, db, n.lower()) for n in written})
 
 
 def run_overnight_ingest(spark: SparkSession, manifest: Sequence[Dataset], db: str,
@@ -127,9 +141,11 @@ def run_overnight_ingest(spark: SparkSession, manifest: Sequence[Dataset], db: s
 
 
 def table_counts(spark: SparkSession, db: str) -> DataFrame:
-    names = [r["table_name"] for r in tables.list_tables(spark, db).collect()]
-    counts = [(n, tables.read_table(spark, db, n).count()) for n in sorted(names)]
-    return spark.createDataFrame(counts, COUNTS_SCHEMA)
+    """table_name and row_count for every table of the database (one job)."""
+    names = sorted(r["table_name"] for r in tables.list_tables(spark, db).collect())
+    if not names:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return row_counts({n: tables.read_table(spark, db, n) for n in names})
 
 
 def run_build_database(spark: SparkSession, cleaned: dict[str, DataFrame], db: str,
@@ -138,11 +154,15 @@ def run_build_database(spark: SparkSession, cleaned: dict[str, DataFrame], db: s
     whose new data cannot be written keeps its old contents.  Reports every
     table of the database with its current count."""
     tables.create_database(spark, db, location)
-    for name, df in cleaned.items():
+
+    def save(item):
+        name, df = item
         try:
             tables.save_table(df, db, name, location, replace=True)
         except Exception:
-            continue
+            pass
+
+    _run_each(save, cleaned.items(), True)
     return table_counts(spark, db)
 
 
