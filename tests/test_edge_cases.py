@@ -6,7 +6,6 @@ import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from hydrodam.functions.sentinels import null_sentinels, to_string
 from hydrodam.operators import dams as dam_ops
