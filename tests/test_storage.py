@@ -133,3 +133,82 @@ def test_ingest_isolates_failures(spark, odd, tmp_path):
     assert status["missing"]["status"] == "failed" and status["missing"]["error"]
     assert status["missing"]["row_count"] is None
     assert "xport" in status["gdw"]["error"]
+
+
+def _wkb_doubles(data):
+    """All coordinate doubles of a 2-D WKB (multi)polygon, in stored order."""
+    out, pos = [], 0
+
+    def geom():
+        nonlocal pos
+        order = "<" if data[pos] == 1 else ">"
+        (code,) = struct.unpack_from(order + "I", data, pos + 1)
+        pos += 5
+        if code == 6:
+            (n,) = struct.unpack_from(order + "I", data, pos)
+            pos += 4
+            for _ in range(n):
+                geom()
+            return
+        (rings,) = struct.unpack_from(order + "I", data, pos)
+        pos += 4
+        for _ in range(rings):
+            (n,) = struct.unpack_from(order + "I", data, pos)
+            pos += 4
+            out.extend(struct.unpack_from(f"{order}{2 * n}d", data, pos))
+            pos += 16 * n
+    geom()
+    return out
+
+
+def test_basin_wkt_numbers_round_trip(spark, odd):
+    import re
+    wkt = {r["hybas_id"]: r["wkt"] for r in storage.basin_geometry_wkt(spark, odd).collect()}
+    raw = spark.read.parquet(f"{odd}/basin_units.parquet").select("HYBAS_ID", "Shape").collect()
+    for hybas_id, shape in raw:
+        if shape is None:
+            assert wkt[hybas_id] is None
+            continue
+        text = wkt[hybas_id]
+        assert "e" not in text.lower().replace("multipolygon", "").replace("polygon", "")
+        numbers = [float(x) for x in re.findall(r"-?[0-9.]+", text)]
+        assert numbers == _wkb_doubles(bytes(shape))
+
+
+def test_describe_and_profile_every_column(spark, odd):
+    from hydrodam.plans import quality
+    described = {r["column_name"]: r["null_count"] for r in quality.describe_table(spark, odd).collect()}
+    clean = exploration.clean_barriers(spark, odd)
+    expect = {c: clean.where(clean[c].isNull()).count() for c in clean.columns}
+    assert described == expect
+    profile = {(r["table_name"], r["column_name"]): (r["nulls"], r["nans"], r["sentinels"])
+               for r in quality.sentinel_profile(spark, odd).collect()}
+    for table in ("future_dams", "basin_units"):
+        df = spark.read.parquet(f"{odd}/{table}.parquet")
+        for f in df.schema.fields:
+            name = f.name
+            t = f.dataType.simpleString()
+            nulls = df.where(df[name].isNull()).count()
+            nans = df.where(df[name] != df[name]).count() if t == "double" else 0
+            if t in ("bigint", "double"):
+                marks = df.where(df[name] == -99).count()
+            elif t == "string":
+                marks = df.where(df[name] == "-99").count()
+            else:
+                marks = 0
+            got = profile[(table, name)]
+            assert got[0] == nulls and got[2] == marks, (table, name, got)
+            if t == "double":
+                from pyspark.sql import functions as F
+                assert got[1] == df.where(F.isnan(name)).count()
+
+
+def test_snake_report_covers_every_column(spark, odd):
+    from hydrodam.plans import quality
+    rows = quality.clean_names_snake(spark, odd).collect()
+    total = sum(len(spark.read.parquet(f"{odd}/{t}.parquet").columns)
+                for t in ("barriers", "basin_units", "river_reaches", "reach_connectivity", "future_dams"))
+    assert len(rows) == total
+    by = {(r["table_name"], r["raw_name"]): r["clean_name"] for r in rows}
+    assert by[("basin_units", "ORDER_")] == "order" and by[("future_dams", "CAPACITY_MW")] == "capacity_mw"
+    assert by[("barriers", "Shape")] == "shape" and by[("river_reaches", "HYBAS_L12")] == "hybas_l12"
