@@ -32,4 +32,7 @@ def test_flagship_plan_prunes_and_pushes(spark, sf01):
     df = flagship.top_dams_connectivity(spark, sf01)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert "PushedFilters" in plan
+    assert "EqualTo(COUNTRY,Turkey)" in plan
+    # Only the four dam columns and two reach columns are read.
+    assert "struct<DAM_NAME:string,COUNTRY:string,DIS_AVG_LS:double,HYRIV_ID:bigint>" in plan
+    assert "struct<REACH_ID:bigint,CSI:double>" in plan

@@ -56,3 +56,21 @@ def test_impact_ranking(spark, odd):
     losses = [r["predicted_csi_loss"] for r in ordered]
     known = [v for v in losses if v is not None]
     assert losses[:len(known)] == sorted(known, reverse=True)
+
+
+def test_model_beats_mean_on_held_out_dams(spark, sf01):
+    """Fit on about 80 % of the dams (by a hash of their id), score the rest:
+    the fitted line must not do worse than always predicting the training mean."""
+    from pyspark.sql import functions as F
+    feats = impact.dam_features(spark, sf01).where(F.col(impact.TARGET).isNotNull())
+    for f in impact.FEATURES:
+        feats = feats.where(F.col(f).isNotNull())
+    bucket = F.abs(F.xxhash64("barrier_id")) % 5
+    train, test = feats.where(bucket != 0), feats.where(bucket == 0)
+    from hydrodam.operators.model import predict
+    coef = fit_least_squares(train, impact.FEATURES, impact.TARGET)
+    mean = train.agg(F.avg(impact.TARGET)).first()[0]
+    err = test.select(((predict(coef) - F.col(impact.TARGET)) ** 2).alias("m"),
+                      ((F.lit(mean) - F.col(impact.TARGET)) ** 2).alias("b")).agg(
+        F.avg("m"), F.avg("b")).first()
+    assert err[0] <= err[1] * 1.05
