@@ -70,6 +70,13 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return sorted(out)
 
 
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job created earlier in the same run (intermediate
+    round results).  Never call it on a path from an argument or a setting."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (markers, manifests) atomically: temp + rename."""
     fs, p = _fs(spark, path)
