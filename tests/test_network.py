@@ -97,3 +97,28 @@ def test_network_laws_on_odd(spark, odd):
                                 "downstream_dam_cascade", "basin_sink_consistency", "reach_outlet"])
 def test_network_reports_match_sql(spark, odd, fn):
     check_against_sql(getattr(network, fn)(spark, odd), getattr(network, fn.upper() + "_SQL"), odd)
+
+
+def test_long_loops_and_tails(spark):
+    """A long chain into a big loop, a self-loop, and a deep clean chain."""
+    nodes = [(i, i + 1) for i in range(1, 200)] + [(200, 150)]          # tail 1..149, loop 150..200
+    nodes += [(300, 300), (301, 300)]                                      # self-loop and its feeder
+    nodes += [(1000 + i, 1000 + i + 1) for i in range(0, 300)] + [(1300, 0)]  # clean chain depth 300
+    weights = {5: 1, 160: 2, 1000: 3, 1299: 4, 1300: 1}
+    df = spark.createDataFrame(nodes, "ID long, NEXT long")
+    links = resolve_links(df, "ID", "NEXT")
+    w = spark.createDataFrame(list(weights.items()), "id long, w long")
+    down = {r["id"]: r for r in follow_downstream(links, w).collect()}
+    brute = _brute(nodes)
+    for i, b in brute.items():
+        if b is None:
+            assert down[i]["outlet"] is None
+        else:
+            assert (down[i]["outlet"], down[i]["hops"]) == (b[0], b[1])
+            assert down[i]["downstream_weight"] == sum(weights.get(p, 0) for p in b[2][1:])
+    up = {r["id"]: r["upstream_weight"] for r in accumulate_upstream(links, w).collect()}
+    for i, b in brute.items():
+        if b is None:
+            assert up[i] is None
+        else:
+            assert up[i] == sum(weights.get(s, 0) for s, bb in brute.items() if bb and i in bb[2])
