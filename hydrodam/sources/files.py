@@ -33,9 +33,22 @@ _CSV_READ = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\u0000
              "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "mode": "FAILFAST"}
 
 
+# Output folders this process has written.  A write may replace only one of
+# these; an existing folder from elsewhere is never removed (use the
+# versioned tables of ``hydrodam.sources.tables`` to replace data across runs).
+_OWN_OUTPUTS: set[str] = set()
+
+
+def _mode(path: str) -> str:
+    return "overwrite" if path in _OWN_OUTPUTS else "errorifexists"
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Write a dataset, replacing whatever the folder held (never appends)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a dataset; writing again to a folder written earlier in the same
+    run replaces it (never appends).  An existing folder not written by this
+    run is an error rather than something to delete."""
+    df.write.mode(_mode(path)).parquet(path)
+    _OWN_OUTPUTS.add(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -63,14 +76,15 @@ def csv_frame(df: DataFrame, index_by: str | None = None, geometry: bool = True,
 
 def write_csv(df: DataFrame, path: str, index_by: str | None = None, geometry: bool = True,
               quote_empty: bool = True) -> None:
-    """Write CSV with a header, replacing the folder's old content.
+    """Write CSV with a header (replacing the folder only if this run wrote it).
 
     With ``quote_empty`` the empty string is written as ``""`` so it reads
     back distinct from NULL; without it both are empty fields (which is also
     how an empty column name appears in the header).  See ``csv_frame`` for
     ``index_by`` and ``geometry``."""
     options = dict(_CSV_WRITE, emptyValue='""' if quote_empty else "")
-    csv_frame(df, index_by, geometry).write.mode("overwrite").options(**options).csv(path)
+    csv_frame(df, index_by, geometry).write.mode(_mode(path)).options(**options).csv(path)
+    _OWN_OUTPUTS.add(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,

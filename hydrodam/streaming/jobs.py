@@ -6,8 +6,9 @@
 * ``start_dams_by_year`` and ``start_top_dams_groups``: streaming
   aggregations in complete mode.  Their state lives in the checkpoint, and
   every micro-batch publishes a full snapshot of the (small) result to its
-  own ``epoch-<id>`` folder; readers take the newest committed snapshot.  A
-  replayed batch rewrites the same folder, so snapshots are idempotent.
+  own ``epoch-<id>-<suffix>`` folder; readers take the newest committed
+  snapshot.  A replayed batch recomputes the same result from the same
+  state, so a second snapshot of one epoch is identical to the first.
 
 ``run_to_completion`` drives a query with the available-now trigger: it
 processes what has arrived and stops, which is how a scheduled job uses a
@@ -16,6 +17,8 @@ stream.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,7 +52,9 @@ def start_register_ingest(arrivals: DataFrame, table_path: str, checkpoint: str)
 
 def _snapshot_writer(out: str):
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/epoch-{epoch:012d}")
+        # A replayed epoch (after a restart) writes a second, identical
+        # snapshot beside the first instead of removing it.
+        batch.write.mode("errorifexists").parquet(f"{out}/epoch-{epoch:012d}-{uuid.uuid4().hex[:8]}")
     return write
 
 
