@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrodam import datasets as ds
+from hydrodam.operators.network import follow_downstream, resolve_links
 from hydrodam.plans.common import cleaned
 from hydrodam.plans.sql import CLEAN_BARRIERS_CTE
 
@@ -68,3 +69,51 @@ SELECT bas_id, COUNT(*) AS reaches, COUNT(*) FILTER (WHERE csi_ff = 1) AS free_f
 FROM reaches r LEFT JOIN dams USING (hyriv_id)
 GROUP BY bas_id
 """
+
+
+def dam_free_flowing_stretch(spark: SparkSession, root: str) -> DataFrame:
+    """Per dam on a known reach: the next dammed reach downstream
+    (``next_dam_reach``, NULL if none before the outlet), how many reaches lie
+    between (``reaches_between``) and their total length (``free_km``): the
+    free-flowing stretch a dam cascade leaves between consecutive dams.  When
+    no dam follows, the stretch runs to the outlet, outlet included.  NULL for
+    dams whose chain enters a loop before reaching another dam.
+
+    The walk treats dammed reaches as ends, so one pointer-doubling walk
+    gives every reach its first dammed reach at or below it and the length
+    in between; each dam then reads the answer of the reach below its own.
+    """
+    reaches = cleaned(spark, root, ds.RIVER_REACHES)
+    links = resolve_links(reaches, "hyriv_id", "next_down")
+    dams = (cleaned(spark, root, ds.BARRIERS).where(F.col("hyriv_id").isNotNull())
+            .select("barrier_id", "hyriv_id").distinct())
+    dammed = dams.select(F.col("hyriv_id").alias("id")).distinct().withColumn("_dammed", F.lit(True))
+    cut = (links.join(dammed, "id", "left")
+           .select("id", F.when(F.col("_dammed").isNull(), F.col("next")).alias("next")))
+    # Lengths in whole metres so the sums are exact; an unknown length adds
+    # nothing, as SUM ignores NULL.
+    lengths = reaches.select(F.col("hyriv_id").alias("id"),
+                             F.coalesce(F.round(F.nanvl("length_km", F.lit(None).cast("double")) * 1000)
+                                        .cast("bigint"), F.lit(0))
+                             .alias("w"))
+    walked = follow_downstream(cut, lengths)
+    below = (links.select(F.col("id").alias("hyriv_id"), F.col("next").alias("n"))
+             .join(walked.select(F.col("id").alias("n"), F.col("outlet").alias("y"),
+                                 F.col("hops").alias("h"), F.col("downstream_weight").alias("dw")),
+                   "n", "left")
+             .join(lengths.select(F.col("id").alias("n"), F.col("w").alias("wn")), "n", "left")
+             .join(lengths.select(F.col("id").alias("y"), F.col("w").alias("wy")), "y", "left")
+             .join(dammed.select(F.col("id").alias("y"), "_dammed"), "y", "left"))
+    y_dammed = F.coalesce("_dammed", F.lit(False))
+    open_chain = F.col("n").isNotNull() & F.col("y").isNull()
+    metres = F.when(F.col("n").isNull(), F.lit(0)).otherwise(
+        F.col("wn") + F.col("dw") - F.when(y_dammed, F.col("wy")).otherwise(0))
+    result = below.select(
+        "hyriv_id",
+        F.when(y_dammed, F.col("y")).alias("next_dam_reach"),
+        F.when(open_chain, None).when(F.col("n").isNull(), 0)
+        .otherwise(F.col("h") + F.when(y_dammed, 0).otherwise(1)).cast("bigint")
+        .alias("reaches_between"),
+        F.when(open_chain, None).otherwise(metres / 1000.0).alias("free_km"))
+    return dams.join(result, "hyriv_id").select("barrier_id", "hyriv_id", "next_dam_reach",
+                                                "reaches_between", "free_km")
