@@ -26,6 +26,7 @@ from hydrodam import datasets as ds
 from hydrodam.operators.cleaning import clean_dataset
 from hydrodam.operators.profiling import row_counts
 from hydrodam.sources import files, layers, tables, workbooks
+from hydrodam.plans.sql import RAW_COLUMNS
 from hydrodam.plans.storage import fresh_database
 from hydrodam.workspace import list_dir, new_workdir, read_first_line
 
@@ -295,3 +296,16 @@ WITH c AS (
 )
 SELECT table_name, n AS source_rows, n AS table_rows, true AS matches FROM c
 """
+
+_CLEAN_NAMES = {table: [c.lower() for c, _ in cols] for table, cols in RAW_COLUMNS.items()}
+_CLEAN_NAMES["reach_connectivity"][0] = "hyriv_id"
+
+WRANGLE_TO_PARQUET_SQL = "\nUNION ALL ".join(
+    f"SELECT '{table}' AS dataset, COUNT(*) AS row_count, "
+    f"[{', '.join(repr(c) for c in names)}] AS columns FROM {table}"
+    for table, names in _CLEAN_NAMES.items())
+
+WRANGLE_TO_CSV_SQL = "\nUNION ALL ".join(
+    f"SELECT '{table}' AS dataset, COUNT(*) AS row_count, '{',' + ','.join(names)}' AS header "
+    f"FROM {table}"
+    for table, names in _CLEAN_NAMES.items())

@@ -12,6 +12,7 @@ from hydrodam.operators import profiling as prof
 from hydrodam.operators.reshape import to_long
 from hydrodam.operators.row_index import add_row_index as add_index
 from hydrodam.plans.common import cleaned, raw
+from hydrodam.plans.sql import CLEAN_BARRIERS_CTE, RAW_COLUMNS
 
 REACH_ATTRIBUTES = ("length_km", "dist_dn_km", "dist_up_km", "catch_skm", "upland_skm",
                     "endorheic", "dis_av_cms", "ord_stra", "ord_clas", "ord_flow",
@@ -96,3 +97,25 @@ WITH keyed AS (
 SELECT table_name, key_value, COUNT(*) AS copies, COUNT(DISTINCT fp) = 1 AS identical
 FROM keyed GROUP BY table_name, key_value HAVING COUNT(*) > 1
 """
+
+
+def _profile_row(table: str, column: str, kind: str) -> str:
+    c = f'"{column}"'
+    nans = (f"COUNT(*) FILTER (WHERE CAST({c} AS VARCHAR) IN ('nan', '-nan'))"
+            if kind == "double" else "0")
+    marks = {"bigint": f"COUNT(*) FILTER (WHERE {c} = -99)",
+             "double": f"COUNT(*) FILTER (WHERE {c} = -99)",
+             "string": f"COUNT(*) FILTER (WHERE {c} = '-99')"}.get(kind, "0")
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+            f"COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls, CAST({nans} AS BIGINT) AS nans, "
+            f"CAST({marks} AS BIGINT) AS sentinels FROM {table}")
+
+
+SENTINEL_PROFILE_SQL = "\nUNION ALL ".join(
+    _profile_row(table, column, kind) for table, cols in RAW_COLUMNS.items() for column, kind in cols)
+
+DESCRIBE_TABLE_SQL = "WITH " + CLEAN_BARRIERS_CTE + "\n" + "\nUNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS ordinal, '{column.lower()}' AS column_name, "
+    f"'{kind}' AS data_type, true AS nullable, "
+    f"COUNT(*) FILTER (WHERE {column.lower()} IS NULL) AS null_count FROM clean_barriers"
+    for i, (column, kind) in enumerate(RAW_COLUMNS["barriers"]))

@@ -50,3 +50,44 @@ DAM_GROUPS_CTE = """dam_groups AS (
   FROM clean_barriers d JOIN clean_connectivity r ON d.hyriv_id = r.hyriv_id
   GROUP BY d.dam_name, d.country
 )"""
+
+# Raw column names and kinds of the five tables, for reference SQL that
+# lists every column.
+RAW_COLUMNS = {
+    "barriers": [
+        ("BARRIER_ID", "bigint"), ("DAM_NAME", "string"), ("ALT_NAME", "string"),
+        ("RES_NAME", "string"), ("RIVER", "string"), ("COUNTRY", "string"),
+        ("ADMIN_UNIT", "string"), ("NEAR_CITY", "string"), ("YEAR_DAM", "bigint"),
+        ("ALT_YEAR", "bigint"), ("DAM_TYPE", "string"), ("MAIN_USE", "string"),
+        ("DAM_HGT_M", "double"), ("DAM_LEN_M", "double"), ("AREA_SKM", "double"),
+        ("CAP_MCM", "double"), ("DEPTH_M", "double"), ("DIS_AVG_LS", "double"),
+        ("HYRIV_ID", "bigint"), ("HYBAS_L12", "bigint"), ("LONG_DD", "double"),
+        ("LAT_DD", "double"), ("QUALITY", "string"), ("ORIG_SRC", "string"),
+        ("COMMENTS", "string"), ("Shape", "binary")],
+    "basin_units": [
+        ("HYBAS_ID", "bigint"), ("NEXT_DOWN", "bigint"), ("NEXT_SINK", "bigint"),
+        ("MAIN_BAS", "bigint"), ("DIST_SINK", "double"), ("DIST_MAIN", "double"),
+        ("SUB_AREA", "double"), ("UP_AREA", "double"), ("PFAF_ID", "bigint"), ("ENDO", "bigint"),
+        ("COAST", "bigint"), ("ORDER_", "bigint"), ("SORT", "bigint"), ("ele_mt_avg", "bigint"),
+        ("pre_mm_yr", "bigint"), ("for_pc_avg", "bigint"), ("pop_ct_sum", "double"),
+        ("Shape", "binary")],
+    "river_reaches": [
+        ("HYRIV_ID", "bigint"), ("NEXT_DOWN", "bigint"), ("MAIN_RIV", "bigint"),
+        ("LENGTH_KM", "double"), ("DIST_DN_KM", "double"), ("DIST_UP_KM", "double"),
+        ("CATCH_SKM", "double"), ("UPLAND_SKM", "double"), ("ENDORHEIC", "bigint"),
+        ("DIS_AV_CMS", "double"), ("ORD_STRA", "bigint"), ("ORD_CLAS", "bigint"),
+        ("ORD_FLOW", "bigint"), ("HYBAS_L12", "bigint"), ("ele_mt_avg", "bigint"),
+        ("tmp_dc_avg", "bigint"), ("pre_mm_yr", "bigint"), ("for_pc_avg", "bigint"),
+        ("pop_ct_sum", "double"), ("Shape", "binary")],
+    "reach_connectivity": [
+        ("REACH_ID", "bigint"), ("BAS_ID", "bigint"), ("RIVER_NAME", "string"),
+        ("RIV_ORD", "bigint"), ("LENGTH_KM", "double"), ("VOLUME_TCM", "double"),
+        ("UPLAND_SKM", "double"), ("DIS_AV_CMS", "double"), ("DOF", "double"), ("DOR", "double"),
+        ("SED", "double"), ("USE", "double"), ("RDD", "double"), ("URB", "double"),
+        ("CSI", "double"), ("CSI_D", "string"), ("CSI_FF", "bigint"), ("Shape", "binary")],
+    "future_dams": [
+        ("DAM_ID", "bigint"), ("DAM_NAME", "string"), ("CAPACITY_MW", "string"),
+        ("LAT_CEN", "double"), ("LON_CEN", "double"), ("CONTINENT", "string"),
+        ("COUNTRY", "string"), ("MAIN_RIVER", "string"), ("MAJOR_BASIN", "string"),
+        ("STAGE", "string"), ("YEAR", "bigint")],
+}

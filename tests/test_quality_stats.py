@@ -78,3 +78,8 @@ def test_row_index_ignores_partitioning(spark):
     out = add_row_index(df, "k", partitions=5).orderBy("row_index").collect()
     assert [r["row_index"] for r in out] == list(range(1000))
     assert [r["k"] for r in out] == sorted(r["k"] for r in out)
+
+
+@pytest.mark.parametrize("fn", ["describe_table", "sentinel_profile"])
+def test_profiles_match_sql(spark, odd, fn):
+    check_against_sql(getattr(quality, fn)(spark, odd), getattr(quality, fn.upper() + "_SQL"), odd)

@@ -212,3 +212,8 @@ def test_snake_report_covers_every_column(spark, odd):
     by = {(r["table_name"], r["raw_name"]): r["clean_name"] for r in rows}
     assert by[("basin_units", "ORDER_")] == "order" and by[("future_dams", "CAPACITY_MW")] == "capacity_mw"
     assert by[("barriers", "Shape")] == "shape" and by[("river_reaches", "HYBAS_L12")] == "hybas_l12"
+
+
+@pytest.mark.parametrize("fn", ["wrangle_to_parquet", "wrangle_to_csv"])
+def test_wrangle_reports_match_sql(spark, odd, fn):
+    check_against_sql(getattr(ingest, fn)(spark, odd), getattr(ingest, fn.upper() + "_SQL"), odd)
