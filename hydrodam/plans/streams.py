@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hydrodam import datasets as ds
 from hydrodam.plans.common import cleaned
 from hydrodam.plans.flagship import FLAGSHIP_COUNTRY, FLAGSHIP_K
+from hydrodam.plans.storage import fresh_database
 from hydrodam.streaming import jobs
 from hydrodam.workspace import new_workdir
 
@@ -22,12 +23,17 @@ def _arrivals(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_register_ingest(spark: SparkSession, root: str) -> DataFrame:
-    work = new_workdir(spark, "stream-register")
+    """Append cleaned register rows to a persistent table as files arrive.
+
+    The table is a catalog table over the stream's file-sink folder, whose
+    commit log lists exactly the files of completed micro-batches."""
+    db, work = fresh_database(spark, "stream-register")
     table, checkpoint = f"{work}/future_dams", f"{work}/_checkpoint"
     for _run in range(2):
         jobs.run_to_completion(jobs.start_register_ingest(
             _arrivals(spark, root, ds.FUTURE_DAMS), table, checkpoint))
-    return spark.read.parquet(table)
+    spark.catalog.createTable(f"{db}.{ds.FUTURE_DAMS}", path=table, source="parquet")
+    return spark.table(f"`{db}`.`{ds.FUTURE_DAMS}`")
 
 
 def stream_dams_by_year(spark: SparkSession, root: str) -> DataFrame:
