@@ -1,10 +1,11 @@
 """The load pipelines: read each raw dataset by its format, clean it by its
 own rules, write it, register it as a table, and report.
 
-Datasets are processed one after another, each as its own scan -> clean ->
-write Spark job (no shuffle).  A failure in one dataset is caught around its
-write, because Spark evaluates lazily and most read errors surface only
-there; the others still run.  Writes go to new table versions (see
+Each dataset is its own scan -> clean -> write Spark job (no shuffle); the
+jobs are submitted together from driver threads, so small datasets overlap
+instead of queueing.  A failure in one dataset is caught around its write,
+because Spark evaluates lazily and most read errors surface only there; the
+others still run.  Writes go to new table versions (see
 ``hydrodam.sources.tables``), so a stopped or failed run never leaves a
 table half-written, doubled or missing, and a rerun simply finishes the job.
 
