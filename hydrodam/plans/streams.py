@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrodam import datasets as ds
+from hydrodam.operators.dams import reach_csi_by_key
 from hydrodam.plans.common import cleaned
 from hydrodam.plans.flagship import FLAGSHIP_COUNTRY, FLAGSHIP_K
 from hydrodam.plans.storage import fresh_database
@@ -49,8 +50,10 @@ def stream_top_dams_connectivity(spark: SparkSession, root: str,
                                  country: str = FLAGSHIP_COUNTRY, k: int = FLAGSHIP_K) -> DataFrame:
     work = new_workdir(spark, "stream-top-dams")
     out, checkpoint = f"{work}/snapshots", f"{work}/_checkpoint"
-    reaches = cleaned(spark, root, ds.REACH_CONNECTIVITY)
+    reach_keys_path = f"{work}/reach_keys"
+    reach_csi_by_key(cleaned(spark, root, ds.REACH_CONNECTIVITY)).write.parquet(reach_keys_path)
+    reach_keys = spark.read.parquet(reach_keys_path)
     for _run in range(2):
         jobs.run_to_completion(jobs.start_top_dams_groups(
-            _arrivals(spark, root, ds.BARRIERS), reaches, country, out, checkpoint))
+            _arrivals(spark, root, ds.BARRIERS), reach_keys, country, out, checkpoint))
     return jobs.top_from_groups(jobs.latest_snapshot(spark, out), k)

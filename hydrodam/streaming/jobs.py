@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hydrodam.operators.cleaning import clean_barriers, clean_future_dams
-from hydrodam.operators.dams import reach_csi_by_key
 from hydrodam.sources.tables import SUCCESS
 from hydrodam.workspace import exists, list_dir
 
@@ -77,13 +76,16 @@ def start_dams_by_year(arrivals: DataFrame, out: str, checkpoint: str,
     return _start_snapshots(counts, out, checkpoint)
 
 
-def start_top_dams_groups(arrivals: DataFrame, reaches: DataFrame, country: str, out: str,
+def start_top_dams_groups(arrivals: DataFrame, reach_keys: DataFrame, country: str, out: str,
                           checkpoint: str) -> StreamingQuery:
-    """Running per-group partial sums of the flagship for one country; the
-    fixed connectivity layer is reduced to one row per key and joined to
-    each micro-batch."""
+    """Running per-group partial sums of the flagship for one country.
+
+    ``reach_keys`` is the fixed connectivity layer reduced to one row per key
+    (``reach_csi_by_key``); materialise it once before starting, since the
+    static side of a stream-static join is evaluated again for every
+    micro-batch."""
     dams = clean_barriers(arrivals).where(F.col("country") == F.lit(country))
-    per_key = reach_csi_by_key(reaches)
+    per_key = reach_keys
     groups = (dams.where(F.col("hyriv_id").isNotNull())
               .join(per_key, "hyriv_id")
               .groupBy("dam_name", "country")

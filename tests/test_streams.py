@@ -25,7 +25,8 @@ def test_streams_survive_restarts(spark, odd, tmp_path):
     arrive = tmp_path / "arrive"
     arrive.mkdir()
     schema = spark.read.parquet(f"{odd}/barriers.parquet").schema
-    reaches = exploration.clean_reach_connectivity(spark, odd)
+    from hydrodam.operators.dams import reach_csi_by_key
+    reaches = reach_csi_by_key(exploration.clean_reach_connectivity(spark, odd)).cache()
     out, ckpt = str(tmp_path / "years"), str(tmp_path / "years_ckpt")
     top_out, top_ckpt = str(tmp_path / "top"), str(tmp_path / "top_ckpt")
     for i, f in enumerate(files):
