@@ -70,7 +70,7 @@ def create_table_as(spark: SparkSession, root: str) -> DataFrame:
     except tables.TableExistsError:
         pass
     else:
-        raise AssertionError("creating an existing table must fail")
+        raise RuntimeError("creating an existing table did not fail")
     return tables.read_table(spark, db, ds.FUTURE_DAMS)
 
 
