@@ -1,6 +1,8 @@
 from collections import Counter
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from hydrodam.operators.network import accumulate_upstream, follow_downstream, resolve_links
 from hydrodam.plans import network
@@ -122,3 +124,36 @@ def test_long_loops_and_tails(spark):
             assert up[i] is None
         else:
             assert up[i] == sum(weights.get(s, 0) for s, bb in brute.items() if bb and i in bb[2])
+
+
+
+@st.composite
+def _graphs(draw):
+    n = draw(st.integers(min_value=1, max_value=40))
+    ids = draw(st.lists(st.integers(min_value=1, max_value=500), min_size=n, max_size=n, unique=True))
+    nodes = []
+    for i in ids:
+        target = draw(st.one_of(st.just(0), st.none(), st.sampled_from(ids),
+                                st.integers(min_value=501, max_value=600)))
+        nodes.append((i, target))
+    weights = {i: draw(st.integers(min_value=0, max_value=3)) for i in ids}
+    return nodes, weights
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(_graphs())
+def test_walks_match_brute_force_on_random_networks(spark, graph):
+    """Random made-up networks: dangling links, ends, loops and self-loops."""
+    nodes, weights = graph
+    links = resolve_links(spark.createDataFrame(nodes, "ID long, NEXT long"), "ID", "NEXT")
+    w = spark.createDataFrame(list(weights.items()), "id long, w long")
+    brute = _brute(nodes)
+    down = {r["id"]: r for r in follow_downstream(links, w).collect()}
+    up = {r["id"]: r["upstream_weight"] for r in accumulate_upstream(links, w).collect()}
+    for i, b in brute.items():
+        if b is None:
+            assert down[i]["outlet"] is None and up[i] is None
+        else:
+            assert (down[i]["outlet"], down[i]["hops"]) == (b[0], b[1])
+            assert down[i]["downstream_weight"] == sum(weights[p] for p in b[2][1:])
+            assert up[i] == sum(weights[s] for s, bb in brute.items() if bb and i in bb[2])
