@@ -14,7 +14,7 @@ from hydrodam import datasets as ds
 from hydrodam.functions.names import clean_names
 from hydrodam.functions.sentinels import null_sentinels
 from hydrodam.functions.text import parse_capacity as parse_capacity_text
-from hydrodam.functions.text import stage_code
+from hydrodam.functions.text import normalise_text, stage_code
 from hydrodam.operators import profiling as prof
 from hydrodam.operators.cleaning import clean_future_dams
 from hydrodam.plans.common import cleaned, raw
@@ -225,3 +225,20 @@ SELECT HYRIV_ID AS hyriv_id, NEXT_DOWN AS next_down, MAIN_RIV AS main_riv, LENGT
        ele_mt_avg, tmp_dc_avg, pre_mm_yr, for_pc_avg, pop_ct_sum, Shape AS shape
 FROM river_reaches
 """
+
+
+def country_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Countries written more than one way in the dam layer: per normalised
+    name (NFC, trimmed, inner spaces collapsed, case folded) with two or more
+    written forms, each form and its dam count.  The flagship matches country
+    text exactly, so these are the dams a country filter would miss.
+
+    Rows are first counted per written form (map-side partial counts), so
+    the Python normalisation runs once per distinct form, not per dam."""
+    forms = (cleaned(spark, root, ds.BARRIERS).where(F.col("country").isNotNull())
+             .groupBy("country").agg(F.count(F.lit(1)).alias("dams")))
+    named = forms.select(normalise_text(F.col("country")).alias("normalised_country"),
+                         F.col("country").alias("variant"), F.col("dams").cast("bigint"))
+    multi = (named.groupBy("normalised_country").agg(F.count(F.lit(1)).alias("_forms"))
+             .where(F.col("_forms") > 1).select("normalised_country"))
+    return named.join(multi, "normalised_country").select("normalised_country", "variant", "dams")

@@ -44,3 +44,16 @@ def test_cleaning_is_idempotent_and_keeps_rows(spark, odd):
     assert once.schema == twice.schema
     assert once.count() == twice.count() == spark.read.parquet(f"{odd}/barriers.parquet").count()
     assert once.exceptAll(twice).count() == 0
+
+
+def test_country_variants_match_brute_force(spark, sf01):
+    import unicodedata
+    from collections import Counter, defaultdict
+    rows = spark.read.parquet(f"{sf01}/barriers.parquet").select("COUNTRY").collect()
+    counts = Counter(r[0] for r in rows if r[0] is not None and r[0] != "-99")
+    groups = defaultdict(dict)
+    for text, n in counts.items():
+        groups[" ".join(unicodedata.normalize("NFC", text).split()).casefold()][text] = n
+    expect = {(k, v, n) for k, forms in groups.items() if len(forms) > 1 for v, n in forms.items()}
+    got = {tuple(r) for r in ex.country_name_variants(spark, sf01).collect()}
+    assert got == expect and got
