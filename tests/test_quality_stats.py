@@ -83,3 +83,24 @@ def test_row_index_ignores_partitioning(spark):
 @pytest.mark.parametrize("fn", ["describe_table", "sentinel_profile"])
 def test_profiles_match_sql(spark, odd, fn):
     check_against_sql(getattr(quality, fn)(spark, odd), getattr(quality, fn.upper() + "_SQL"), odd)
+
+
+def test_sketches_hold_their_bounds_beyond_exact_size(spark):
+    """One group far larger than the sketches' exact range, spread over many tasks."""
+    from pyspark.sql import functions as F
+    from hydrodam.operators.approx import (approx_distinct_by_group, approx_overlap,
+                                           approx_quantiles_by_group)
+    n = 300_000
+    df = (spark.range(n, numPartitions=24)
+          .select(F.lit("big").alias("g"), (F.col("id") * 7919 % n).cast("double").alias("v"),
+                  (F.col("id") % 100_000).alias("k")))
+    q = approx_quantiles_by_group(df, "g", "v", {"p50": 0.5, "p90": 0.9}).first()
+    assert q["n"] == n
+    # v takes every value 0..n-1 once, so a value's rank is value + 1.
+    for frac, name in ((0.5, "p50"), (0.9, "p90")):
+        assert abs((q[name] + 1) - frac * n) <= 0.01 * n + 1
+    est = approx_distinct_by_group(df, "g", "k", "d").first()["d"]
+    assert abs(est - 100_000) <= 0.05 * 100_000
+    other = spark.range(50_000, 150_000, numPartitions=7).withColumnRenamed("id", "k")
+    shared = approx_overlap(df, "k", other, "k", "s").first()["s"]
+    assert abs(shared - 50_000) <= 0.05 * 50_000
