@@ -16,7 +16,7 @@ from hydrodam.functions.sentinels import null_sentinels
 from hydrodam.functions.text import parse_capacity as parse_capacity_text
 from hydrodam.functions.text import normalise_text, stage_code
 from hydrodam.operators import profiling as prof
-from hydrodam.operators.cleaning import clean_future_dams
+from hydrodam.operators.cleaning import clean_future_dams as clean_register
 from hydrodam.plans.common import cleaned, raw
 from hydrodam.plans.sql import CLEAN_BARRIERS_CTE, CLEAN_FUTURE_DAMS_CTE
 
@@ -37,7 +37,7 @@ def clean_river_reaches(spark: SparkSession, root: str) -> DataFrame:
     return cleaned(spark, root, ds.RIVER_REACHES)
 
 
-def clean_future_dams_table(spark: SparkSession, root: str) -> DataFrame:
+def clean_future_dams(spark: SparkSession, root: str) -> DataFrame:
     return cleaned(spark, root, ds.FUTURE_DAMS)
 
 
@@ -54,7 +54,7 @@ def null_sentinels_future_dams(spark: SparkSession, root: str) -> DataFrame:
 
 def cast_dam_name_legacy(spark: SparkSession, root: str) -> DataFrame:
     """Register names as text the way older exports wrote them: NULL as 'nan'."""
-    return (clean_future_dams(raw(spark, root, ds.FUTURE_DAMS), null_as="nan")
+    return (clean_register(raw(spark, root, ds.FUTURE_DAMS), null_as="nan")
             .select("dam_id", "dam_name"))
 
 
