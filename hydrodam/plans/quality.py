@@ -119,3 +119,23 @@ DESCRIBE_TABLE_SQL = "WITH " + CLEAN_BARRIERS_CTE + "\n" + "\nUNION ALL ".join(
     f"'{kind}' AS data_type, true AS nullable, "
     f"COUNT(*) FILTER (WHERE {column.lower()} IS NULL) AS null_count FROM clean_barriers"
     for i, (column, kind) in enumerate(RAW_COLUMNS["barriers"]))
+
+
+COMPLETENESS_COLUMNS = ("year_dam", "dam_hgt_m", "cap_mcm", "dis_avg_ls", "hyriv_id")
+
+
+def dam_attribute_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per country (NULL country as its own row): dam rows and, for the
+    attributes the analyses lean on (year, height, capacity, discharge, reach
+    key), the share of rows where the cleaned value is known, rounded to 6
+    places.  One aggregation pass."""
+    dams = cleaned(spark, root, ds.BARRIERS)
+    shares = [F.round(F.count(c) / F.count(F.lit(1)), 6).alias(f"known_{c}")
+              for c in COMPLETENESS_COLUMNS]
+    return dams.groupBy("country").agg(F.count(F.lit(1)).alias("dams"), *shares)
+
+
+DAM_ATTRIBUTE_COMPLETENESS_SQL = (
+    "WITH " + CLEAN_BARRIERS_CTE + "\nSELECT country, COUNT(*) AS dams, "
+    + ", ".join(f"ROUND(COUNT({c}) / COUNT(*), 6) AS known_{c}" for c in COMPLETENESS_COLUMNS)
+    + "\nFROM clean_barriers GROUP BY country")

@@ -104,3 +104,8 @@ def test_sketches_hold_their_bounds_beyond_exact_size(spark):
     other = spark.range(50_000, 150_000, numPartitions=7).withColumnRenamed("id", "k")
     shared = approx_overlap(df, "k", other, "k", "s").first()["s"]
     assert abs(shared - 50_000) <= 0.05 * 50_000
+
+
+def test_completeness_matches_sql(spark, odd):
+    check_against_sql(quality.dam_attribute_completeness(spark, odd),
+                      quality.DAM_ATTRIBUTE_COMPLETENESS_SQL, odd)
