@@ -2,7 +2,9 @@
 
 The moments (count, means, co-moments) are aggregated and the ratios are
 taken afterwards under explicit guards, so a zero variance gives NULL rather
-than a division error under ANSI mode.
+than a division error under ANSI mode.  Results are rounded to 9 decimals:
+the last bits of a floating-point sum depend on how rows were split across
+tasks, and should not make two runs (or two engines) disagree.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DIGITS = 9
+
 
 def pearson_by_group(df: DataFrame, group: str, x: str, y: str, min_rows: int = 3) -> DataFrame:
     """Per group: joined_rows and the Pearson correlation of x and y, NULL
@@ -20,8 +24,8 @@ def pearson_by_group(df: DataFrame, group: str, x: str, y: str, min_rows: int =
               F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy")))
     ok = (F.col("joined_rows") >= min_rows) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
     return m.select(group, F.col("joined_rows").cast("bigint"),
-                    F.when(ok, F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy")))
-                    .alias("pearson_r"))
+                    F.round(F.when(ok, F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy"))),
+                            DIGITS).alias("pearson_r"))
 
 
 def least_squares(df: DataFrame, x: Column, y: Column) -> DataFrame:
@@ -33,5 +37,6 @@ def least_squares(df: DataFrame, x: Column, y: Column) -> DataFrame:
               F.avg("x").alias("_mx"), F.avg("y").alias("_my")))
     ok = (F.col("n") >= 2) & (F.col("_vx") > 0)
     slope = F.when(ok, F.col("_cxy") / F.col("_vx"))
-    return m.select(F.col("n").cast("bigint"), slope.alias("slope"),
-                    F.when(ok, F.col("_my") - slope * F.col("_mx")).alias("intercept"))
+    return m.select(F.col("n").cast("bigint"), F.round(slope, DIGITS).alias("slope"),
+                    F.round(F.when(ok, F.col("_my") - slope * F.col("_mx")), DIGITS)
+                    .alias("intercept"))

@@ -55,8 +55,8 @@ joined AS (
 DISCHARGE_CONNECTIVITY_CORRELATION_SQL = f"""
 WITH {_JOINED_CTE}
 SELECT country, COUNT(*) AS joined_rows,
-       CASE WHEN COUNT(*) >= 3 AND var_pop(dis_avg_ls) > 0 AND var_pop(csi) > 0
-            THEN corr(dis_avg_ls, csi) END AS pearson_r
+       ROUND(CASE WHEN COUNT(*) >= 3 AND var_pop(dis_avg_ls) > 0 AND var_pop(csi) > 0
+                  THEN corr(dis_avg_ls, csi) END, 9) AS pearson_r
 FROM joined
 WHERE country IS NOT NULL AND dis_avg_ls IS NOT NULL AND csi IS NOT NULL
 GROUP BY country
@@ -66,8 +66,8 @@ CSI_DISCHARGE_TREND_SQL = f"""
 WITH {_JOINED_CTE},
 kept AS (SELECT ln(dis_avg_ls) AS x, csi AS y FROM joined WHERE csi IS NOT NULL AND dis_avg_ls > 0)
 SELECT COUNT(*) AS n,
-       CASE WHEN COUNT(*) >= 2 AND var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
-       CASE WHEN COUNT(*) >= 2 AND var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept
+       ROUND(CASE WHEN COUNT(*) >= 2 AND var_pop(x) > 0 THEN regr_slope(y, x) END, 9) AS slope,
+       ROUND(CASE WHEN COUNT(*) >= 2 AND var_pop(x) > 0 THEN regr_intercept(y, x) END, 9) AS intercept
 FROM kept
 """
 
