@@ -13,3 +13,10 @@ def test_cli_runs_a_job(spark, odd, tmp_path, capsys):
     out = str(tmp_path / "dams_by_year")
     main(["dams_by_year", "--root", odd, "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_cli_shows_rows(spark, odd, capsys):
+    from hydrodam.__main__ import main
+    main(["largest_dams_by_capacity", "--root", odd, "--show", "3"])
+    out = capsys.readouterr().out
+    assert "cap_mcm" in out and "only showing top 3 rows" in out

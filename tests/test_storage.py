@@ -217,3 +217,15 @@ def test_snake_report_covers_every_column(spark, odd):
 @pytest.mark.parametrize("fn", ["wrangle_to_parquet", "wrangle_to_csv"])
 def test_wrangle_reports_match_sql(spark, odd, fn):
     check_against_sql(getattr(ingest, fn)(spark, odd), getattr(ingest, fn.upper() + "_SQL"), odd)
+
+
+def test_manifest_steps_run_after_cleaning(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+    entry = ingest.Dataset("barriers", odd, "layer", "barriers",
+                           steps=(lambda df: df.where(F.col("year_dam") > 2000),
+                                  lambda df: df.drop("comments")))
+    status, written = ingest.ingest(spark, [entry], str(tmp_path / "out"))
+    out = spark.read.parquet(written["barriers"])
+    assert "comments" not in out.columns and "year_dam" in out.columns
+    expect = exploration.clean_barriers(spark, odd).where(F.col("year_dam") > 2000).count()
+    assert status.first()["row_count"] == out.count() == expect
