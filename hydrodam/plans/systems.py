@@ -117,3 +117,47 @@ def dam_free_flowing_stretch(spark: SparkSession, root: str) -> DataFrame:
         F.when(open_chain, None).otherwise(metres / 1000.0).alias("free_km"))
     return dams.join(result, "hyriv_id").select("barrier_id", "hyriv_id", "next_dam_reach",
                                                 "reaches_between", "free_km")
+
+
+def dams_per_terminal_basin(spark: SparkSession, root: str) -> DataFrame:
+    """Per terminal basin (the sink reached by following basin links, as in
+    the sink check): basin units draining to it, their total area, and the
+    dam rows located in those units (by the dam layer's hybas_l12).  Units
+    whose links run into a loop have no sink and are left out."""
+    basins = cleaned(spark, root, ds.BASIN_UNITS)
+    sinks = (follow_downstream(resolve_links(basins, "hybas_id", "next_down"))
+             .where(F.col("outlet").isNotNull())
+             .select(F.col("id").alias("hybas_id"), F.col("outlet").alias("sink_id")))
+    per_unit = (cleaned(spark, root, ds.BARRIERS).where(F.col("hybas_l12").isNotNull())
+                .groupBy(F.col("hybas_l12").alias("hybas_id")).agg(F.count(F.lit(1)).alias("n")))
+    units = (basins.select("hybas_id", "sub_area").join(sinks, "hybas_id")
+             .join(per_unit, "hybas_id", "left"))
+    return (units.groupBy("sink_id")
+            .agg(F.count(F.lit(1)).alias("basin_units"),
+                 F.round(F.sum("sub_area"), 6).alias("area_km2"),
+                 F.coalesce(F.sum("n"), F.lit(0)).alias("dams"))
+            .select("sink_id", F.col("basin_units").cast("bigint"), "area_km2",
+                    F.col("dams").cast("bigint")))
+
+
+DAMS_PER_TERMINAL_BASIN_SQL = f"""
+WITH RECURSIVE links AS (
+  SELECT b.HYBAS_ID AS id, CASE WHEN n.HYBAS_ID IS NOT NULL THEN b.NEXT_DOWN END AS nxt,
+         b.SUB_AREA AS sub_area
+  FROM basin_units b LEFT JOIN basin_units n ON b.NEXT_DOWN = n.HYBAS_ID AND b.NEXT_DOWN <> 0
+),
+walk AS (
+  SELECT id AS start, id AS node, nxt, 0 AS hops FROM links
+  UNION ALL
+  SELECT w.start, l.id, l.nxt, w.hops + 1 FROM walk w JOIN links l ON l.id = w.nxt
+  WHERE w.hops < (SELECT COUNT(*) FROM links)
+),
+sinks AS (SELECT start AS hybas_id, node AS sink_id FROM walk WHERE nxt IS NULL),
+{CLEAN_BARRIERS_CTE},
+per_unit AS (SELECT hybas_l12, COUNT(*) AS n FROM clean_barriers WHERE hybas_l12 IS NOT NULL
+             GROUP BY hybas_l12)
+SELECT s.sink_id, COUNT(*) AS basin_units, ROUND(SUM(l.sub_area), 6) AS area_km2,
+       CAST(coalesce(SUM(p.n), 0) AS BIGINT) AS dams
+FROM sinks s JOIN links l ON l.id = s.hybas_id LEFT JOIN per_unit p ON p.hybas_l12 = s.hybas_id
+GROUP BY s.sink_id
+"""

@@ -41,3 +41,8 @@ def test_free_flowing_stretch_matches_brute_force(spark, odd):
             assert r["free_km"] is None
         else:
             assert abs(r["free_km"] - km / 1000.0) < 1e-9
+
+
+def test_terminal_basins_match_sql(spark, odd):
+    check_against_sql(systems.dams_per_terminal_basin(spark, odd),
+                      systems.DAMS_PER_TERMINAL_BASIN_SQL, odd)
