@@ -1,9 +1,10 @@
-"""Dam pressure by basin unit and by river system.
+"""Dam pressure by basin, by river system and along rivers.
 
-Two reports that relate the dam layer to the basin and connectivity layers:
-how densely dammed each level-12 basin unit is, and, per river system of the
-connectivity layer, how much of it still flows freely next to how many dams
-stand on it.
+Reports that relate the dam layer to the basin, network and connectivity
+layers: how densely dammed each level-12 basin unit and each terminal basin
+is; per river system of the connectivity layer, how much still flows freely
+next to how many dams stand on it; and, per dam, the free-flowing stretch
+down to the next dam.
 """
 
 from __future__ import annotations
