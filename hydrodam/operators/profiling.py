@@ -46,10 +46,12 @@ def key_overlap(a: DataFrame, a_col: str, b: DataFrame, b_col: str,
     """Number of distinct values present in both columns (NULL matches NULL),
     compared as 64-bit integers."""
     # De-duplicating each side first collapses a frequent value map-side,
-    # before any shuffle; the null-safe semi-join then sees distinct values.
+    # before any shuffle; joining the two distinct sets (NULL-safe) then
+    # matches each shared value exactly once.
     left = a.select(col(a_col).cast("bigint").alias("v")).distinct()
-    right = b.select(col(b_col).cast("bigint").alias("v")).distinct()
-    return left.intersect(right).agg(F.count(F.lit(1)).alias(name))
+    right = b.select(col(b_col).cast("bigint").alias("w")).distinct()
+    return (left.join(right, left["v"].eqNullSafe(right["w"]), "inner")
+            .agg(F.count(F.lit(1)).alias(name)))
 
 
 def hash_order_key(key: Column, seed: int) -> Column:
@@ -113,12 +115,12 @@ def repeated_keys(df: DataFrame, table_name: str, key: str | None = None) -> Dat
     """
     key = key or df.columns[0]
     k = col(key)
-    dup_keys = (df.groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("copies"))
-                .where(F.col("copies") > 1))
-    dup_rows = df.join(dup_keys.select("_k"), k.eqNullSafe(F.col("_k")), "left_semi")
-    variants = (dup_rows.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-                .groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("_variants")))
-    return (dup_keys.join(variants, "_k")
+    dup_keys = (df.groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("_copies"))
+                .where(F.col("_copies") > 1).select("_k"))
+    dup_rows = df.join(dup_keys, k.eqNullSafe(F.col("_k")), "left_semi")
+    variants = dup_rows.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    return (variants.groupBy(k.alias("_k"))
+            .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
             .select(F.lit(table_name).alias("table_name"),
                     F.col("_k").cast("bigint").alias("key_value"),
                     F.col("copies").cast("bigint").alias("copies"),
