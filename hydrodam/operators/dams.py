@@ -79,7 +79,7 @@ def top_dams_connectivity(dams: DataFrame, reaches: DataFrame, country: str, k:
     # Only reaches under the kept dams matter: a semi-join on their keys
     # (broadcast by adaptive execution when the key set is small) drops the
     # rest of the connectivity layer before it is aggregated and shuffled.
-    keys = kept.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+    keys = kept.select(KEY).where(F.col(KEY).isNotNull())
     summary = dam_group_summary(kept, reaches.join(keys, KEY, "left_semi"))
     return (summary.orderBy(*_rank_order()).limit(k)
             .select("dam_name", "country", "max_discharge_ls", "avg_connectivity_index"))
