@@ -35,10 +35,9 @@ def add_row_index(df: DataFrame, order_by: str | Column | Sequence[str | Column]
     checkpoint_root(spark)
     keys = [order_by] if isinstance(order_by, (str, Column)) else list(order_by)
     keys = [col(k) if isinstance(k, str) else k for k in keys]
-    # As many ranges as the input has splits (at least the shuffle setting),
-    # so each range stays about one file split in size at any scale.
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          df.rdd.getNumPartitions())
+    # As many ranges as the input has partitions (file splits for a scan),
+    # so each range stays about one split in size at any scale.
+    n = partitions or max(1, df.rdd.getNumPartitions())
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .checkpoint(eager=True))
     mid = F.monotonically_increasing_id()

@@ -18,6 +18,21 @@ from hydrodam.streaming import jobs
 from hydrodam.workspace import new_workdir
 
 
+def stream_session(spark: SparkSession, state_partitions: int = 32) -> SparkSession:
+    """A child session for a stateful stream, with the parent's settings.  A
+    streaming aggregation keeps one state store per shuffle partition, fixed
+    when its checkpoint is created; these reports hold little state (a row per
+    year, or per dam group of one country), so they use at most
+    ``state_partitions`` instead of the session's batch setting."""
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            child.conf.set(key, value)
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    child.conf.set("spark.sql.shuffle.partitions", str(min(current, state_partitions)))
+    return child
+
+
 def _arrivals(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = ds.read_raw(spark, root, name).schema
     return jobs.read_arrivals(spark, root, f"{name}.parquet", schema)
@@ -40,9 +55,10 @@ def stream_register_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_dams_by_year(spark: SparkSession, root: str) -> DataFrame:
     work = new_workdir(spark, "stream-dams-by-year")
     out, checkpoint = f"{work}/snapshots", f"{work}/_checkpoint"
+    stream = stream_session(spark)
     for _run in range(2):
         jobs.run_to_completion(jobs.start_dams_by_year(
-            _arrivals(spark, root, ds.BARRIERS), out, checkpoint))
+            _arrivals(stream, root, ds.BARRIERS), out, checkpoint))
     return jobs.latest_snapshot(spark, out)
 
 
@@ -52,8 +68,9 @@ def stream_top_dams_connectivity(spark: SparkSession, root: str,
     out, checkpoint = f"{work}/snapshots", f"{work}/_checkpoint"
     reach_keys_path = f"{work}/reach_keys"
     reach_csi_by_key(cleaned(spark, root, ds.REACH_CONNECTIVITY)).write.parquet(reach_keys_path)
-    reach_keys = spark.read.parquet(reach_keys_path)
+    stream = stream_session(spark)
+    reach_keys = stream.read.parquet(reach_keys_path)
     for _run in range(2):
         jobs.run_to_completion(jobs.start_top_dams_groups(
-            _arrivals(spark, root, ds.BARRIERS), reach_keys, country, out, checkpoint))
+            _arrivals(stream, root, ds.BARRIERS), reach_keys, country, out, checkpoint))
     return jobs.top_from_groups(jobs.latest_snapshot(spark, out), k)
