@@ -157,3 +157,22 @@ def test_walks_match_brute_force_on_random_networks(spark, graph):
             assert (down[i]["outlet"], down[i]["hops"]) == (b[0], b[1])
             assert down[i]["downstream_weight"] == sum(weights[p] for p in b[2][1:])
             assert up[i] == sum(weights[s] for s, bb in brute.items() if bb and i in bb[2])
+
+
+def test_walk_keeps_one_frontier_on_disk(spark):
+    """Settled rows are written once; superseded frontier folders are removed."""
+    import glob
+    import os
+    from hydrodam.workspace import checkpoint_root
+    nodes = [(i, i + 1) for i in range(1, 300)] + [(300, 0)]
+    links = resolve_links(spark.createDataFrame(nodes, "ID long, NEXT long"), "ID", "NEXT")
+    before = set(glob.glob(os.path.join(checkpoint_root(spark).replace("file:", ""),
+                                        "hydrodam", "downstream-walk-*")))
+    out = follow_downstream(links)
+    assert out.where("outlet = 300").count() == 300
+    after = set(glob.glob(os.path.join(checkpoint_root(spark).replace("file:", ""),
+                                       "hydrodam", "downstream-walk-*")))
+    (folder,) = after - before
+    frontiers = glob.glob(os.path.join(folder, "round-*", "open=true"))
+    assert len(frontiers) == 0
+    assert len(glob.glob(os.path.join(folder, "round-*", "open=false"))) >= 2
