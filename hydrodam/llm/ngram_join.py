@@ -21,28 +21,26 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrodam.llm.components import components
+from hydrodam.llm.text_hashes import lists, mix, word_runs
 from hydrodam.workspace import checkpoint_root
 
-SPACE = r"[\x20\x09-\x0D]+"
 BLOCK = 512  # sets compared with as many others in one task
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def with_shingles(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     """``doc``, ``grams`` (hashes of the distinct runs of ``words`` words) and their
     number ``n``.  Texts with fewer words have one run of all their words, and
     null texts or texts without words none.  Only A to Z are lower-cased."""
-    lower = F.translate(F.coalesce(F.col(f"`{text}`"), F.lit("")), UPPER, LOWER)
-    cut = F.filter(F.split(lower, SPACE), lambda w: w != "")
-    run = lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(words)])
-    runs = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - words, F.lit(0))), run)
-    return (docs.select(F.col(f"`{key}`").alias("doc"), F.transform(cut, lambda w: F.xxhash64(w)).alias("words"))
-            .select("doc", F.when(F.size("words") > 0, F.array_distinct(runs))
-                    .otherwise(F.array().cast("array<bigint>")).alias("grams"))
+    @F.arrow_udf("array<bigint>")
+    def grams(texts: pa.Array) -> pa.Array:
+        return lists(list(word_runs(texts, words)))
+
+    # Nondeterministic, so that Spark hashes every text once and not in each place that reads it.
+    return (docs.select(F.col(f"`{key}`").alias("doc"), grams.asNondeterministic()(F.col(f"`{text}`")).alias("grams"))
             .withColumn("n", F.size("grams").cast("long")))
 
 
@@ -78,13 +76,6 @@ def signer(similarity: float):
     return sign
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Scrambles 64-bit numbers (the finaliser of SplitMix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def linker(similarity: float):
     """A function for applyInPandas: the links between two blocks of a family that
     join its sets as all similar pairs would."""
@@ -123,7 +114,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     found = sets.select("doc", "n", F.xxhash64("grams").alias("one"), F.hash("grams").alias("two")).checkpoint()
     firsts = found.where("n > 0").groupBy(same).agg(F.min("doc").alias("first"))
 
-    signed = sets.where("n > 0").select("doc", F.explode(signer(similarity)("grams")).alias("sign"))
+    signed = sets.where("n > 0").select("doc", F.explode(signer(similarity).asNondeterministic()("grams")).alias("sign"))
     shared = signed.groupBy("sign").agg(F.min("doc").alias("hub"), F.count("*").alias("uses")).where("uses > 1")
     families = components(signed.join(shared, "sign").select("doc", "hub"), "doc", "hub")
 
