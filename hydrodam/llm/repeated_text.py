@@ -132,30 +132,51 @@ def later_strings(docs: np.ndarray, stretches: list[bytes]) -> Iterator[np.ndarr
 def merge_lots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For mapInPandas over stretches sorted by anchor: the places that repeat."""
     def merged(lot: pd.DataFrame) -> pd.DataFrame:
+        lot = lot[lot.duplicated("anchor", keep=False)]  # the others have no different stretch to compare
+        if lot.empty:
+            return pd.DataFrame({"anchor": [], "stretch": [], "later": []})
         found = list(later_strings(lot.doc.to_numpy(), lot.stretch.tolist()))
         return pd.DataFrame({"anchor": lot.anchor, "stretch": lot.stretch, "later": found})[[len(x) > 0 for x in found]]
 
     held, size = [], 0
     for batch in batches:
-        groups = np.flatnonzero(np.append(True, batch.anchor.to_numpy()[1:] != batch.anchor.to_numpy()[:-1]))
-        for a, b in zip(groups, [*groups[1:], len(batch)]):
-            rows = batch.iloc[a:b]
-            if size > LOT and held[-1].anchor.iloc[-1] != rows.anchor.iloc[0]:
-                yield merged(pd.concat(held, ignore_index=True))
-                held, size = [], 0
-            held.append(rows)
-            size += int(rows.stretch.str.len().sum())
+        held.append(batch)
+        size += int(batch.stretch.str.len().sum())
+        if size > LOT:  # all but the last anchor, which may go on
+            lot = pd.concat(held, ignore_index=True)
+            last = int(np.searchsorted(lot.anchor, lot.anchor.iloc[-1]))
+            yield from map(merged, lots_of(lot[:last]))
+            held = [lot[last:]]
+            size = int(held[0].stretch.str.len().sum())
     if held:
-        yield merged(pd.concat(held, ignore_index=True))
+        yield from map(merged, lots_of(pd.concat(held, ignore_index=True)))
+
+
+def lots_of(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Parts of about LOT bytes that keep each anchor's rows together."""
+    sizes, anchors, at = np.cumsum(rows.stretch.str.len()).to_numpy(), rows.anchor.to_numpy(), 0
+    while at < len(rows):
+        full = np.searchsorted(sizes, LOT + (sizes[at - 1] if at else 0))
+        stop = int(np.searchsorted(anchors, anchors[min(full, len(rows) - 1)], "right"))
+        yield rows[at:stop]
+        at = stop
 
 
 def cut_stretches(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    out = []
-    for text, own in zip(texts, runs.to_pylist()):
-        data = (text.as_py() or "").encode()
-        out.append([{"anchor": r["anchor"], "start": r["start"],
-                     "stretch": data[r["start"]:r["start"] + r["starts"] + LENGTH - 1]} for r in own])
-    return pa.array(out, pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("stretch", pa.binary())])))
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, ends, data = texts.buffers()
+    begins = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts)]
+    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    ends, rows = runs.offsets.to_numpy(), runs.flatten()
+    start, starts = rows.field("start").to_numpy(), rows.field("starts").to_numpy()
+    sizes = starts + np.int64(LENGTH - 1)
+    stops = np.append(0, np.cumsum(sizes))
+    first = np.repeat(begins, np.diff(ends)) + start
+    letters = data[np.arange(stops[-1]) + np.repeat(first - stops[:-1], sizes)]
+    cut = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(stops), pa.py_buffer(letters)])
+    found = pa.StructArray.from_arrays([rows.field("anchor"), rows.field("start"), cut.cast(pa.binary())],
+                                       ["anchor", "start", "stretch"])
+    return pa.ListArray.from_arrays(pa.array(ends - ends[0]), found)
 
 
 def without_repeats(texts: pa.Array, starts: pa.Array) -> pa.Array:
