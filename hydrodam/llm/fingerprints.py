@@ -38,7 +38,7 @@ def digests(text: Column) -> Column:
 def holds(key: Column, cell: Column, cells: int) -> Column:
     """Whether a digest belongs to a cell: one in each third of the table."""
     third = cells // 3
-    return F.pmod(F.shiftright(key, (F.floor(cell / third) * 16 + 7).cast("int")), F.lit(third)) == cell % third
+    return F.pmod(F.call_function("shiftright", key, (F.floor(cell / third) * 16 + 7).cast("int")), F.lit(third)) == cell % third
 
 
 def combined(a: Column, b: Column, sign: int | Column = 1) -> Column:
