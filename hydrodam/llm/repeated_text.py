@@ -25,13 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hydrodam.llm.text_hashes import mix, pieces, running_hashes
+from hydrodam.llm.text_hashes import lists, mix, pieces, running_hashes
 
 LENGTH = 50
 ANCHOR = 16
+NOWHERE = np.zeros(0, np.int64)
 LOT = 1 << 20  # bytes of stretches merged at a time, more only for a single anchor
 # What the column functions below return.
-RUNS = "array<struct<anchor:bigint,start:bigint,starts:int>>"
+ANCHORS = "array<bigint>"
 STRETCHES = "array<struct<anchor:bigint,start:bigint,stretch:binary>>"
 REST = "struct<kept:binary,spans:array<struct<start:bigint,stop:bigint>>>"
 
@@ -57,14 +58,12 @@ def anchors_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def find_anchors(texts: pa.Array) -> pa.Array:
-    parts, counts = [], []
+    """The distinct anchors of each text."""
+    found = []
     for data, ends in pieces(texts):
-        text, start, starts, anchor = anchors_of(data, ends)
-        counts.append(np.bincount(text, minlength=len(ends) - 1))
-        parts.append((anchor.view(np.int64), start, starts.astype(np.int32)))
-    columns = [pa.array(np.concatenate(x)) for x in zip(*parts)] or [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int32())]
-    ends = np.append(0, np.cumsum(np.concatenate([np.zeros(0, int), *counts]))).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, ["anchor", "start", "starts"]))
+        text, _, _, anchor = anchors_of(data, ends)
+        found += map(np.unique, np.split(anchor, np.searchsorted(text, np.arange(1, len(ends) - 1))))
+    return lists(found)
 
 
 def suffix_order(data: np.ndarray) -> np.ndarray:
@@ -130,13 +129,15 @@ def later_strings(docs: np.ndarray, stretches: list[bytes]) -> Iterator[np.ndarr
 
 
 def merge_lots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For mapInPandas over stretches sorted by anchor: the places that repeat."""
+    """For mapInPandas over stretches sorted by anchor: for those with copies or with
+    strings of older documents, the first document and the places of such strings."""
     def merged(lot: pd.DataFrame) -> pd.DataFrame:
-        lot = lot[lot.duplicated("anchor", keep=False)]  # the others have no different stretch to compare
-        if lot.empty:
-            return pd.DataFrame({"anchor": [], "stretch": [], "later": []})
-        found = list(later_strings(lot.doc.to_numpy(), lot.stretch.tolist()))
-        return pd.DataFrame({"anchor": lot.anchor, "stretch": lot.stretch, "later": found})[[len(x) > 0 for x in found]]
+        out = lot[["anchor", "one", "two"]].assign(first=lot.doc, later=[NOWHERE] * len(lot))
+        several = lot.duplicated("anchor", keep=False).to_numpy()  # the others have no different stretch to compare
+        if several.any():
+            out.loc[several, "later"] = pd.Series(list(later_strings(lot.doc[several].to_numpy(), lot.stretch[several].tolist())),
+                                                  index=lot.index[several], dtype=object)
+        return out[[len(x) > 0 for x in out.later] | (lot.copies > 1).to_numpy()]
 
     held, size = [], 0
     for batch in batches:
@@ -162,21 +163,26 @@ def lots_of(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         at = stop
 
 
-def cut_stretches(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    texts = texts.cast(pa.large_string()).fill_null("")
-    _, ends, data = texts.buffers()
-    begins = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts)]
-    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
-    ends, rows = runs.offsets.to_numpy(), runs.flatten()
-    start, starts = rows.field("start").to_numpy(), rows.field("starts").to_numpy()
-    sizes = starts + np.int64(LENGTH - 1)
-    stops = np.append(0, np.cumsum(sizes))
-    first = np.repeat(begins, np.diff(ends)) + start
-    letters = data[np.arange(stops[-1]) + np.repeat(first - stops[:-1], sizes)]
-    cut = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(stops), pa.py_buffer(letters)])
-    found = pa.StructArray.from_arrays([rows.field("anchor"), rows.field("start"), cut.cast(pa.binary())],
-                                       ["anchor", "start", "stretch"])
-    return pa.ListArray.from_arrays(pa.array(ends - ends[0]), found)
+def cut_stretches(texts: pa.Array, anchors: pa.Array) -> pa.Array:
+    """The bytes of each run of strings whose anchor is listed for the text."""
+    at, counts, columns = 0, [np.zeros(0, int)], []
+    for data, ends in pieces(texts):
+        text, start, starts, anchor = anchors_of(data, ends)
+        own = anchors[at:at + len(ends) - 1]
+        by_text = lambda hashes, text: mix(hashes + mix(text.astype(np.uint64)))
+        listed = by_text(own.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy())))
+        keep = np.isin(by_text(anchor, text), listed)
+        text, start, sizes = text[keep], start[keep], starts[keep] + np.int64(LENGTH - 1)
+        stops = np.append(0, np.cumsum(sizes))
+        letters = data[np.arange(stops[-1]) + np.repeat(ends[text] + start - stops[:-1], sizes)]
+        cut = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(stops), pa.py_buffer(letters)])
+        columns.append(pa.StructArray.from_arrays([pa.array(anchor[keep].view(np.int64)), pa.array(start), cut.cast(pa.binary())],
+                                                  ["anchor", "start", "stretch"]))
+        counts.append(np.bincount(text, minlength=len(own)))
+        at += len(own)
+    kind = pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("stretch", pa.binary())])
+    ends = np.append(0, np.cumsum(np.concatenate(counts))).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.concat_arrays([pa.array([], kind), *columns]))
 
 
 def without_repeats(texts: pa.Array, starts: pa.Array) -> pa.Array:
@@ -204,22 +210,24 @@ def drop_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text")
     removed) for every document.  Null texts are empty; texts under 50 bytes stay
     whole.  ``key`` must be a unique number.  What is removed can end within a
     character, so ``kept`` is binary."""
-    whole = docs.select(F.col(f"`{key}`").alias("doc"), F.col(f"`{text}`").alias("text"))
+    # Read in three places below, but shuffled once: all three want the same rows in the same order.
+    whole = (docs.select(F.col(f"`{key}`").alias("doc"), F.col(f"`{text}`").alias("text")).where("doc is not null"))
     same = Window.partitionBy("anchor")
-    runs = (whole.select("doc", F.explode(once(find_anchors, RUNS)("text")).alias("run")).select("doc", "run.*")
-            .withColumns({"least": F.min("doc").over(same), "most": F.max("doc").over(same)}).where("least < most")
-            .groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "starts")).alias("runs")))
-    cut = once(cut_stretches, STRETCHES)("text", "runs")
-    stretches = whole.join(runs, "doc").select("doc", F.explode(cut).alias("at")).select("doc", "at.*").checkpoint()
+    shared = (whole.select("doc", F.explode(once(find_anchors, ANCHORS)("text")).alias("anchor"))
+              .withColumns({"least": F.min("doc").over(same), "most": F.max("doc").over(same)}).where("least < most")
+              .groupBy("doc").agg(F.collect_list("anchor").alias("anchors")))
+    cut = once(cut_stretches, STRETCHES)("text", "anchors")
+    stretches = (whole.join(shared, "doc").select("doc", F.explode(cut).alias("at")).select("doc", "at.*")
+                 .withColumns({"one": F.xxhash64("stretch"), "two": F.hash("stretch")}))
 
     # Equal stretches are one: its first document keeps it unless a part is older still.
-    alike = stretches.groupBy("anchor", "stretch").agg(F.min("doc").alias("doc"))
-    older = (alike.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInPandas(merge_lots, "anchor long, stretch binary, later array<long>"))
-    firsts = alike.join(older, ["anchor", "stretch"], "left").withColumnRenamed("doc", "first")
-    everything = F.array(F.array(F.col("start"), F.col("start") + F.length("stretch")))
+    same = ["anchor", "one", "two"]
+    alike = stretches.groupBy(same).agg(F.min("doc").alias("doc"), F.min("stretch").alias("stretch"), F.count("*").alias("copies"))
+    firsts = (alike.repartition("anchor").sortWithinPartitions("anchor")
+              .mapInPandas(merge_lots, "anchor long, one long, two int, first long, later array<long>"))
+    everything = F.array(F.array(F.col("start"), F.col("start") + F.col("size")))
     some = F.transform("later", lambda i: F.array(F.col("start") + i, F.col("start") + i + LENGTH))
-    spans = (stretches.join(firsts, ["anchor", "stretch"])
+    spans = (stretches.select("doc", "start", F.length("stretch").alias("size"), *same).join(firsts, same)
              .select("doc", F.explode(F.when(F.col("doc") > F.col("first"), everything).otherwise(some)).alias("span"))
              .groupBy("doc").agg(F.collect_list("span").alias("found")))
     left = once(without_repeats, REST)("text", "found")
