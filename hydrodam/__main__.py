@@ -40,10 +40,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("--root", required=True, help="folder holding <table>.parquet raw datasets")
     parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="an option of the job, such as database=dams or location=hdfs:///dams")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"hydrodam-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.root)
+    result = available[args.job](spark, args.root, **dict(x.split("=", 1) for x in args.set))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:

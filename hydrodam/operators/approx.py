@@ -11,7 +11,7 @@ a large share of all rows.
 * Distinct counts use theta sketches: exact until a sketch holds
   ``2**lg_nom_entries`` distinct values, relative standard error about
   ``1 / sqrt(2**lg_nom_entries)`` beyond (0.8 % at 14).
-* Overlaps intersect the two columns' theta sketches.
+* Overlaps sketch the values that a semi-join finds in both columns.
 * Quantiles use KLL sketches: exact while a group has at most ``k`` values,
   normalised rank error well under 1 % beyond at ``k = 2000``; the value
   returned is always one of the inputs, the smallest whose inclusive rank
@@ -51,11 +51,14 @@ def _column_sketch(df: DataFrame, column: str, lg_nom_entries: int) -> DataFrame
 
 def approx_overlap(a: DataFrame, a_col: str, b: DataFrame, b_col: str, name: str,
                    lg_nom_entries: int = 16) -> DataFrame:
-    """Estimated number of distinct values present in both columns."""
-    both = _column_sketch(a, a_col, lg_nom_entries).unionByName(
-        _column_sketch(b, b_col, lg_nom_entries))
-    return both.agg(F.theta_sketch_estimate(F.theta_intersection_agg("_s")).cast("double")
-                    .alias(name))
+    """Estimated number of distinct values present in both columns.
+
+    The shared values are sketched, not both columns: the error of an
+    intersection of sketches grows without bound as the shared part shrinks."""
+    values = b.select(col(b_col).cast("bigint").alias("_v")).distinct()
+    shared = a.select(col(a_col).cast("bigint").alias("_v")).distinct().join(values, "_v", "left_semi")
+    return _column_sketch(shared, "_v", lg_nom_entries).select(
+        F.coalesce(F.theta_sketch_estimate("_s"), F.lit(0)).cast("double").alias(name))
 
 
 def approx_quantiles_by_group(df: DataFrame, group: str, value: str,

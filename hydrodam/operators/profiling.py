@@ -136,3 +136,38 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+_MARKER = r"^(-99|(?i:na|nan|null))?$"
+_NUMBER = r"[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?"
+
+
+def text_kinds(df: DataFrame, table: str) -> DataFrame:
+    """Per text column: its non-null cells, and the shares of them that are
+    missing-value markers, numbers, or numbers with a unit.  One scan."""
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    cells = [F.regexp_replace(col(n), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "") for n in names]
+    counts = [F.struct(F.lit(n).alias("column_name"), F.count(c).alias("cells"),
+                       F.count_if(c.rlike(_MARKER)).alias("marker"),
+                       F.count_if(c.rlike(f"^{_NUMBER}$") & ~c.rlike(_MARKER)).alias("number"),
+                       F.count_if(c.rlike(rf"^{_NUMBER}[\s\p{{Z}}]*[A-Za-z]+$")).alias("unit"))
+              for n, c in zip(names, cells)]
+    share = lambda kind: F.try_divide(kind, "cells").alias(f"{kind}_share")
+    return (df.agg(F.array(*counts).alias("found")).select(F.inline("found"))
+            .select(F.lit(table).alias("table_name"), "column_name", "cells", share("marker"), share("number"), share("unit")))
+
+
+def revisions(df: DataFrame, key: str, stage: str, year: str) -> DataFrame:
+    """Per key whose rows differ: the number of different rows, the stages and
+    years they give, and the columns in which they differ.  Floats are compared
+    with NaN equal to NaN."""
+    def differs(c: str) -> Column:
+        known = F.count_if(col(c).isNotNull())
+        return (F.min(col(c)) < F.max(col(c))) | ((known > 0) & (known < F.count("*")))
+
+    changed = F.array_sort(F.array_compact(F.array(*[F.when(differs(c), F.lit(c.lower())) for c in df.columns if c != key])))
+    stages = F.array_sort(F.collect_set(F.upper(F.regexp_replace(col(stage), r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))))
+    years = F.array_sort(F.collect_set(F.when(col(year) != -99, col(year))))
+    return (df.distinct().groupBy(col(key).alias(key.lower()))
+            .agg(F.count("*").alias("entries"), stages.alias("stages"), years.alias("years"), changed.alias("changed_columns"))
+            .where("entries > 1"))

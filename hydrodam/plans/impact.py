@@ -89,8 +89,8 @@ def dam_impact_model(spark: SparkSession, root: str, planned_after: int = 2021)
 
     register = cleaned(spark, root, ds.FUTURE_DAMS)
     reg_planned = (register.where(stage_code(F.col("stage")).isin("P", "U"))
-                   .groupBy("dam_id").agg(F.first("dam_name", ignorenulls=True).alias("dam_name"),
-                                          F.first("country", ignorenulls=True).alias("country")))
+                   .groupBy("dam_id").agg(F.min("dam_name").alias("dam_name"),
+                                          F.min("country").alias("country")))
     links = match_by_name(register, cleaned(spark, root, ds.BARRIERS))
     reg_scored = (reg_planned.join(links, "dam_id").join(scored, "barrier_id")
                   .groupBy("dam_id", "dam_name", "country")

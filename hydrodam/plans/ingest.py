@@ -15,6 +15,7 @@ the driver from the per-dataset results.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -30,9 +31,10 @@ from hydrodam.operators.cleaning import clean_dataset
 from hydrodam.operators.profiling import row_counts
 from hydrodam.sources import files, layers, tables, workbooks
 from hydrodam.plans.sql import RAW_COLUMNS
-from hydrodam.plans.storage import fresh_database
+from hydrodam.plans.storage import fresh_database, load_target
 from hydrodam.workspace import list_dir, new_workdir, read_first_line
 
+LOG = logging.getLogger(__name__)
 STATUS_SCHEMA = "dataset string, status string, row_count bigint, error string"
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 
@@ -75,8 +77,7 @@ def raw_manifest(root: str) -> list[Dataset]:
 
 
 def _error_text(exc: Exception) -> str:
-    text = f"{type(exc).__name__}: {exc}".strip()
-    return text.splitlines()[0][:1000] if text else type(exc).__name__
+    return f"{type(exc).__name__}: {exc}".strip()
 
 
 def ingest(spark: SparkSession, manifest: Sequence[Dataset], out: str,
@@ -139,8 +140,10 @@ def run_overnight_ingest(spark: SparkSession, manifest: Sequence[Dataset], db: s
     """Clean and write every dataset, then load each as a table replacing the
     old one.  Datasets that fail keep their old table and are left out of
     the report."""
-    tables.create_database(spark, db, location)
-    _status, written = ingest(spark, manifest, location, on_step)
+    tables.open_database(spark, db, location)
+    status, written = ingest(spark, manifest, location, on_step)
+    for row in status.where("status = 'failed'").collect():  # one row per dataset
+        LOG.warning("%s keeps its old table: %s", row["dataset"], row["error"])
     return load_tables(spark, db, location, written, on_step)
 
 
@@ -157,14 +160,14 @@ def run_build_database(spark: SparkSession, cleaned: dict[str, DataFrame], db: s
     """Load each cleaned dataset as a table, replacing older ones; a table
     whose new data cannot be written keeps its old contents.  Reports every
     table of the database with its current count."""
-    tables.create_database(spark, db, location)
+    tables.open_database(spark, db, location)
 
     def save(item):
         name, df = item
         try:
             tables.save_table(df, db, name, location, replace=True)
-        except Exception:
-            pass
+        except Exception as exc:
+            LOG.warning("%s keeps its old table: %s", name, _error_text(exc))
 
     _run_each(save, cleaned.items(), True)
     return table_counts(spark, db)
@@ -190,14 +193,18 @@ def _cleaned_all(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: clean_dataset(name, ds.read_raw(spark, root, name)) for name in ds.DATASETS}
 
 
-def overnight_ingest(spark: SparkSession, root: str) -> DataFrame:
-    db, location = fresh_database(spark, "overnight-ingest")
-    return run_overnight_ingest(spark, raw_manifest(root), db, location)
+def overnight_ingest(spark: SparkSession, root: str, database: str | None = None,
+                     location: str | None = None) -> DataFrame:
+    """The nightly load of a raw folder into ``database``, kept under ``location``."""
+    db, place = load_target(spark, "overnight-ingest", database, location)
+    return run_overnight_ingest(spark, raw_manifest(root), db, place)
 
 
-def build_database(spark: SparkSession, root: str) -> DataFrame:
-    db, location = fresh_database(spark, "build-database")
-    return run_build_database(spark, _cleaned_all(spark, root), db, location)
+def build_database(spark: SparkSession, root: str, database: str | None = None,
+                   location: str | None = None) -> DataFrame:
+    """Loads every cleaned dataset into ``database``, kept under ``location``."""
+    db, place = load_target(spark, "build-database", database, location)
+    return run_build_database(spark, _cleaned_all(spark, root), db, place)
 
 
 def list_tables(spark: SparkSession, root: str) -> DataFrame:

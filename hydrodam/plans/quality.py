@@ -3,6 +3,8 @@ keys, naming, long-form attributes and gap-free row numbers."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,16 @@ def repeated_keys(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def tidy_column_report(spark: SparkSession, root: str) -> DataFrame:
+    """Text columns that hold numbers, units or missing-value markers, and how many."""
+    return reduce(DataFrame.unionByName, [prof.text_kinds(raw(spark, root, name), name) for name in ds.DATASETS])
+
+
+def register_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How the register changed its mind about dams: their stages, years and changed columns."""
+    return prof.revisions(raw(spark, root, ds.FUTURE_DAMS), "DAM_ID", "STAGE", "YEAR")
+
+
 def clean_names_snake(spark: SparkSession, root: str) -> DataFrame:
     """The snake_case name each raw column of the five tables gets.
 

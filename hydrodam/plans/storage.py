@@ -52,6 +52,18 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return files.read_csv(spark, path, schema=register.schema, multiline=True)
 
 
+def load_target(spark: SparkSession, purpose: str, database: str | None,
+                location: str | None) -> tuple[str, str]:
+    """The database a load goes to: the caller's, with the tables that its folder
+    already has, or a new one."""
+    if bool(database) != bool(location):
+        raise ValueError("give both the database and its location, or neither")
+    if not database:
+        return fresh_database(spark, purpose)
+    tables.open_database(spark, database, location)
+    return database, location
+
+
 def fresh_database(spark: SparkSession, purpose: str) -> tuple[str, str]:
     """A new, empty catalog database with its own folder: (name, location)."""
     location = new_workdir(spark, purpose)

@@ -15,26 +15,28 @@ from hydrodam.plans.common import cleaned
 from hydrodam.plans.flagship import FLAGSHIP_COUNTRY, FLAGSHIP_K
 from hydrodam.plans.storage import fresh_database
 from hydrodam.streaming import jobs
-from hydrodam.workspace import new_workdir
+from hydrodam.workspace import is_dir, new_workdir
 
 
-def stream_session(spark: SparkSession, state_partitions: int = 32) -> SparkSession:
+def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
     """A child session for a stateful stream, with the parent's settings.  A
     streaming aggregation keeps one state store per shuffle partition, fixed
-    when its checkpoint is created; these reports hold little state (a row per
-    year, or per dam group of one country), so they use at most
-    ``state_partitions`` instead of the session's batch setting."""
+    when its checkpoint is created; the joins before it use the same number.
+    ``partitions`` sets another one than the session has."""
     child = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(key):
             child.conf.set(key, value)
-    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    child.conf.set("spark.sql.shuffle.partitions", str(min(current, state_partitions)))
+    if partitions:
+        child.conf.set("spark.sql.shuffle.partitions", str(partitions))
     return child
 
 
 def _arrivals(spark: SparkSession, root: str, name: str) -> DataFrame:
-    schema = ds.read_raw(spark, root, name).schema
+    """New files of a table: in its own folder, or the one file it consists of."""
+    schema, path = ds.read_raw(spark, root, name).schema, ds.raw_path(root, name)
+    if is_dir(spark, path):
+        return jobs.read_arrivals(spark, path, "*.parquet", schema)
     return jobs.read_arrivals(spark, root, f"{name}.parquet", schema)
 
 
@@ -59,7 +61,7 @@ def stream_dams_by_year(spark: SparkSession, root: str) -> DataFrame:
     for _run in range(2):
         jobs.run_to_completion(jobs.start_dams_by_year(
             _arrivals(stream, root, ds.BARRIERS), out, checkpoint))
-    return jobs.latest_snapshot(spark, out)
+    return jobs.latest_snapshot(spark, out, "year_dam bigint, dams bigint")
 
 
 def stream_top_dams_connectivity(spark: SparkSession, root: str,
@@ -73,4 +75,4 @@ def stream_top_dams_connectivity(spark: SparkSession, root: str,
     for _run in range(2):
         jobs.run_to_completion(jobs.start_top_dams_groups(
             _arrivals(stream, root, ds.BARRIERS), reach_keys, country, out, checkpoint))
-    return jobs.top_from_groups(jobs.latest_snapshot(spark, out), k)
+    return jobs.top_from_groups(jobs.latest_snapshot(spark, out, jobs.GROUPS), k)

@@ -16,7 +16,10 @@ A CSV dataset is a folder of part files, each with its own header line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hydrodam.functions.geometry import wkb_to_wkt
@@ -97,3 +100,25 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     else:
         reader = reader.schema(schema).option("enforceSchema", "true")
     return reader.csv(path)
+
+
+# What common tools write for a missing value.
+MISSING = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+           "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
+def read_outside_csv(spark: SparkSession, path: str, text: Sequence[str] = ()) -> DataFrame:
+    """Read a CSV file made elsewhere, with a header and no schema.
+
+    Fields in MISSING are null.  A column whose other fields are all numbers
+    becomes a number, whole if they all are; those in ``text``, and columns
+    without any value, stay text."""
+    plain = spark.read.options(**_CSV_READ).option("multiLine", "true").csv(path)
+    cells = plain.select(*[F.when(~col(c).isin(*MISSING), col(c)).alias(c) for c in plain.columns])
+    open_ = [c for c in plain.columns if c not in text]
+    every = lambda c, rule: F.coalesce(F.every(col(c).rlike(rule)), F.lit(False))
+    whole, number = r"^[+-]?[0-9]{1,18}$", r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    found = cells.agg(*[every(c, rule).alias(f"{kind} {c}") for c in open_
+                        for kind, rule in (("whole", whole), ("number", number))]).head().asDict() if open_ else {}
+    kind = {c: "bigint" if found[f"whole {c}"] else "double" if found[f"number {c}"] else "string" for c in open_}
+    return cells.select(*[col(c).cast(kind.get(c, "string")).alias(c) for c in plain.columns])

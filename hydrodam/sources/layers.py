@@ -45,15 +45,12 @@ def _is_geometry_layer(schema: T.StructType, geometry: str) -> bool:
 
 
 def layers(spark: SparkSession, root: str, geometry: str = GEOMETRY) -> dict[str, str]:
-    """Layer name to dataset path, for every dataset with a WKB geometry column."""
+    """Layer name to dataset path, for every dataset with a WKB geometry column.
+    A dataset that cannot be read is an error, not a missing layer."""
     refuse_gdb(root)
     found = {}
     for layer, path in sorted(_layer_paths(spark, root).items()):
-        try:
-            schema = spark.read.parquet(path).schema
-        except Exception:
-            continue
-        if _is_geometry_layer(schema, geometry):
+        if _is_geometry_layer(spark.read.parquet(path).schema, geometry):
             found[layer] = path
     return found
 

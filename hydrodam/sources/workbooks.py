@@ -135,7 +135,7 @@ def decode_workbook(data: bytes, sheet: int | str = 0) -> Iterator[tuple[int, di
             elem.clear()
             if header is None:
                 width = max(values) + 1 if values else 0
-                header = [(values.get(i, ("s", None))[1] or f"column{i}") for i in range(width)]
+                header = distinct_names([(values.get(i, ("s", None))[1] or f"column{i}") for i in range(width)])
                 continue
             cells, kinds = {}, {}
             for i, name in enumerate(header):
@@ -146,6 +146,18 @@ def decode_workbook(data: bytes, sheet: int | str = 0) -> Iterator[tuple[int, di
             yield row_no, cells, kinds
 
 
+def distinct_names(names: list[str]) -> list[str]:
+    """Repeated headers get .1, .2 and so on, as spreadsheet readers name them."""
+    out: list[str] = []
+    for name in names:
+        new, n = name, 0
+        while new in out:
+            n += 1
+            new = f"{name}.{n}"
+        out.append(new)
+    return out
+
+
 def _decoder(sheet: int | str):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _decode_batches(batches, sheet)

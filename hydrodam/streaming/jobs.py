@@ -28,6 +28,11 @@ from hydrodam.sources.tables import SUCCESS
 from hydrodam.workspace import exists, list_dir
 
 
+# Running sums for each group of the flagship report.
+GROUPS = ("dam_name string, country string, joined_rows bigint, max_discharge_ls double, "
+          "csi_sum double, csi_count bigint")
+
+
 def read_arrivals(spark: SparkSession, folder: str, pattern: str, schema,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files matching ``pattern`` that land in ``folder``."""
@@ -62,10 +67,13 @@ def _start_snapshots(result: DataFrame, out: str, checkpoint: str) -> StreamingQ
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def latest_snapshot(spark: SparkSession, out: str) -> DataFrame | None:
+def latest_snapshot(spark: SparkSession, out: str, schema: str | None = None) -> DataFrame | None:
+    """The newest complete snapshot.  If nothing has arrived yet: no rows of
+    ``schema``, or None without one."""
     epochs = [n for n, is_dir in list_dir(spark, out)
               if is_dir and n.startswith("epoch-") and exists(spark, f"{out}/{n}/{SUCCESS}")]
-    return spark.read.parquet(f"{out}/{epochs[-1]}") if epochs else None
+    return spark.read.parquet(f"{out}/{epochs[-1]}") if epochs else (
+        spark.createDataFrame([], schema) if schema else None)
 
 
 def start_dams_by_year(arrivals: DataFrame, out: str, checkpoint: str,
