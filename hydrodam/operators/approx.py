@@ -4,9 +4,9 @@ Every estimate is a sketch aggregation merged in two levels.  Map tasks
 build one small sketch per group from their rows; the first level merges
 the partial sketches of one group coming from a 1/``FAN_IN`` share of the
 map tasks (tasks are spread by partition id), and the second level merges
-those ``FAN_IN`` results per group.  No single task ever merges a number of
-sketches that grows with the input, even for a group (a country) that holds
-a large share of all rows.
+those ``FAN_IN`` results per group.  So the sketches of a group (a country)
+that holds a large share of all rows are merged by ``FAN_IN`` tasks, each with
+a ``FAN_IN``-th of them.
 
 * Distinct counts use theta sketches: exact until a sketch holds
   ``2**lg_nom_entries`` distinct values, relative standard error about
