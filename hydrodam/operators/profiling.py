@@ -152,8 +152,9 @@ def text_kinds(df: DataFrame, table: str) -> DataFrame:
                        F.count_if(c.rlike(f"^{_NUMBER}$") & ~c.rlike(_MARKER)).alias("number"),
                        F.count_if(c.rlike(rf"^{_NUMBER}[\s\p{{Z}}]*[A-Za-z]+$")).alias("unit"))
               for n, c in zip(names, cells)]
+    kind = "array<struct<column_name:string,cells:bigint,marker:bigint,number:bigint,unit:bigint>>"
     share = lambda kind: F.try_divide(kind, "cells").alias(f"{kind}_share")
-    return (df.agg(F.array(*counts).alias("found")).select(F.inline("found"))
+    return (df.agg(F.array(*counts).cast(kind).alias("found")).select(F.inline("found"))
             .select(F.lit(table).alias("table_name"), "column_name", "cells", share("marker"), share("number"), share("unit")))
 
 
