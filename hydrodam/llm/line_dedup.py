@@ -8,6 +8,8 @@ document that the window does not overlap.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +21,19 @@ WINDOW = 3
 def window_hashes(text: Column) -> Column:
     """One struct (a, b) of two 64-bit hashes for each window of lines, null for
     windows of blank lines only; empty for texts with fewer lines."""
-    lines = F.split(text, "\n", -1)
-
-    def window(i: Column) -> Column:
-        own = [F.get(lines, i + k) for k in range(WINDOW)]
-        blank = F.trim(F.concat(*own)) == ""
-        return F.when(~blank, F.struct(F.xxhash64(*own).alias("a"), F.hash(*own).alias("b")))
-
-    last = F.size(lines) - WINDOW
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window)).otherwise(F.array())
+    lines = F.transform(F.split(text, "\n", -1), lambda line: F.struct(
+        F.xxhash64(line).alias("a"), F.hash(line).alias("b"), (F.trim(line) == "").alias("blank")))
+    count = F.greatest(F.size(lines) - WINDOW + 1, F.lit(0))
+    # Shifted copies side by side, so that a text is split a few times and not once for each window.
+    shifted = F.arrays_zip(*[F.slice(lines, k + 1, count) for k in range(WINDOW)])
+
+    def window(rows: Column) -> Column:
+        own = [rows[str(k)] for k in range(WINDOW)]
+        blank = reduce(Column.__and__, [line["blank"] for line in own])
+        return F.when(~blank, F.struct(F.xxhash64(*[line["a"] for line in own]).alias("a"),
+                                       F.hash(*[line["b"] for line in own]).alias("b")))
+
+    return F.transform(shifted, window)
 
 
 @F.pandas_udf(StringType())
