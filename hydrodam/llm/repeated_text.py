@@ -3,12 +3,14 @@
 A byte goes if it is covered by a string of 50 bytes that also starts in a
 document with a smaller id.  Every such string is found:
 
-1. Each string of 50 bytes is filed under its anchor, the 16 bytes in it with
+1. Of equal texts only the first is looked at; the others go as a whole.
+2. Each string of 50 bytes is filed under its anchor, the 16 bytes in it with
    the lowest hash.  Equal strings have equal anchors, and neighbouring strings
    mostly share one, so a document has few anchors for its length.
-2. Only anchors that more than one document has are looked at again.  The
-   stretches of text around them are gathered by anchor, equal ones as one.
-3. Each lot of stretches is dealt into two shards.  A shard's suffixes are
+3. Only anchors that more than one document has are looked at again.  Of equal
+   stretches of text around an anchor the first document keeps its own.  The
+   bytes are fetched only where different stretches have an anchor in common.
+4. Each lot of such stretches is dealt into two shards.  A shard's suffixes are
    sorted and give its Burrows-Wheeler transform.  The transforms are merged
    by refining their interleaving one byte at a time: after 50 rounds, suffixes
    that agree on 50 bytes stand in one interval, without a joint sort.  The
@@ -29,12 +31,14 @@ from hydrodam.llm.text_hashes import lists, mix, pieces, running_hashes
 
 LENGTH = 50
 ANCHOR = 16
-NOWHERE = np.zeros(0, np.int64)
-LOT = 1 << 20  # bytes of stretches merged at a time, more only for a single anchor
+SEED = 32       # stretches without so many bytes in common are not merged
+LOT = 1 << 17   # bytes of stretches merged at a time, more only for a single anchor
+SPAN = "struct<start:bigint,stop:bigint>"
 # What the column functions below return.
 ANCHORS = "array<bigint>"
-STRETCHES = "array<struct<anchor:bigint,start:bigint,stretch:binary>>"
-REST = "struct<kept:binary,spans:array<struct<start:bigint,stop:bigint>>>"
+STRETCHES = "array<struct<anchor:bigint,same:bigint,start:bigint,size:bigint>>"
+CUTS = "array<binary>"
+REST = f"struct<kept:binary,spans:array<{SPAN}>>"
 
 
 def anchors_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -90,9 +94,9 @@ def repeated_intervals(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray
     that agree with it on ``depth`` symbols."""
     orders = [suffix_order(s) for s in shards]
     before = [np.where(o > 0, s[o - 1], 0) for s, o in zip(shards, orders)]  # the transforms
-    whose = np.repeat(np.arange(len(shards)), [len(s) for s in shards])
-    strings = np.concatenate([np.full((s == 0).sum(), i) for i, s in enumerate(shards)])
-    interval = np.zeros(len(whose), np.int64)
+    whose = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s) for s in shards])
+    strings = np.concatenate([np.full((s == 0).sum(), i, np.uint8) for i, s in enumerate(shards)])
+    interval = np.zeros(len(whose), np.int32)
     merged = np.empty(len(whose), np.uint16)
     for _ in range(depth):
         for i, symbols in enumerate(before):
@@ -104,7 +108,7 @@ def repeated_intervals(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray
         new[:len(strings)] = True  # ends of strings all differ, and keep the shards' order
         whose = whose[order]
         whose[:len(strings)] = strings
-        interval = np.cumsum(new)
+        interval = np.cumsum(new, dtype=np.int32)
     merged_order = np.empty(len(whose), np.int64)
     for i, order in enumerate(orders):
         merged_order[whose == i] = order + sum(map(len, shards[:i]))
@@ -128,16 +132,31 @@ def later_strings(docs: np.ndarray, stretches: list[bytes]) -> Iterator[np.ndarr
         at += size
 
 
+def alike(stretches: list[bytes]) -> np.ndarray:
+    """Whether each stretch has SEED bytes in common with another one."""
+    data = np.frombuffer(b"".join(stretches), np.uint8)
+    sizes = np.array([*map(len, stretches)])
+    owner = np.repeat(np.arange(len(sizes)), sizes - SEED + 1)
+    begins = np.arange(len(owner)) + owner * (SEED - 1)
+    sums, back = running_hashes(data)
+    seeds = (sums[begins + SEED] - sums[begins]) * back[begins]
+    order = np.argsort(seeds)
+    seeds, owner = seeds[order], owner[order]
+    new = np.append(True, seeds[1:] != seeds[:-1])
+    begins, run = np.flatnonzero(new), np.cumsum(new) - 1
+    several = np.minimum.reduceat(owner, begins) < np.maximum.reduceat(owner, begins)
+    found = np.zeros(len(sizes), bool)
+    found[owner[several[run]]] = True
+    return found
+
+
 def merge_lots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For mapInPandas over stretches sorted by anchor: for those with copies or with
-    strings of older documents, the first document and the places of such strings."""
+    """For mapInPandas over different stretches sorted by anchor: for those with
+    strings of older documents, the spans that such strings cover."""
     def merged(lot: pd.DataFrame) -> pd.DataFrame:
-        out = lot[["anchor", "one", "two"]].assign(first=lot.doc, later=[NOWHERE] * len(lot))
-        several = lot.duplicated("anchor", keep=False).to_numpy()  # the others have no different stretch to compare
-        if several.any():
-            out.loc[several, "later"] = pd.Series(list(later_strings(lot.doc[several].to_numpy(), lot.stretch[several].tolist())),
-                                                  index=lot.index[several], dtype=object)
-        return out[[len(x) > 0 for x in out.later] | (lot.copies > 1).to_numpy()]
+        lot = lot[alike(lot.stretch.tolist())]
+        places = later_strings(lot.doc.to_numpy(), lot.stretch.tolist()) if len(lot) else []
+        return lot[["anchor", "same"]].assign(later=[covered(x) for x in places]).loc[lambda x: x.later.str.len() > 0]
 
     held, size = [], 0
     for batch in batches:
@@ -153,6 +172,12 @@ def merge_lots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from map(merged, lots_of(pd.concat(held, ignore_index=True)))
 
 
+def covered(places: np.ndarray) -> list[dict[str, int]]:
+    """The spans that strings starting at these places cover."""
+    runs = np.split(places, np.flatnonzero(np.diff(places) > LENGTH) + 1) if len(places) else []
+    return [{"start": int(run[0]), "stop": int(run[-1]) + LENGTH} for run in runs]
+
+
 def lots_of(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """Parts of about LOT bytes that keep each anchor's rows together."""
     sizes, anchors, at = np.cumsum(rows.stretch.str.len()).to_numpy(), rows.anchor.to_numpy(), 0
@@ -163,37 +188,52 @@ def lots_of(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         at = stop
 
 
-def cut_stretches(texts: pa.Array, anchors: pa.Array) -> pa.Array:
-    """The bytes of each run of strings whose anchor is listed for the text."""
+def find_stretches(texts: pa.Array, anchors: pa.Array) -> pa.Array:
+    """The runs of strings whose anchor is listed for the text: anchor, a hash of
+    the bytes that the run covers, and where they are."""
     at, counts, columns = 0, [np.zeros(0, int)], []
+    by_text = lambda hashes, text: mix(hashes + mix(text.astype(np.uint64)))
     for data, ends in pieces(texts):
         text, start, starts, anchor = anchors_of(data, ends)
         own = anchors[at:at + len(ends) - 1]
-        by_text = lambda hashes, text: mix(hashes + mix(text.astype(np.uint64)))
         listed = by_text(own.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy())))
         keep = np.isin(by_text(anchor, text), listed)
-        text, start, sizes = text[keep], start[keep], starts[keep] + np.int64(LENGTH - 1)
-        stops = np.append(0, np.cumsum(sizes))
-        letters = data[np.arange(stops[-1]) + np.repeat(ends[text] + start - stops[:-1], sizes)]
-        cut = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(stops), pa.py_buffer(letters)])
-        columns.append(pa.StructArray.from_arrays([pa.array(anchor[keep].view(np.int64)), pa.array(start), cut.cast(pa.binary())],
-                                                  ["anchor", "start", "stretch"]))
+        text, start, size = text[keep], start[keep], starts[keep] + np.int64(LENGTH - 1)
+        begin = ends[text] + start
+        sums, back = running_hashes(data)
+        same = mix((sums[begin + size] - sums[begin]) * back[begin] + size.astype(np.uint64))
+        columns.append(np.stack([anchor[keep].view(np.int64), same.view(np.int64), start, size]))
         counts.append(np.bincount(text, minlength=len(own)))
         at += len(own)
-    kind = pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("stretch", pa.binary())])
+    found = np.concatenate([np.zeros((4, 0), np.int64), *columns], axis=1)
     ends = np.append(0, np.cumsum(np.concatenate(counts))).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, pa.concat_arrays([pa.array([], kind), *columns]))
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([*map(pa.array, found)], ["anchor", "same", "start", "size"]))
+
+
+def spans_of(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Both numbers of every span, list by list; null as no span."""
+    first, second = (lists.values.field(i).to_numpy() for i in (0, 1))
+    ends = lists.offsets.to_numpy()
+    for i, known in enumerate(lists.is_valid().to_pylist()):
+        own = slice(ends[i], ends[i + 1] if known else ends[i])
+        yield first[own], second[own]
+
+
+def cut_stretches(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The bytes of each listed span of a text."""
+    out = []
+    for text, (starts, stops) in zip(texts, spans_of(spans)):
+        data = text.as_py().encode()
+        out.append([data[a:b] for a, b in zip(starts.tolist(), stops.tolist())])
+    return pa.array(out, pa.list_(pa.binary()))
 
 
-def without_repeats(texts: pa.Array, starts: pa.Array) -> pa.Array:
+def without_repeats(texts: pa.Array, found: pa.Array) -> pa.Array:
     """What is left of a text, and the removed spans of bytes, merged."""
     out = []
-    for text, own in zip(texts, starts):
+    for text, (starts, stops) in zip(texts, spans_of(found)):
         data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-        edge = np.zeros(len(data) + 1, np.int64)
-        for a, b in own.as_py() or []:
-            edge[a] += 1
-            edge[b] -= 1
+        edge = np.bincount(starts, minlength=len(data) + 1) - np.bincount(stops, minlength=len(data) + 1)
         gone = np.cumsum(edge)[:-1] > 0
         turns = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
         out.append({"kept": data[~gone].tobytes(), "spans": [{"start": a, "stop": b} for a, b in turns.reshape(-1, 2).tolist()]})
@@ -210,26 +250,38 @@ def drop_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text")
     removed) for every document.  Null texts are empty; texts under 50 bytes stay
     whole.  ``key`` must be a unique number.  What is removed can end within a
     character, so ``kept`` is binary."""
-    # Read in three places below, but shuffled once: all three want the same rows in the same order.
-    whole = (docs.select(F.col(f"`{key}`").alias("doc"), F.col(f"`{text}`").alias("text")).where("doc is not null"))
-    same = Window.partitionBy("anchor")
-    shared = (whole.select("doc", F.explode(once(find_anchors, ANCHORS)("text")).alias("anchor"))
-              .withColumns({"least": F.min("doc").over(same), "most": F.max("doc").over(same)}).where("least < most")
+    # Read in several places below, but shuffled once: all want the same rows in the same order.
+    whole = docs.select(F.col(f"`{key}`").alias("doc"), F.col(f"`{text}`").alias("text")).where("doc is not null")
+    span = lambda start, stop: F.struct(start.cast("bigint").alias("start"), stop.cast("bigint").alias("stop"))
+
+    # Equal texts: all but the first go.
+    digests = (whole.select("doc", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("size"))
+               .where(F.col("size") >= LENGTH))
+    firsts = digests.groupBy("digest").agg(F.min("doc").alias("first"))
+    copies = digests.join(firsts, "digest").where("doc > first").select("doc", span(F.lit(0), F.col("size")).alias("span"))
+
+    by_anchor = Window.partitionBy("anchor")
+    shared = (whole.join(copies, "doc", "left_anti").select("doc", F.explode(once(find_anchors, ANCHORS)("text")).alias("anchor"))
+              .withColumns({"least": F.min("doc").over(by_anchor), "most": F.max("doc").over(by_anchor)}).where("least < most")
               .groupBy("doc").agg(F.collect_list("anchor").alias("anchors")))
-    cut = once(cut_stretches, STRETCHES)("text", "anchors")
-    stretches = (whole.join(shared, "doc").select("doc", F.explode(cut).alias("at")).select("doc", "at.*")
-                 .withColumns({"one": F.xxhash64("stretch"), "two": F.hash("stretch")}))
-
-    # Equal stretches are one: its first document keeps it unless a part is older still.
-    same = ["anchor", "one", "two"]
-    alike = stretches.groupBy(same).agg(F.min("doc").alias("doc"), F.min("stretch").alias("stretch"), F.count("*").alias("copies"))
-    firsts = (alike.repartition("anchor").sortWithinPartitions("anchor")
-              .mapInPandas(merge_lots, "anchor long, one long, two int, first long, later array<long>"))
-    everything = F.array(F.array(F.col("start"), F.col("start") + F.col("size")))
-    some = F.transform("later", lambda i: F.array(F.col("start") + i, F.col("start") + i + LENGTH))
-    spans = (stretches.select("doc", "start", F.length("stretch").alias("size"), *same).join(firsts, same)
-             .select("doc", F.explode(F.when(F.col("doc") > F.col("first"), everything).otherwise(some)).alias("span"))
-             .groupBy("doc").agg(F.collect_list("span").alias("found")))
+    stretches = (whole.join(shared, "doc").select("doc", F.explode(once(find_stretches, STRETCHES)("text", "anchors")).alias("at"))
+                 .select("doc", "at.*")
+                 .withColumn("several", F.min("same").over(by_anchor) < F.max("same").over(by_anchor))
+                 .withColumn("first", F.min(F.struct("doc", "start")).over(Window.partitionBy("anchor", "same"))))
+
+    # Equal stretches: all but the first document's go.  Different ones around an anchor are merged.
+    again = stretches.where("doc > first.doc").select("doc", span(F.col("start"), F.col("start") + F.col("size")).alias("span"))
+    own = stretches.where("several and doc = first.doc")
+    wanted = (own.where("start = first.start").groupBy("doc")
+              .agg(F.collect_list(F.struct("start", (F.col("start") + F.col("size")).alias("stop"), "anchor", "same")).alias("wanted")))
+    cut = once(cut_stretches, CUTS)("text", "wanted")
+    merged = (whole.join(wanted, "doc").select("doc", F.explode(F.arrays_zip("wanted", cut.alias("stretch"))).alias("at"))
+              .select("doc", "at.wanted.anchor", "at.wanted.same", "at.stretch")
+              .repartition("anchor").sortWithinPartitions("anchor")
+              .mapInPandas(merge_lots, f"anchor long, same long, later array<{SPAN}>"))
+    partly = (own.join(merged, ["anchor", "same"]).select("doc", "start", F.explode("later").alias("at"))
+              .select("doc", span(F.col("start") + F.col("at.start"), F.col("start") + F.col("at.stop")).alias("span")))
+    spans = copies.unionByName(again).unionByName(partly).groupBy("doc").agg(F.collect_list("span").alias("found"))
     left = once(without_repeats, REST)("text", "found")
     return (whole.join(spans, "doc", "left")
             .select("doc", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), left.alias("left"))
