@@ -31,7 +31,7 @@ from hydrodam.llm.text_hashes import lists, mix, pieces, running_hashes
 
 LENGTH = 50
 ANCHOR = 16
-SEED = 32       # stretches without so many bytes in common are not merged
+SEED = 40       # stretches without so many bytes in common are not merged
 LOT = 1 << 17   # bytes of stretches merged at a time, more only for a single anchor
 SPAN = "struct<start:bigint,stop:bigint>"
 # What the column functions below return.
@@ -73,13 +73,17 @@ def find_anchors(texts: pa.Array) -> pa.Array:
 def suffix_order(data: np.ndarray) -> np.ndarray:
     """Suffixes of symbols sorted by their first 64, equal ones by place.  Symbol 0
     ends a string; nothing behind it counts."""
-    rank, step = data.astype(np.int64), 1
     ends = np.flatnonzero(data == 0)
     stop = ends[np.searchsorted(ends, np.arange(len(data)))]
+    rank, step = np.zeros(len(data), np.int64), 4
+    for i in range(step):  # by four symbols at once to begin with
+        place = np.arange(len(data)) + i
+        rank = rank << 8 | np.where(place < stop, data[np.minimum(place, len(data) - 1)], 0)
+    rank = np.unique(rank, return_inverse=True)[1]
     while True:
         ahead = np.arange(len(data)) + step
         behind = np.where(ahead <= stop, rank[np.minimum(ahead, len(data) - 1)] + 1, 0)
-        key = rank * (len(data) + 300) + behind
+        key = rank * (len(data) + 2) + behind
         order = np.argsort(key, kind="stable")
         step *= 2
         if step >= 64:
@@ -97,7 +101,7 @@ def repeated_intervals(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray
     whose = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s) for s in shards])
     strings = np.concatenate([np.full((s == 0).sum(), i, np.uint8) for i, s in enumerate(shards)])
     interval = np.zeros(len(whose), np.int32)
-    merged = np.empty(len(whose), np.uint16)
+    merged = np.empty(len(whose), np.uint8)
     for _ in range(depth):
         for i, symbols in enumerate(before):
             merged[whose == i] = symbols
@@ -118,7 +122,8 @@ def repeated_intervals(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray
 def later_strings(docs: np.ndarray, stretches: list[bytes]) -> Iterator[np.ndarray]:
     """For each stretch, the places whose next 50 bytes are in a stretch of a smaller document."""
     half = (len(docs) + 1) // 2
-    symbols = [np.append(np.frombuffer(s, np.uint8).astype(np.uint16) + 1, np.uint16(0)) for s in stretches]
+    # UTF-8 has no byte over 0xF4, so there is room for an end of 0.
+    symbols = [np.append(np.frombuffer(s, np.uint8) + np.uint8(1), np.uint8(0)) for s in stretches]
     order, interval = repeated_intervals([np.concatenate(x) for x in (symbols[:half], symbols[half:]) if x], LENGTH)
     sizes = np.array([*map(len, symbols)])
     owner = np.repeat(docs, sizes)[order]
@@ -261,11 +266,12 @@ def drop_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text")
     copies = digests.join(firsts, "digest").where("doc > first").select("doc", span(F.lit(0), F.col("size")).alias("span"))
 
     by_anchor = Window.partitionBy("anchor")
-    shared = (whole.join(copies, "doc", "left_anti").select("doc", F.explode(once(find_anchors, ANCHORS)("text")).alias("anchor"))
+    shared = (whole.join(copies, "doc", "left").where("span is null").select("doc", F.explode(once(find_anchors, ANCHORS)("text")).alias("anchor"))
               .withColumns({"least": F.min("doc").over(by_anchor), "most": F.max("doc").over(by_anchor)}).where("least < most")
               .groupBy("doc").agg(F.collect_list("anchor").alias("anchors")))
     stretches = (whole.join(shared, "doc").select("doc", F.explode(once(find_stretches, STRETCHES)("text", "anchors")).alias("at"))
-                 .select("doc", "at.*")
+                 .select("doc", *[F.coalesce(f"at.{c}", F.lit(0)).alias(c) for c in ("anchor", "same", "start", "size")])
+                 .repartition("anchor")  # once for all that reads them below
                  .withColumn("several", F.min("same").over(by_anchor) < F.max("same").over(by_anchor))
                  .withColumn("first", F.min(F.struct("doc", "start")).over(Window.partitionBy("anchor", "same"))))
 
@@ -279,8 +285,9 @@ def drop_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text")
               .select("doc", "at.wanted.anchor", "at.wanted.same", "at.stretch")
               .repartition("anchor").sortWithinPartitions("anchor")
               .mapInPandas(merge_lots, f"anchor long, same long, later array<{SPAN}>"))
-    partly = (own.join(merged, ["anchor", "same"]).select("doc", "start", F.explode("later").alias("at"))
-              .select("doc", span(F.col("start") + F.col("at.start"), F.col("start") + F.col("at.stop")).alias("span")))
+    # Reading ``size`` here too lets Spark use one shuffle of the stretches for all three.
+    partly = (own.join(merged, ["anchor", "same"]).select("doc", "start", "size", F.explode("later").alias("at"))
+              .select("doc", span(F.col("start") + F.col("at.start"), F.col("start") + F.least("at.stop", "size")).alias("span")))
     spans = copies.unionByName(again).unionByName(partly).groupBy("doc").agg(F.collect_list("span").alias("found"))
     left = once(without_repeats, REST)("text", "found")
     return (whole.join(spans, "doc", "left")
