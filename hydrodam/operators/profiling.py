@@ -109,22 +109,19 @@ def repeated_keys(df: DataFrame, table_name: str, key: str | None = None) -> Dat
     """Key values (first column by default) held by two or more rows, with the
     number of rows and whether all of them are identical.
 
-    Only keys that repeat are compared in full: a cheap key-only count finds
-    them, a semi-join keeps just their rows, and grouping those rows by every
-    column (NULL = NULL, NaN = NaN, binary by bytes) counts the variants.
+    Rows are compared by a 64-bit hash of all their columns (NULL = NULL,
+    NaN = NaN, binary by bytes), so only the key and three numbers a key are
+    shuffled, however wide the table is.
     """
-    key = key or df.columns[0]
-    k = col(key)
-    dup_keys = (df.groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("_copies"))
-                .where(F.col("_copies") > 1).select("_k"))
-    dup_rows = df.join(dup_keys, k.eqNullSafe(F.col("_k")), "left_semi")
-    variants = dup_rows.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return (variants.groupBy(k.alias("_k"))
-            .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
+    k = col(key or df.columns[0])
+    cells = [col(c) for c in df.columns]
+    row = F.xxhash64(*cells, *[c.isNull() for c in cells])  # the hash itself skips NULLs
+    return (df.select(k.alias("_k"), row.alias("_row")).groupBy("_k")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min("_row").alias("_least"), F.max("_row").alias("_most"))
+            .where("copies > 1")
             .select(F.lit(table_name).alias("table_name"),
-                    F.col("_k").cast("bigint").alias("key_value"),
-                    F.col("copies").cast("bigint").alias("copies"),
-                    (F.col("_variants") == 1).alias("identical")))
+                    F.col("_k").cast("bigint").alias("key_value"), "copies",
+                    (F.col("_least") == F.col("_most")).alias("identical")))
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

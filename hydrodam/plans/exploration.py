@@ -7,7 +7,7 @@ records come from, are two basin identifiers the same thing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrodam import datasets as ds
@@ -16,6 +16,7 @@ from hydrodam.functions.sentinels import null_sentinels
 from hydrodam.functions.text import parse_capacity as parse_capacity_text
 from hydrodam.functions.text import normalise_text, stage_code
 from hydrodam.operators import profiling as prof
+from hydrodam.operators.cleaning import clean_dataset
 from hydrodam.operators.cleaning import clean_future_dams as clean_register
 from hydrodam.plans.common import cleaned, raw
 from hydrodam.plans.sql import CLEAN_BARRIERS_CTE, CLEAN_FUTURE_DAMS_CTE
@@ -58,18 +59,25 @@ def cast_dam_name_legacy(spark: SparkSession, root: str) -> DataFrame:
             .select("dam_id", "dam_name"))
 
 
+def _dams_where(spark: SparkSession, root: str, keep: Column) -> DataFrame:
+    """Cleaned dams, filtered on a raw column first so that the filter reaches the scan."""
+    return clean_dataset(ds.BARRIERS, raw(spark, root, ds.BARRIERS).where(keep))
+
+
 def largest_dams_by_capacity(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    dams = cleaned(spark, root, ds.BARRIERS).where(F.col("cap_mcm").isNotNull())
+    dams = _dams_where(spark, root, F.col("CAP_MCM").isNotNull() & (F.col("CAP_MCM") != -99))
     return prof.top_k(dams.select("barrier_id", "dam_name", "country", "cap_mcm"), k,
                       [F.col("cap_mcm").desc(), F.col("barrier_id").asc()])
 
 
 def dams_after_2021(spark: SparkSession, root: str) -> DataFrame:
-    return prof.count_where(cleaned(spark, root, ds.BARRIERS), F.col("year_dam") > 2021, "dams")
+    later = _dams_where(spark, root, F.col("YEAR_DAM") > 2021)
+    return prof.count_where(later, F.col("year_dam") > 2021, "dams")
 
 
 def dams_by_year(spark: SparkSession, root: str, since: int = 1900) -> DataFrame:
-    return prof.count_by_year(cleaned(spark, root, ds.BARRIERS), "year_dam", since, "dams")
+    dams = _dams_where(spark, root, F.col("YEAR_DAM") >= since)
+    return prof.count_by_year(dams, "year_dam", since, "dams")
 
 
 def register_by_year(spark: SparkSession, root: str, since: int = 1900) -> DataFrame:

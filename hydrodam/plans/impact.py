@@ -68,7 +68,8 @@ def dam_impact_model(spark: SparkSession, root: str, planned_after: int = 2021)
     ``planned_after``).  Planned dams are the dam layer's records dated after
     that year, plus planned or under-construction register entries placed at
     the reaches of their name-and-country matches in the dam layer (the mean
-    prediction over those reaches).
+    prediction over those reaches).  Planned dams that can't be placed on a
+    reach come last, with no candidate reaches and no prediction.
     """
     features = dam_features(spark, root).checkpoint(eager=True)
     years = cleaned(spark, root, ds.BARRIERS).select("barrier_id", "dam_name", "country",
@@ -79,7 +80,7 @@ def dam_impact_model(spark: SparkSession, root: str, planned_after: int = 2021)
     coefficients = fit_least_squares(built.where(F.col(TARGET).isNotNull()), FEATURES, TARGET)
     scored = features.select("barrier_id", "hyriv_id", predict(coefficients).alias("predicted"))
 
-    layer_planned = (scored.join(years.where(F.col("year_dam") > planned_after), "barrier_id")
+    layer_planned = (years.where(F.col("year_dam") > planned_after).join(scored, "barrier_id", "left")
                      .groupBy("barrier_id", "dam_name", "country")
                      .agg(F.count_distinct("hyriv_id").alias("candidate_reaches"),
                           F.avg("predicted").alias("predicted_csi_loss"))
@@ -92,7 +93,7 @@ def dam_impact_model(spark: SparkSession, root: str, planned_after: int = 2021)
                    .groupBy("dam_id").agg(F.min("dam_name").alias("dam_name"),
                                           F.min("country").alias("country")))
     links = match_by_name(register, cleaned(spark, root, ds.BARRIERS))
-    reg_scored = (reg_planned.join(links, "dam_id").join(scored, "barrier_id")
+    reg_scored = (reg_planned.join(links.join(scored, "barrier_id"), "dam_id", "left")
                   .groupBy("dam_id", "dam_name", "country")
                   .agg(F.count_distinct("hyriv_id").alias("candidate_reaches"),
                        F.avg("predicted").alias("predicted_csi_loss"))

@@ -71,10 +71,10 @@ def csv_frame(df: DataFrame, index_by: str | None = None, geometry: bool = True,
     """The frame as written to CSV: optionally a leading gap-free 0-based row
     number ordered by ``index_by`` (unnamed by default, as spreadsheet tools
     write it), and binary geometry rendered as WKT (CSV has no binary type)."""
-    out = geometry_as_wkt(df) if geometry else df
-    if index_by is not None:
-        out = add_row_index(out, index_by, name="_row_index").toDF(index_name, *df.columns)
-    return out
+    # Numbering reads its input twice, so geometry is rendered after it.
+    out = df if index_by is None else add_row_index(df, index_by, name="_row_index")
+    out = geometry_as_wkt(out) if geometry else out
+    return out if index_by is None else out.toDF(index_name, *df.columns)
 
 
 def write_csv(df: DataFrame, path: str, index_by: str | None = None, geometry: bool = True,

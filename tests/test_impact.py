@@ -56,11 +56,14 @@ def test_impact_ranking(spark, odd):
     losses = [r["predicted_csi_loss"] for r in ordered]
     known = [v for v in losses if v is not None]
     assert losses[:len(known)] == sorted(known, reverse=True)
+    assert known and all((r["candidate_reaches"] == 0) <= (r["predicted_csi_loss"] is None) for r in rows)
+    entries = spark.read.parquet(f"{odd}/future_dams.parquet").where("upper(trim(STAGE)) IN ('P', 'U')")
+    assert sum(r["source"] == "future_dams" for r in rows) == entries.select("DAM_ID").distinct().count()
 
 
 def test_model_beats_mean_on_held_out_dams(spark, sf01):
     """Fit on about 80 % of the dams (by a hash of their id), score the rest:
-    the fitted line must not do worse than always predicting the training mean."""
+    the fitted line must do clearly better than always predicting the training mean."""
     from pyspark.sql import functions as F
     feats = impact.dam_features(spark, sf01).where(F.col(impact.TARGET).isNotNull())
     for f in impact.FEATURES:
@@ -73,4 +76,4 @@ def test_model_beats_mean_on_held_out_dams(spark, sf01):
     err = test.select(((predict(coef) - F.col(impact.TARGET)) ** 2).alias("m"),
                       ((F.lit(mean) - F.col(impact.TARGET)) ** 2).alias("b")).agg(
         F.avg("m"), F.avg("b")).first()
-    assert err[0] <= err[1] * 1.05
+    assert err[0] <= err[1] * 0.8

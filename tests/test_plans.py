@@ -49,3 +49,15 @@ def test_scans_are_pruned(spark, sf001):
     assert "ReadSchema: struct<YEAR_DAM:bigint>" in plan
     plan = _plan(exploration.largest_dams_by_capacity(spark, sf001))
     assert "Shape" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_filters_on_dams_reach_the_scan(spark, sf001):
+    for job, pushed in ((exploration.dams_by_year, "GreaterThanOrEqual(YEAR_DAM,1900)"),
+                        (exploration.dams_after_2021, "GreaterThan(YEAR_DAM,2021)"),
+                        (exploration.largest_dams_by_capacity, "IsNotNull(CAP_MCM)")):
+        assert pushed in _plan(job(spark, sf001)).split("PushedFilters: ")[1].split("\n")[0]
+
+
+def test_repeated_keys_shuffle_no_wide_rows(spark, sf001):
+    exchanges = [line for line in _plan(quality.repeated_keys(spark, sf001)).split("\n") if "Exchange" in line]
+    assert exchanges and all("Join" not in line and "hashpartitioning(_k" in line for line in exchanges)
