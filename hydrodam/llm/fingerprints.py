@@ -8,24 +8,23 @@ The table of all pieces is the fingerprint.
 Subtracting the tables of two texts cancels the pieces they share.  A cell that
 is left with one digest gives it away; taking that digest out of its other
 cells frees more (peeling), until all differing pieces are known.  If some
-remain, larger tables are tried.  To keep tables small and peeling cheap for
-texts of any length, digests are dealt into lots, each with a table of its own;
-the lots' tables add up to the fingerprint.
+remain, larger tables are tried, and at last the digests themselves are
+compared, so the count is always exact.  To keep tables small and peeling cheap
+for texts of any length, digests are dealt into lots of a few pieces, each with a
+table of its own; the lots' tables add up to the fingerprint.
 
 Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PIECE = r"\S+(?:[ \t]+\S+){0,23}"  # up to 24 words of a line
-LOT = 1500    # characters of text to a lot, about 8 pieces
+LOT = 8       # pieces of the longest text to a lot, on average
 CELLS = 24    # of a table; three hash functions have a third each
-LARGER = 96   # cells of a table for a second try
+LARGER = (96, 384)  # cells of the tables for further tries
 ROUNDS = 8    # of peeling
 ZERO = "struct(0L as n, 0L as key, 0L as chk)"
 
@@ -79,6 +78,21 @@ def peel(cells_left: Column, cells: int = CELLS) -> Column:
         state["found"].alias("found"), F.size(F.filter(state["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0))).alias("rest")))
 
 
+def differing(own: Column, other: Column, difference: Column) -> Column:
+    """How many digests only one of two sets has, given the difference of their tables."""
+    def peeled(cells_left: Column, cells: int) -> Column:
+        # Through an array, so that peeling is done once for both fields; null if some digests remain.
+        return F.get(F.transform(F.array(peel(cells_left, cells)), lambda p: F.when(p["rest"] == 0, F.size(p["found"]))), F.lit(0))
+
+    return F.coalesce(peeled(difference, CELLS),
+                      *[peeled(subtract(table(own, cells), table(other, cells)), cells) for cells in LARGER],
+                      F.size(F.array_except(own, other)) + F.size(F.array_except(other, own)))
+
+
+def lot(key: Column, lots: Column) -> Column:
+    return F.pmod(F.shiftright(key, 40), lots)
+
+
 def fingerprint(tables: Column) -> Column:
     """The sum of all lots' tables as text: 24 cells of count, key and check."""
     whole = F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda i: F.aggregate(
@@ -94,24 +108,17 @@ def compare(texts: DataFrame, own: str, others: list[str], keep: list[str]) -> D
     of it, nothing is shuffled.  Null texts count as empty, and two texts
     without pieces as equal."""
     columns = [own, *others]
-    longest = reduce(F.greatest, [F.coalesce(F.length(c), F.lit(0)) for c in columns]) if others else F.length(own)
-    lots = (longest / LOT).cast("int") + 1
-    tagged = F.explode(F.array(*[F.struct(F.lit(i).alias("which"), digests(F.coalesce(c, F.lit(""))).alias("keys"))
-                                 for i, c in enumerate(columns)]))
-    pieces = (texts.select(*keep, lots.alias("_lots"), tagged.alias("_t")).select(*keep, "_lots", "_t.which", F.explode_outer("_t.keys").alias("key"))
-              .groupBy(*keep, F.pmod(F.shiftright("key", 40), "_lots").alias("_lot"))
+    cut = texts.select(*keep, F.array(*[digests(F.coalesce(c, F.lit(""))) for c in columns]).alias("_keys"))
+    lots = (F.array_max(F.transform("_keys", F.size)) / LOT).cast("int") + 1
+    pieces = (cut.select(*keep, lots.alias("_lots"), F.posexplode("_keys").alias("which", "_own"))
+              .select(*keep, "_lots", "which", F.explode_outer("_own").alias("key"))
+              .groupBy(*keep, lot(F.col("key"), F.col("_lots")).alias("_lot"))
               .agg(*[F.collect_set(F.when(F.col("which") == i, F.col("key"))).alias(f"_{i}") for i in range(len(columns))]))
     sizes = {f"_n{i}": F.size(f"_{i}") for i in range(len(columns))}
     tables = pieces.select("*", *[table(F.col(f"_{i}")).alias(f"_t{i}") for i in range(len(columns))])
-    tried = tables.select("*", *[peel(subtract(F.col("_t0"), F.col(f"_t{i}"))).alias(f"_p{i}") for i in range(1, len(columns))])
-
-    def differing(i: int) -> Column:
-        again = peel(subtract(table(F.col("_0"), LARGER), table(F.col(f"_{i}"), LARGER)), LARGER)
-        return F.size(F.when(F.col(f"_p{i}.rest") == 0, F.col(f"_p{i}.found")).otherwise(again["found"]))
-
-    summed = (tried.groupBy(*keep)
+    summed = (tables.groupBy(*keep)
               .agg(*[F.sum(n).alias(name) for name, n in sizes.items()],
-                   *[F.sum(differing(i)).alias(f"_d{i}") for i in range(1, len(columns))],
+                   *[F.sum(differing(F.col("_0"), F.col(f"_{i}"), subtract(F.col("_t0"), F.col(f"_t{i}")))).alias(f"_d{i}") for i in range(1, len(columns))],
                    *[F.collect_list(f"_t{i}").alias(f"_t{i}") for i in range(len(columns))]))
     total = lambda i: F.col("_n0") + F.col(f"_n{i}")
     near = [F.when(total(i) == 0, 1.0).otherwise((total(i) - F.col(f"_d{i}")) / (total(i) + F.col(f"_d{i}"))).alias(f"near_{c}")

@@ -29,3 +29,18 @@ def test_likeness(spark):
     assert [got[i].near_other for i in range(1, 7)] == [1.0, 0.5, 1.0, 0.0, 0.0, 1.0]
     assert all((r.own_fingerprint == r.other_fingerprint) == (r.near_other == 1.0) for r in got.values())
     assert fp.compare(df.limit(0), "own", ["other"], ["id"]).count() == 0
+
+
+def test_likeness_of_texts_with_short_lines(spark):
+    rng = random.Random(4)  # numbers made up for the test
+    own, other = ([f"{rng.getrandbits(60):020d}" for _ in range(1500)] for _ in range(2))
+    texts = [(1, "\n".join(own), "\n".join(other)), (2, "\n".join(own), "\n".join(own[:750] + other[:750]))]
+    df = spark.createDataFrame(texts, "id int, own string, other string")
+    got = {r.id: r.near_other for r in fp.compare(df, "own", ["other"], ["id"]).collect()}
+    assert got == {1: 0.0, 2: 750 / 2250}
+
+
+def test_differences_too_large_for_any_table(spark):
+    df = spark.createDataFrame([(list(range(900)), list(range(500, 1600)))], "a array<long>, b array<long>")
+    a, b = F.col("a"), F.col("b")
+    assert df.select(fp.differing(a, b, fp.subtract(fp.table(a), fp.table(b)))).head()[0] == 1200
