@@ -90,7 +90,9 @@ def differing(own: Column, other: Column, difference: Column) -> Column:
 
 
 def lot(key: Column, lots: Column) -> Column:
-    return F.pmod(F.shiftright(key, 40), lots)
+    """The lot of a digest, by a hash of its own: with bits that also choose cells,
+    the digests of one lot would crowd into a few cells."""
+    return F.pmod(F.xxhash64(key, F.lit(1)), lots)
 
 
 def fingerprint(tables: Column) -> Column:

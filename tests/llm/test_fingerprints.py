@@ -44,3 +44,10 @@ def test_differences_too_large_for_any_table(spark):
     df = spark.createDataFrame([(list(range(900)), list(range(500, 1600)))], "a array<long>, b array<long>")
     a, b = F.col("a"), F.col("b")
     assert df.select(fp.differing(a, b, fp.subtract(fp.table(a), fp.table(b)))).head()[0] == 1200
+
+
+def test_digests_of_a_lot_use_all_cells(spark):
+    keys = spark.range(8000).select(F.xxhash64("id").alias("key"))
+    lots = keys.groupBy(fp.lot(F.col("key"), F.lit(16)).alias("lot")).agg(F.collect_list("key").alias("keys"))
+    got = lots.select(F.size(F.filter(fp.table(F.col("keys"), 96), lambda c: c["n"] > 0)).alias("used")).collect()
+    assert [r.used for r in got] == [96] * 16
