@@ -2,14 +2,15 @@
 
 Candidates are found by signatures that no sufficiently similar pair can miss:
 
-1. Two sets with similarity t differ in at most k = (1 - t) / (1 + t) * (sum
-   of their sizes) elements, and their sizes are within a factor t.  Sizes are
-   cut into bands of that factor, so a pair lies in one band or in two
-   neighbours, and every set signs for its own band and the next one.
-2. For a band, all possible n-grams are dealt into (k + 1) / 2 parts.  In one
-   part at least, a pair differs in one element at most.  That part is cut in
-   three, so two thirds of it are the same in both sets: each part gives
-   three signatures, one for each choice of two thirds.
+1. All possible n-grams are halved by their hashes, and the halves again.  When
+   a pair of similar sets is halved, at least one half is as similar as the
+   whole, so some chain of halves stays similar until the pair has only a few
+   n-grams left there: so few that at most one of them differs.  Every set signs
+   for each part in which it may be at the end of such a chain.
+2. A part is cut in three, and each choice of two thirds gives a signature: a
+   differing n-gram leaves one of them the same in both sets.  Where two thirds
+   hold next to nothing, unrelated sets would share them; there the whole part
+   signs instead, once as it is and once without each n-gram of the last third.
 
 Texts that share a signature form a family.  Within a family, sets are compared
 exactly, block by block, and each pair of blocks returns the links that hold
@@ -25,10 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrodam.llm.components import components
-from hydrodam.llm.text_hashes import lists, mix, word_runs
+from hydrodam.llm.text_hashes import ODD, lists, mix, word_runs
 from hydrodam.workspace import checkpoint_root
 
 BLOCK = 512  # sets compared with as many others in one task
+COVERED = 2  # n-grams that two thirds of a part must hold to sign
 
 
 def with_shingles(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
@@ -45,30 +47,29 @@ def with_shingles(docs: DataFrame, key: str, text: str, words: int) -> DataFrame
 
 
 def signer(similarity: float):
-    """A column function: a set's signatures for its band and the next."""
+    """A column function: the signatures of a set, given in ascending order."""
+    percent = round(similarity * 100)
+    least = -(-100 // (100 - percent))       # similar sets with fewer n-grams are equal
+    most = -(-200 // (100 - percent)) - 2    # similar sets up to this size differ in one n-gram at most
+    split = -(-percent * (most + 1) // 100)  # from this size on, a similar set can be larger than that
+
     @F.arrow_udf("array<bigint>")
     def sign(grams: pa.Array) -> pa.Array:
         ends = grams.offsets.to_numpy().astype(np.int64)
         items = grams.values.to_numpy()[ends[0]:ends[-1]].view(np.uint64)
-        sizes, owner = np.diff(ends), np.repeat(np.arange(len(grams)), np.diff(ends))
-        own = np.floor(np.log(np.maximum(sizes, 1)) / -np.log(similarity) + 1e-9).astype(np.int64)
-        found = []
-        for band in (own, own + 1):
-            largest = np.floor(similarity ** -(band + 1.0) + 1e-6)
-            errors = np.floor((1 - similarity) / (1 + similarity) * 2 * largest + 1e-6).astype(np.int64)
-            parts = errors // 2 + 1  # at least half of errors + 1
-            starts = 3 * (np.cumsum(parts) - parts)
-            mixed = mix(items + band.astype(np.uint64)[owner] * np.uint64(0x9E3779B97F4A7C15))
-            third = starts[owner] + (mixed % (3 * parts[owner]).astype(np.uint64)).astype(np.int64)
-            sums = np.zeros(3 * parts.sum(), np.uint64)
-            np.add.at(sums, third, mix(mixed))
-            sums = sums.reshape(-1, 3)
-            where = mix((np.arange(len(sums)) - np.repeat(starts // 3, parts)).astype(np.uint64)
-                        + np.repeat(band, parts).astype(np.uint64) * np.uint64(1 << 32))
-            pairs = np.stack([mix(sums[:, i] + mix(sums[:, j] + where + np.uint64(i)))
-                              for i, j in ((0, 1), (1, 2), (2, 0))], axis=1)
-            found.append((np.repeat(np.arange(len(parts)), 3 * parts), pairs.ravel()))
-        who, signs = (np.concatenate(x) for x in zip(*found))
+        owner = np.repeat(np.arange(len(grams)), np.diff(ends))
+        found, left, depth = [], np.arange(len(items)), 0
+        while len(left):
+            path = items[left] >> np.uint64(64 - depth) if depth else np.zeros(len(left), np.uint64)
+            starts = np.flatnonzero(np.append(True, (path[1:] != path[:-1]) | (np.diff(owner[left]) != 0)))
+            sizes = np.diff(np.append(starts, len(left)))
+            small = sizes <= most
+            if small.any():
+                place = mix(path[starts[small]] + np.uint64((depth + 1) * ODD % 2**64))
+                who, signs = part_signatures(items[left[np.repeat(small, sizes)]], sizes[small], place, least)
+                found.append((owner[left[starts[small]]][who], signs))
+            left, depth = left[np.repeat(sizes >= split, sizes)], depth + 1
+        who, signs = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
         order = np.argsort(who, kind="stable")
         counts = np.bincount(who, minlength=len(grams))
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), signs[order].view(np.int64))
@@ -76,6 +77,24 @@ def signer(similarity: float):
     return sign
 
 
+def part_signatures(items: np.ndarray, sizes: np.ndarray, place: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of parts that differ in one n-gram at most, and the part of each."""
+    part, hashes = np.repeat(np.arange(len(sizes)), sizes), mix(items)
+    third = 3 * part + (items % np.uint64(3)).astype(np.int64)
+    sums = np.zeros(3 * len(sizes), np.uint64)
+    np.add.at(sums, third, hashes)
+    whole = sums.reshape(-1, 3).sum(axis=1) + place
+    rest = np.repeat(whole, 3) - sums
+    differs = np.repeat(sizes >= least - 1, 3)
+    enough = np.repeat(sizes, 3) - np.bincount(third, minlength=len(sums)) >= COVERED
+    thirds = np.flatnonzero(differs & enough)
+    alone = np.flatnonzero((~(differs & enough)).reshape(-1, 3).any(axis=1))
+    without = np.flatnonzero((differs & ~enough)[third])
+    return (np.concatenate([thirds // 3, alone, part[without]]),
+            np.concatenate([mix(rest[thirds] ^ mix((thirds % 3 + 1).astype(np.uint64))), mix(whole[alone]),
+                            mix(whole[part[without]] - hashes[without])]))
+
+
 def linker(similarity: float):
     """A function for applyInPandas: the links between two blocks of a family that
     join its sets as all similar pairs would."""

@@ -41,5 +41,25 @@ def test_same_groups_as_all_pairs(spark, monkeypatch, words, similarity, block):
     assert {r.doc: (r.n, r.component) for r in got.collect()} == by_all_pairs(texts, words, round(100 * similarity))
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.9])
+def test_only_similar_sets_share_signatures(spark, similarity):
+    rng, rows = random.Random(7), []
+    for pair in range(600):  # random numbers in place of hashed n-grams
+        size = rng.randrange(1, 120)
+        both = [rng.getrandbits(64) for _ in range(size)]
+        extra = [rng.getrandbits(64) for _ in range(int(size / similarity + 1e-9) - size)]
+        cut = rng.randrange(len(extra) + 1)
+        for grams in (both + extra[:cut], both + extra[cut:]):
+            rows.append((pair, [g - (g >> 63 << 64) for g in sorted(grams)]))
+    sets = spark.createDataFrame(rows, "pair int, grams array<long>")
+    signs = {}
+    for row in sets.select("pair", ngram_join.signer(similarity)("grams").alias("signs")).collect():
+        for sign in set(row.signs):
+            signs.setdefault(sign, []).append(row.pair)
+    shared = [pairs for pairs in signs.values() if len(pairs) > 1]
+    assert {pairs[0] for pairs in shared} == set(range(600))
+    assert all(len(set(pairs)) == 1 for pairs in shared)
+
+
 def test_empty_table(spark):
     assert ngram_join.similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
