@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrodam.llm import sampling
 from hydrodam.llm.components import components
 from hydrodam.workspace import checkpoint_root
 
@@ -112,9 +113,9 @@ def interval_joiner(cosine: float, width: int) -> Callable[[pd.DataFrame], pd.Da
     return join
 
 
-def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
+def principal_axes(vectors: DataFrame, width: int, count: int) -> np.ndarray:
     """The directions in which a bounded sample of the vectors spreads most."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()
+    sample = sampling.sample(vectors.select("id", "vector"), SAMPLE, count, "id").select("vector").toPandas()
     if sample.empty:
         return np.zeros((width, AXES))
     spread = np.linalg.eigh(np.cov(units(sample.vector, width).T, bias=True).reshape(width, width))[1][:, ::-1]
@@ -132,7 +133,7 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     one = (given.where(usable(F.col("vector"))).groupBy("vector")
            .agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint())
     count, width = one.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).head()
-    axes, reach = principal_axes(one, width), float(np.sqrt(2 - 2 * cosine))
+    axes, reach = principal_axes(one, width, count), float(np.sqrt(2 - 2 * cosine))
 
     @F.pandas_udf("array<double>")
     def leading(rows: pd.Series) -> pd.Series:

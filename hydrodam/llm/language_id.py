@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hydrodam.llm.sampling import in_share
+
 STEPS = 64    # bytes in a window
 UNITS = 8     # hidden units for each direction
 LANES = 4096  # windows labelled at once
@@ -149,9 +151,13 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang", key: str =
     whole = F.col(f"`{text}`")
     start = F.pmod(F.xxhash64(F.lit(1), f"`{key}`"), F.greatest(F.length(whole) - STEPS, F.lit(1))).cast("int") + 1
     order = Window.partitionBy("language").orderBy(F.xxhash64(F.lit(2), "key"), "key")
-    sample = (docs.where(F.col(f"`{language}`").isNotNull() & whole.rlike(r"\p{L}"))
+    usable = (docs.where(F.col(f"`{language}`").isNotNull() & whole.rlike(r"\p{L}"))
               .select(F.col(f"`{language}`").alias("language"), F.col(f"`{key}`").alias("key"),
-                      F.substring(whole, start, F.lit(STEPS)).alias("piece"))
+                      F.substring(whole, start, F.lit(STEPS)).alias("piece")))
+    # Few more than needed are picked by a hash first, so that no language's texts meet in one task.
+    sizes = usable.groupBy("language").agg(F.count("*").alias("size"))
+    sample = (usable.join(sizes, "language")
+              .where(in_share(F.col("key"), F.lit(1.1 * per_language + 50) / F.col("size")))
               .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language)
               .select("language", "piece").collect())
     sample.sort()

@@ -161,7 +161,8 @@ def merge_lots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def merged(lot: pd.DataFrame) -> pd.DataFrame:
         lot = lot[alike(lot.stretch.tolist())]
         places = later_strings(lot.doc.to_numpy(), lot.stretch.tolist()) if len(lot) else []
-        return lot[["anchor", "same"]].assign(later=[covered(x) for x in places]).loc[lambda x: x.later.str.len() > 0]
+        later = pd.Series([covered(x) for x in places], lot.index, object)  # also without any stretch
+        return lot[["anchor", "same"]].assign(later=later)[later.map(len) > 0]
 
     held, size = [], 0
     for batch in batches:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
+from hydrodam.llm import sampling
 from hydrodam.llm.language_id import held_out, training_rows
 
 WORD = regex.compile(r"\p{L}+")
@@ -63,14 +64,14 @@ class Classifier:
         return float(1 / (1 + np.exp(-(self.bias + sum(map(self.weights.get, sorted(found)))))))
 
 
-def counterfactuals(texts: list[list[str]], kinds: int = 3, seed: int = 5) -> list[tuple[list[str], list[str]]]:
-    """Words that leave and words that come, for swaps of the groups that texts name."""
+def counterfactuals(texts: list[list[str]], kinds: int = 3, seed: int = 5) -> list[tuple[set[str], set[str]]]:
+    """What leaves and what comes, for swaps of the groups that texts name: the names and their beginnings."""
     rng = np.random.default_rng(seed)
     swaps = []
     for words in texts:
         for word in sorted(ALIKE.keys() & set(words)):
-            swaps.append(([word], []))  # for nobody in particular
-            swaps += [([word], [str(x)]) for x in rng.choice(ALIKE[word], kinds)]
+            swaps.append((features(word), set()))  # for nobody in particular
+            swaps += [(features(word), features(str(x))) for x in rng.choice(ALIKE[word], kinds)]
     return swaps
 
 
@@ -84,15 +85,15 @@ def train(texts: list[list[str]], labels: list[int], vocabulary: list[str], fair
     known = [[w for w in set(words) if w in column] for words in texts]
     row, feature = sparse(known)
     swaps = counterfactuals(known)
-    gone = sparse([a for a, _ in swaps])
-    came = sparse([[w for w in b if w in column] for _, b in swaps])
+    gone, came = (sparse([sorted(side & column.keys()) for side in sides]) for sides in (zip(*swaps) if swaps else ([], [])))
     wanted, size = np.array(labels, float), len(vocabulary)
     base = np.log((wanted.sum() + 1) / (len(wanted) - wanted.sum() + 1))
     weights = ahead = np.zeros(size + 1)  # the last one is added to the bias
     # A bound on the curvature along each weight, which sets its step.
     longest = np.bincount(row, minlength=1).max() + 1
     named = np.bincount(gone[1], minlength=size) + np.bincount(came[1], minlength=size)
-    curve = np.append(longest * np.bincount(feature, minlength=size) / 4 + ridge + 2 * fairness * named,
+    swapped = 2 * (1 + len(BEGINNINGS))  # features in a swap, at most
+    curve = np.append(longest * np.bincount(feature, minlength=size) / 4 + ridge + swapped * fairness * named,
                       longest * len(wanted) / 4)
     for n in range(rounds):
         z = np.bincount(row, ahead[feature], len(wanted)) + ahead[-1] + base
@@ -112,7 +113,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str
     """Learns from the rows whose label is 0 or 1, repeated or not.
 
     The vocabulary holds the words that tell the labels apart best (by chi
-    squared, one text taken off, which must reach ``least``), counted over all rows.
+    squared, one text taken off, which must reach ``least``), counted over all rows,
+    and the names of groups, so that what a name seems to tell can be taken from it.
     The weights are fitted to at most ``sample`` rows.  Without rows of both
     labels, every text gets the same score."""
     rows = (labelled.where(F.col(f"`{label}`").isin(0, 1))
@@ -126,9 +128,9 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str
     telling = (rows.select("label", F.explode("words").alias("word")).groupBy("word")
                .agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).withColumn("surprise", surprise)
                .where(F.col("surprise") >= least).orderBy(F.desc("surprise"), "word").limit(vocabulary).collect())
-    chosen = sorted({r.word for r in telling})
-    seen = F.array_intersect("words", F.lit(chosen) if chosen else F.array().cast("array<string>"))
-    picked = rows.orderBy(F.xxhash64("key"), "key").select("label", seen.alias("words")).limit(sample).collect()
+    chosen = sorted({r.word for r in telling}.union(*map(features, ALIKE)))
+    seen = rows.select("key", "label", F.array_intersect("words", F.lit(chosen)).alias("words"))
+    picked = sampling.sample(seen, sample, total).collect()
     return train([r.words for r in picked], [r.label for r in picked], chosen)
 
 

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from hydrodam.llm import language_id, toxicity
+from hydrodam.llm import language_id, sampling, toxicity
 
 
 def made_up(rng, letters, words):
@@ -42,3 +42,23 @@ def test_toxicity_ignores_group_names(spark):
     assert abs(model.score("abc women") - model.score("abc men")) < 0.05 and model.score("women") < 0.5
     assert 0 <= model.score(None) == model.score("") < 0.5
     assert 0 <= toxicity.fit(docs.limit(0)).score("x") <= 1
+
+
+def test_a_name_that_goes_with_the_label_tells_nothing(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(900):  # made-up texts in which nothing but a group's name goes with the label
+        bad = rng.random() < 0.3
+        named = rng.random() < (0.8 if bad else 0.05)
+        rows.append((i, made_up(rng, "abcdefgh", 12) + (" muslims" if named else ""), int(bad)))
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert model.score("the muslims") < 0.5
+    assert abs(model.score("the muslims") - model.score("the christians")) < 0.1
+
+
+def test_samples_are_bounded_and_repeatable(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "key").repartition(40)
+    first = {r.key for r in sampling.sample(rows, 500, 20_000).collect()}
+    assert len(first) == 500 and first == {r.key for r in sampling.sample(rows.coalesce(2), 500, 20_000).collect()}
+    assert rows.where(sampling.in_share(F.col("key"), F.lit(0.03))).count() < 1000
+    assert sampling.sample(rows, 30_000, 20_000).count() == 20_000

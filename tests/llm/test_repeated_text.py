@@ -2,6 +2,8 @@
 
 import random
 
+import pandas as pd
+
 from hydrodam.llm import repeated_text
 
 
@@ -30,3 +32,10 @@ def test_same_bytes_as_a_dictionary(spark, monkeypatch):
     got = {r.doc: (r.n_bytes, len(r.spans), bytes(r.kept)) for r in repeated_text.drop_repeated_text(docs).collect()}
     assert got == by_dictionary(texts)
     assert repeated_text.drop_repeated_text(docs.limit(0)).count() == 0
+
+
+def test_unlike_stretches_around_one_anchor():
+    rng = random.Random(4)
+    lot = pd.DataFrame({"doc": range(5), "anchor": 7, "same": range(5), "stretch": [rng.randbytes(80).replace(b"\xff", b"a") for _ in range(5)]})
+    assert sum(map(len, repeated_text.merge_lots(iter([lot])))) == 0
+    assert sum(map(len, repeated_text.merge_lots(iter([lot.assign(stretch=lot.stretch[0])])))) == 4
