@@ -30,6 +30,7 @@ from hydrodam.llm.text_hashes import ODD, lists, mix, word_runs
 from hydrodam.workspace import checkpoint_root
 
 BLOCK = 512  # sets compared with as many others in one task
+SIGNED = 1 << 17  # n-grams whose signatures are worked out at a time; larger sets go alone
 COVERED = 2  # n-grams that two thirds of a part must hold to sign
 
 
@@ -53,11 +54,9 @@ def signer(similarity: float):
     most = -(-200 // (100 - percent)) - 2    # similar sets up to this size differ in one n-gram at most
     split = -(-percent * (most + 1) // 100)  # from this size on, a similar set can be larger than that
 
-    @F.arrow_udf("array<bigint>")
-    def sign(grams: pa.Array) -> pa.Array:
-        ends = grams.offsets.to_numpy().astype(np.int64)
-        items = grams.values.to_numpy()[ends[0]:ends[-1]].view(np.uint64)
-        owner = np.repeat(np.arange(len(grams)), np.diff(ends))
+    def signatures(items: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The signatures of consecutive sets, and how many each has."""
+        owner = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
         found, left, depth = [], np.arange(len(items)), 0
         while len(left):
             path = items[left] >> np.uint64(64 - depth) if depth else np.zeros(len(left), np.uint64)
@@ -70,9 +69,20 @@ def signer(similarity: float):
                 found.append((owner[left[starts[small]]][who], signs))
             left, depth = left[np.repeat(sizes >= split, sizes)], depth + 1
         who, signs = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
-        order = np.argsort(who, kind="stable")
-        counts = np.bincount(who, minlength=len(grams))
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), signs[order].view(np.int64))
+        return signs[np.argsort(who, kind="stable")], np.bincount(who, minlength=len(ends) - 1)
+
+    @F.arrow_udf("array<bigint>")
+    def sign(grams: pa.Array) -> pa.Array:
+        ends = grams.offsets.to_numpy().astype(np.int64)
+        items, ends = grams.values.to_numpy()[ends[0]:ends[-1]].view(np.uint64), ends - ends[0]
+        signs, counts, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+        while at < len(grams):  # in pieces of bounded size, whatever the batch holds
+            stop = max(at + 1, int(np.searchsorted(ends, ends[at] + SIGNED, "right")) - 1)
+            for kept, new in zip((signs, counts), signatures(items[ends[at]:ends[stop]], ends[at:stop + 1] - ends[at])):
+                kept.append(new)
+            at = stop
+        stops = np.append(0, np.cumsum(np.concatenate(counts))).astype(np.int32)
+        return pa.ListArray.from_arrays(stops, np.concatenate(signs).view(np.int64))
 
     return sign
 
@@ -133,7 +143,9 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     found = sets.select("doc", "n", F.xxhash64("grams").alias("one"), F.hash("grams").alias("two")).checkpoint()
     firsts = found.where("n > 0").groupBy(same).agg(F.min("doc").alias("first"))
 
-    signed = sets.where("n > 0").select("doc", F.explode(signer(similarity).asNondeterministic()("grams")).alias("sign"))
+    # Shuffled once, for both that read it.
+    signed = (sets.where("n > 0").select("doc", F.explode(signer(similarity).asNondeterministic()("grams")).alias("sign"))
+              .repartition("sign"))
     shared = signed.groupBy("sign").agg(F.min("doc").alias("hub"), F.count("*").alias("uses")).where("uses > 1")
     families = components(signed.join(shared, "sign").select("doc", "hub"), "doc", "hub")
 
