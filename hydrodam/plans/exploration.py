@@ -66,7 +66,8 @@ def _dams_where(spark: SparkSession, root: str, keep: Column) -> DataFrame:
 
 def largest_dams_by_capacity(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     dams = _dams_where(spark, root, F.col("CAP_MCM").isNotNull() & (F.col("CAP_MCM") != -99))
-    return prof.top_k(dams.select("barrier_id", "dam_name", "country", "cap_mcm"), k,
+    known = dams.where(F.col("cap_mcm").isNotNull())  # NaN in the raw column is null only now
+    return prof.top_k(known.select("barrier_id", "dam_name", "country", "cap_mcm"), k,
                       [F.col("cap_mcm").desc(), F.col("barrier_id").asc()])
 
 

@@ -32,7 +32,7 @@ from hydrodam.operators.profiling import row_counts
 from hydrodam.sources import files, layers, tables, workbooks
 from hydrodam.plans.sql import RAW_COLUMNS
 from hydrodam.plans.storage import fresh_database, load_target
-from hydrodam.workspace import list_dir, new_workdir, read_first_line
+from hydrodam.workspace import new_workdir
 
 LOG = logging.getLogger(__name__)
 STATUS_SCHEMA = "dataset string, status string, row_count bigint, error string"
@@ -63,7 +63,7 @@ def read_dataset(spark: SparkSession, entry: Dataset) -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(entry.path)
     if fmt == "csv":
-        return files.read_csv(spark, entry.path, multiline=True)
+        return files.read_outside_csv(spark, entry.path)
     if fmt in ("spreadsheet", "xlsx"):
         return workbooks.read_workbooks(spark, entry.path)
     raise ValueError(f"unknown dataset format {entry.format!r}")
@@ -80,11 +80,18 @@ def _error_text(exc: Exception) -> str:
     return f"{type(exc).__name__}: {exc}".strip()
 
 
+def write_dataset(df: DataFrame, out: str, name: str) -> str:
+    """Write a dataset to ``<out>/<name>``, in the place of an older one."""
+    files.write_parquet(df, f"{out.rstrip('/')}/{name}")
+    return f"{out.rstrip('/')}/{name}"
+
+
 def ingest(spark: SparkSession, manifest: Sequence[Dataset], out: str,
-           on_step: Callable[[str, str], None] | None = None) -> tuple[DataFrame, dict[str, str]]:
-    """Read, clean and write every entry as a new version under
-    ``<out>/<name lower-cased>``.  Returns the status rows (dataset, status,
-    row_count, error) and the written version folder per successful entry.
+           on_step: Callable[[str, str], None] | None = None,
+           write: Callable[[DataFrame, str, str], str] = write_dataset) -> tuple[DataFrame, dict[str, str]]:
+    """Read, clean and write every entry under ``<out>/<name lower-cased>``, by
+    default in the place of older data.  Returns the status rows (dataset,
+    status, row_count, error) and the written folder per successful entry.
     ``on_step(stage, name)`` is called before each stage (read, write)."""
     def run(entry: Dataset):
         name = entry.name.lower()
@@ -96,7 +103,7 @@ def ingest(spark: SparkSession, manifest: Sequence[Dataset], out: str,
                 cleaned = step(cleaned)
             if on_step:
                 on_step("write", entry.name)
-            path = tables.write_version(cleaned, out, name)
+            path = write(cleaned, out, name)
             return (entry.name, "ok", spark.read.parquet(path).count(), None), path
         except Exception as exc:
             return (entry.name, "failed", None, _error_text(exc)), None
@@ -141,7 +148,7 @@ def run_overnight_ingest(spark: SparkSession, manifest: Sequence[Dataset], db: s
     old one.  Datasets that fail keep their old table and are left out of
     the report."""
     tables.open_database(spark, db, location)
-    status, written = ingest(spark, manifest, location, on_step)
+    status, written = ingest(spark, manifest, location, on_step, tables.write_version)
     for row in status.where("status = 'failed'").collect():  # one row per dataset
         LOG.warning("%s keeps its old table: %s", row["dataset"], row["error"])
     return load_tables(spark, db, location, written, on_step)
@@ -219,9 +226,10 @@ def verify_load(spark: SparkSession, root: str) -> DataFrame:
     return verify(spark, db, {name: ds.read_raw(spark, root, name) for name in ds.DATASETS})
 
 
-def wrangle_to_parquet(spark: SparkSession, root: str) -> DataFrame:
-    """Clean and write each dataset as Parquet; report rows and column names."""
-    out = new_workdir(spark, "wrangle-parquet")
+def wrangle_to_parquet(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean and write each dataset as Parquet under ``out`` (by default a new
+    folder for this run), in the place of older data; report rows and column names."""
+    out = out or new_workdir(spark, "wrangle-parquet")
     rows = []
     for name in ds.DATASETS:
         path = f"{out}/{name}"
@@ -248,14 +256,14 @@ def write_csv_exports(spark: SparkSession, root: str, out: str) -> DataFrame:
         path = f"{out}/{name}"
         files.write_csv(cleaned, path, index_by=cleaned.columns[0], quote_empty=False)
         back = files.read_csv(spark, path, schema=csv_schema(cleaned), multiline=True)
-        parts = [n for n, is_dir in list_dir(spark, path) if not is_dir and n.startswith("part-")]
-        header = read_first_line(spark, f"{path}/{parts[0]}") if parts else None
-        rows.append((name, back.count(), header))
+        rows.append((name, back.count(), files.csv_header(spark, path)))
     return spark.createDataFrame(rows, "dataset string, row_count bigint, header string")
 
 
-def wrangle_to_csv(spark: SparkSession, root: str) -> DataFrame:
-    return write_csv_exports(spark, root, new_workdir(spark, "wrangle-csv"))
+def wrangle_to_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean and write each dataset as CSV under ``out`` (by default a new folder
+    for this run), in the place of older data; report rows and the header line."""
+    return write_csv_exports(spark, root, out or new_workdir(spark, "wrangle-csv"))
 
 
 def build_db_from_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Reports that relate the dam layer to the basin, network and connectivity
 layers: how densely dammed each level-12 basin unit and each terminal basin
 is; per river system of the connectivity layer, how much still flows freely
-next to how many dams stand on it; and, per dam, the free-flowing stretch
-down to the next dam.
+next to how many dams stand on it; per dam, the free-flowing stretch down to
+the next dam; and whether dams in cascades sit on better connected reaches.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrodam import datasets as ds
-from hydrodam.operators.network import follow_downstream, resolve_links
+from hydrodam.operators.network import accumulate_upstream, follow_downstream, resolve_links
 from hydrodam.plans.common import cleaned
 from hydrodam.plans.sql import CLEAN_BARRIERS_CTE
 
@@ -141,6 +141,62 @@ def dams_per_terminal_basin(spark: SparkSession, root: str) -> DataFrame:
                     F.col("dams").cast("bigint")))
 
 
+LARGE_DAM_M = 15  # height from which a dam counts as large
+
+
+def cascade_dam_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Mean connectivity and discharge of dams, by whether they stand in a cascade
+    (another dam on their reach, above or below it) and by size.
+
+    Dams on no known reach, and those whose water enters a loop, are left out.
+    Repeated dam or reach rows count once."""
+    dams = (cleaned(spark, root, ds.BARRIERS).where(F.col("hyriv_id").isNotNull())
+            .select("barrier_id", "hyriv_id", "dam_hgt_m", "dis_avg_ls").distinct())
+    per_reach = dams.groupBy(F.col("hyriv_id").alias("id")).agg(F.count_distinct("barrier_id").alias("w"))
+    links = resolve_links(cleaned(spark, root, ds.RIVER_REACHES), "hyriv_id", "next_down")
+    csi = (cleaned(spark, root, ds.REACH_CONNECTIVITY).groupBy(F.col("hyriv_id").alias("id"))
+           .agg(F.max(F.nanvl("csi", F.lit(None))).alias("csi")))
+    related = F.col("downstream_weight") + F.col("upstream_weight")  # the latter with the dams on the reach itself
+    reaches = (per_reach.join(follow_downstream(links, per_reach).where(F.col("outlet").isNotNull()), "id")
+               .join(accumulate_upstream(links, per_reach), "id").join(csi, "id", "left")
+               .select(F.col("id").alias("hyriv_id"), (related > 1).alias("in_cascade"), "csi"))
+    height = F.col("dam_hgt_m")
+    size = F.when(height >= LARGE_DAM_M, "large").when(height < LARGE_DAM_M, "small").otherwise("unknown")
+    return (dams.join(reaches, "hyriv_id").groupBy("in_cascade", size.alias("size"))
+            .agg(F.count("*").alias("dams"), F.avg("csi").alias("mean_csi"), F.avg("dis_avg_ls").alias("mean_discharge_ls")))
+
+
+CASCADE_DAM_IMPACT_SQL = f"""
+WITH RECURSIVE links AS (
+  SELECT r.HYRIV_ID AS id, n.HYRIV_ID AS nxt
+  FROM river_reaches r LEFT JOIN river_reaches n ON r.NEXT_DOWN = n.HYRIV_ID AND r.NEXT_DOWN <> 0
+),
+walk AS (
+  SELECT id AS start, id AS node, nxt, 0 AS hops FROM links
+  UNION ALL
+  SELECT w.start, l.id, l.nxt, w.hops + 1 FROM walk w JOIN links l ON l.id = w.nxt
+  WHERE w.hops < (SELECT COUNT(*) FROM links)
+),
+{CLEAN_BARRIERS_CTE},
+dams AS (
+  SELECT DISTINCT barrier_id, hyriv_id, dam_hgt_m, dis_avg_ls FROM clean_barriers
+  WHERE hyriv_id IN (SELECT start FROM walk WHERE nxt IS NULL)
+),
+on_reach AS (SELECT hyriv_id, COUNT(*) AS n FROM dams GROUP BY hyriv_id),
+linked AS (
+  SELECT w.start AS a, w.node AS b FROM walk w
+  WHERE w.hops > 0 AND w.start IN (SELECT hyriv_id FROM on_reach) AND w.node IN (SELECT hyriv_id FROM on_reach)
+),
+cascades AS (SELECT a AS id FROM linked UNION SELECT b FROM linked UNION SELECT hyriv_id FROM on_reach WHERE n > 1),
+csi AS (SELECT REACH_ID AS id, MAX(CSI) AS csi FROM reach_connectivity GROUP BY REACH_ID)
+SELECT d.hyriv_id IN (SELECT id FROM cascades) AS in_cascade,
+       CASE WHEN dam_hgt_m >= 15 THEN 'large' WHEN dam_hgt_m < 15 THEN 'small' ELSE 'unknown' END AS size,
+       COUNT(*) AS dams, AVG(csi) AS mean_csi, AVG(dis_avg_ls) AS mean_discharge_ls
+FROM dams d LEFT JOIN csi ON csi.id = d.hyriv_id
+GROUP BY ALL
+"""
+
+
 DAMS_PER_TERMINAL_BASIN_SQL = f"""
 WITH RECURSIVE links AS (
   SELECT b.HYBAS_ID AS id, CASE WHEN n.HYBAS_ID IS NOT NULL THEN b.NEXT_DOWN END AS nxt,

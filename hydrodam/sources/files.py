@@ -11,12 +11,23 @@ CSV is for exchange with other tools and needs care to round-trip:
 * the reader takes a known schema, which avoids an inference pass and keeps
   ``'007'`` as text.
 
-A CSV dataset is a folder of part files, each with its own header line.
+A CSV dataset is a folder with the header line in ``header.csv`` and the rows in
+part files.  Joined in the order of their names they are one valid CSV file
+(``cat out/*.csv``), while Spark writes and reads the parts in parallel.
+
+Outputs replace older ones of the same path, also of earlier runs: new data is
+written beside the old and put in its place when complete.  What was there is
+kept beside it under a name that readers skip.  A folder that this library
+didn't write is an error and stays as it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+import time
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +36,7 @@ from pyspark.sql import types as T
 from hydrodam.functions.geometry import wkb_to_wkt
 from hydrodam.functions.names import col
 from hydrodam.operators.row_index import add_row_index
+from hydrodam.workspace import delete_own, exists, is_dir, read_text, rename, write_text
 
 _CSV_WRITE = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
               "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
@@ -37,22 +49,33 @@ _CSV_READ = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\u0000
              "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "mode": "FAILFAST"}
 
 
-# Output folders this process has written.  A write may replace only one of
-# these; an existing folder from elsewhere is never removed (use the
-# versioned tables of ``hydrodam.sources.tables`` to replace data across runs).
+MARK = "_written_by_hydrodam"  # in every output folder; readers skip names like it
+HEADER = "header.csv"          # sorts before the part files
+
+# Outputs of this run: their older copies can go, those of other runs are kept.
 _OWN_OUTPUTS: set[str] = set()
 
 
-def _mode(path: str) -> str:
-    return "overwrite" if path in _OWN_OUTPUTS else "errorifexists"
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Puts the folder that ``write`` fills in the place of ``path``."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    if exists(spark, path) and not exists(spark, f"{path}/{MARK}"):
+        raise FileExistsError(f"{path} exists and wasn't written by hydrodam; it is left as it is")
+    stamp = f"{name}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    new, old = f"{parent}/_new-{stamp}", f"{parent}/_old-{stamp}"
+    write(new)
+    write_text(spark, f"{new}/{MARK}", "")
+    if exists(spark, path):
+        rename(spark, path, old)
+    rename(spark, new, path)
+    if path in _OWN_OUTPUTS:
+        delete_own(spark, old)
+    _OWN_OUTPUTS.add(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Write a dataset; writing again to a folder written earlier in the same
-    run replaces it (never appends).  An existing folder not written by this
-    run is an error rather than something to delete."""
-    df.write.mode(_mode(path)).parquet(path)
-    _OWN_OUTPUTS.add(path)
+    """Write a dataset in the place of an older one (never appends)."""
+    replace_folder(df.sparkSession, path, df.write.parquet)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -79,27 +102,43 @@ def csv_frame(df: DataFrame, index_by: str | None = None, geometry: bool = True,
 
 def write_csv(df: DataFrame, path: str, index_by: str | None = None, geometry: bool = True,
               quote_empty: bool = True) -> None:
-    """Write CSV with a header (replacing the folder only if this run wrote it).
+    """Write CSV with one header line, in the place of an older dataset.
 
     With ``quote_empty`` the empty string is written as ``""`` so it reads
-    back distinct from NULL; without it both are empty fields (which is also
-    how an empty column name appears in the header).  See ``csv_frame`` for
-    ``index_by`` and ``geometry``."""
-    options = dict(_CSV_WRITE, emptyValue='""' if quote_empty else "")
-    csv_frame(df, index_by, geometry).write.mode(_mode(path)).options(**options).csv(path)
-    _OWN_OUTPUTS.add(path)
+    back distinct from NULL; without it both are empty fields.  See
+    ``csv_frame`` for ``index_by`` and ``geometry``."""
+    spark, frame, header = df.sparkSession, csv_frame(df, index_by, geometry), io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(frame.columns)
+
+    def write(folder: str) -> None:
+        options = dict(_CSV_WRITE, header="false", emptyValue='""' if quote_empty else "")
+        frame.write.options(**options).csv(folder)
+        write_text(spark, f"{folder}/{HEADER}", header.getvalue())
+
+    replace_folder(spark, path, write)
+
+
+def csv_header(spark: SparkSession, path: str) -> str | None:
+    """The header line of a dataset that ``write_csv`` made; None for other files."""
+    text = read_text(spark, f"{path}/{HEADER}") if is_dir(spark, path) else None
+    return text.rstrip("\n") if text is not None else None
+
+
+def _read_cells(spark: SparkSession, path: str, schema: T.StructType | str | None, **options: str) -> DataFrame:
+    reader, header = spark.read.options(**_CSV_READ).options(**options), csv_header(spark, path)
+    reader = reader.schema(schema).option("enforceSchema", "true") if schema is not None else reader
+    if header is None:
+        return reader.csv(path)
+    rows = reader.option("header", "false").csv(f"{path}/part-*")
+    return rows if schema is not None else rows.toDF(*next(csv.reader(io.StringIO(header))))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              multiline: bool = False) -> DataFrame:
-    """Read CSV with a header.  With ``schema`` the types are taken as given
-    (no inference pass); without it they are inferred."""
-    reader = spark.read.options(**_CSV_READ).option("multiLine", str(multiline).lower())
-    if schema is None:
-        reader = reader.option("inferSchema", "true")
-    else:
-        reader = reader.schema(schema).option("enforceSchema", "true")
-    return reader.csv(path)
+    """Read CSV with a header, one for all parts or one in each file.  With
+    ``schema`` the types are taken as given (no inference pass); without it
+    they are inferred."""
+    return _read_cells(spark, path, schema, multiLine=str(multiline).lower(), inferSchema=str(schema is None).lower())
 
 
 # What common tools write for a missing value.
@@ -113,7 +152,7 @@ def read_outside_csv(spark: SparkSession, path: str, text: Sequence[str] = ()) -
     Fields in MISSING are null.  A column whose other fields are all numbers
     becomes a number, whole if they all are; those in ``text``, and columns
     without any value, stay text."""
-    plain = spark.read.options(**_CSV_READ).option("multiLine", "true").csv(path)
+    plain = _read_cells(spark, path, None, multiLine="true")
     cells = plain.select(*[F.when(~col(c).isin(*MISSING), col(c)).alias(c) for c in plain.columns])
     open_ = [c for c in plain.columns if c not in text]
     every = lambda c, rule: F.coalesce(F.every(col(c).rlike(rule)), F.lit(False))

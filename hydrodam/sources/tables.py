@@ -5,9 +5,10 @@ A database is a catalog database plus a folder.  Each table lives in
 (``v<timestamp>-<id>/``), each a complete Parquet dataset.  A version counts
 only once Spark's job commit has written its ``_SUCCESS`` marker, so a job
 stopped during a write leaves at most an incomplete folder that nothing ever
-reads.  Replacing a table writes a new version first and re-points the
-catalog entry only after the write has committed, so at any moment the table
-is either its old or its new complete contents.
+reads.  The catalog entry is a view over one version.  Replacing a table writes
+a new version first and swaps the view in one step, also when the columns
+change, so at any moment the table is there, with either its old or its new
+complete contents.
 
 Catalog entries do not outlive a Spark application unless a shared metastore
 is configured; ``open_database`` re-registers every table of a database
@@ -22,7 +23,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrodam.workspace import exists, list_dir, mkdirs
+from hydrodam.operators.releases import changes
+from hydrodam.workspace import exists, list_dir, mkdirs, new_workdir
 
 SUCCESS = "_SUCCESS"
 
@@ -64,18 +66,8 @@ def current_version(spark: SparkSession, location: str, table: str) -> str | Non
 
 
 def point_table(spark: SparkSession, db: str, table: str, path: str) -> None:
-    """Register ``db.table`` over a committed version folder (re-pointing an
-    existing entry in place when the schema is unchanged)."""
-    fq = _fq(db, table)
-    if spark.catalog.tableExists(f"{db}.{table}"):
-        old = spark.table(fq).schema
-        new = spark.read.parquet(path).schema
-        if old == new:
-            spark.sql(f"ALTER TABLE {fq} SET LOCATION '{_sql_path(path)}'")
-            spark.sql(f"REFRESH TABLE {fq}")
-            return
-        spark.sql(f"DROP TABLE {fq}")
-    spark.catalog.createTable(f"{db}.{table}", path=path, source="parquet")
+    """Let ``db.table`` show a committed version folder from now on."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_fq(db, table)} AS SELECT * FROM parquet.{_quote(path)}")
 
 
 def write_version(df: DataFrame, location: str, table: str) -> str:
@@ -117,8 +109,23 @@ def open_database(spark: SparkSession, db: str, location: str) -> list[str]:
     return names
 
 
+def take_over(release: DataFrame, db: str, table: str, location: str, key: str) -> DataFrame:
+    """Bring a table to a new release and return what changed in it, by ``key`` (see
+    ``operators.releases``).  A release without changes leaves the table as it is;
+    a table that isn't there yet starts empty."""
+    spark = release.sparkSession
+    known = spark.catalog.tableExists(f"{db}.{table}")
+    old = read_table(spark, db, table) if known else release.limit(0)
+    found = f"{new_workdir(spark, 'release-changes')}/{table}"
+    changes(old, release, key).write.parquet(found)
+    found = spark.read.parquet(found)
+    if not known or old.columns != release.columns or not found.isEmpty():
+        save_table(release, db, table, location)
+    return found
+
+
 def list_tables(spark: SparkSession, db: str) -> DataFrame:
-    return spark.sql(f"SHOW TABLES IN {_quote(db)}").selectExpr("tableName AS table_name")
+    return spark.sql(f"SHOW TABLES IN {_quote(db)}").where("NOT isTemporary").selectExpr("tableName AS table_name")
 
 
 def read_table(spark: SparkSession, db: str, table: str) -> DataFrame:

@@ -77,6 +77,13 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Give a folder another name on the same file system."""
+    fs, p = _fs(spark, path)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(to)):
+        raise OSError(f"could not rename {path} to {to}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (markers, manifests) atomically: temp + rename."""
     fs, p = _fs(spark, path)

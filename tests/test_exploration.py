@@ -57,3 +57,11 @@ def test_country_variants_match_brute_force(spark, sf01):
     expect = {(k, v, n) for k, forms in groups.items() if len(forms) > 1 for v, n in forms.items()}
     got = {tuple(r) for r in ex.country_name_variants(spark, sf01).collect()}
     assert got == expect and got
+
+
+def test_unknown_capacities_are_left_out(spark, tmp_path):
+    # Made-up dams, fewer with a known capacity than asked for.
+    rows = [(1, 5.0), (2, float("nan")), (3, -99.0), (4, None), (5, 7.0)]
+    (spark.createDataFrame(rows, "BARRIER_ID long, CAP_MCM double").selectExpr("*", "'x' AS DAM_NAME", "'y' AS COUNTRY")
+     .write.parquet(f"{tmp_path}/barriers.parquet"))
+    assert [r.barrier_id for r in ex.largest_dams_by_capacity(spark, str(tmp_path)).collect()] == [5, 1]

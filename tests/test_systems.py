@@ -4,7 +4,7 @@ from hydrodam.plans import systems
 from tests.conftest import check_against_sql
 
 
-@pytest.mark.parametrize("fn", ["dams_per_basin_unit", "river_system_connectivity"])
+@pytest.mark.parametrize("fn", ["dams_per_basin_unit", "river_system_connectivity", "cascade_dam_impact"])
 def test_system_reports_match_sql(spark, odd, fn):
     check_against_sql(getattr(systems, fn)(spark, odd), getattr(systems, fn.upper() + "_SQL"), odd)
 
