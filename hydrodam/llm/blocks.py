@@ -14,16 +14,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK = 4096  # rows, or queries, in a block, about
+ROWS, QUERIES = 32_768, 4096  # in a block, about
+AT_ONCE = 128  # queries compared with all rows of a block in one product
 
 
 def meet(rows: DataFrame, queries: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
-         schema: str, block: int | None = None) -> DataFrame:
+         schema: str) -> DataFrame:
     """What ``compare`` returns for each pair of blocks with the same ``cell``.  Both
     tables need a column ``id``; columns that neither names are passed on."""
-    size = block or BLOCK
-    parts = lambda df, name: df.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
-    shapes = parts(rows, "across").join(parts(queries, "down"), "cell")
+    parts = lambda df, size, name: df.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+    shapes = parts(rows, ROWS, "across").join(parts(queries, QUERIES, "down"), "cell")
     own = lambda count: F.pmod(F.xxhash64(F.lit(7), "id"), count).cast("int")
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     left = rows.join(shapes, "cell").withColumn("x", own("across")).withColumn("y", each("down")).drop("across", "down")

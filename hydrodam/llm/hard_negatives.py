@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrodam.llm import sampling
-from hydrodam.llm.blocks import BLOCK, best, matrix, meet
+from hydrodam.llm.blocks import AT_ONCE, best, matrix, meet
 from hydrodam.workspace import checkpoint_root
 
 FAN = 8          # split points of a node
+LEAF = 4096      # rows that need no further split, about
 SAMPLE = 10_000  # rows that the tree is shaped by
 SHOWN = 1000     # of these, how many narrow the windows
 
@@ -48,7 +49,7 @@ class Tree:
         self.root = self.grow(sample, share)
 
     def grow(self, sample: np.ndarray, share: float) -> int:
-        points = self.spread_out(sample) if len(sample) * share > BLOCK and len(sample) > 4 * FAN else sample[:0]
+        points = self.spread_out(sample) if len(sample) * share > LEAF and len(sample) > 4 * FAN else sample[:0]
         if len(points) < 2:
             self.leaves += 1
             return -self.leaves
@@ -133,8 +134,8 @@ def first_positives(width: int, count: int):
         found = [pd.DataFrame({"anchor": [], "id": [], "score": []}, dtype="int64")]
         if len(rows) and len(anchors):
             data, ids, labels = matrix(rows.vector, width), rows.id.to_numpy(), rows.label.to_numpy()
-            for at in range(0, len(anchors), 512):
-                some = anchors[at:at + 512]
+            for at in range(0, len(anchors), AT_ONCE):
+                some = anchors[at:at + AT_ONCE]
                 asked = some.id.to_numpy()
                 scores = matrix(some.vector, width) @ data.T
                 scores[(some.label.to_numpy()[:, None] != labels) | (asked[:, None] == ids)] = -np.inf
@@ -163,8 +164,8 @@ def first_negatives(width: int, count: int, low: int):
         found = [pd.DataFrame({"anchor": [], "id": [], "score": [], "positive": []}, dtype="int64")]
         if len(rows) and len(anchors):
             data, ids, labels = matrix(rows.vector, width), rows.id.to_numpy(), rows.label.to_numpy()
-            for at in range(0, len(anchors), 512):
-                some = anchors[at:at + 512]
+            for at in range(0, len(anchors), AT_ONCE):
+                some = anchors[at:at + AT_ONCE]
                 scores = matrix(some.vector, width) @ data.T
                 scores[some.label.to_numpy()[:, None] == labels] = np.nan
                 for i in range(some.scores.map(len).max()):

@@ -12,7 +12,8 @@ How likely a bucket is to hold neighbours, and how many must be visited to find
 hashes grows with the table, so that buckets keep their size.  Where vectors point
 in all directions alike, no index can leave out much, and most buckets are visited.
 
-Equal vectors are looked up once, however many there are.
+Equal vectors are looked up once, however many there are.  The sample's own rows show
+how well a neighbour must score at least, so blocks of candidates give few rows back.
 """
 
 from __future__ import annotations
@@ -26,12 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrodam.llm import sampling
-from hydrodam.llm.blocks import best, matrix, meet
+from hydrodam.llm.blocks import AT_ONCE, ROWS, best, matrix, meet
 from hydrodam.llm.embedding_dedup import usable
 from hydrodam.workspace import checkpoint_root
 
 TABLES = 2
-BUCKET = 4096      # vectors in a bucket, about
+BUCKET = ROWS      # vectors in a bucket, about
 SAMPLE = 10_000    # vectors that the index is fitted to
 TRIED = 200        # of these, how many serve as queries there
 SPAN = np.arange(-4, 5)  # intervals around the likeliest one that a query may visit
@@ -111,19 +112,19 @@ def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def nearest_in_block(width: int, count: int):
     """For ``meet``: the ``count`` rows of a block with the largest inner products
-    with each query, and all that the last of them ties with by rounding."""
+    with each query, as far as they reach its ``least`` score."""
     def compare(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"one": [], "two": [], "first": [], "score": [], "ids": []})]
         if len(rows) and len(queries):
             data, ids = matrix(rows.vector, width), rows.id.to_numpy()
             largest = np.abs(data).max() + 1e-300
-            for at in range(0, len(queries), 512):
-                some = queries[at:at + 512]
+            for at in range(0, len(queries), AT_ONCE):
+                some = queries[at:at + AT_ONCE]
                 asked = matrix(some.vector, width)
                 scores = asked @ data.T
                 last = np.partition(scores, -count, axis=1)[:, -count] if count < len(data) else np.full(len(some), -np.inf)
-                slack = 1e-12 * width * largest * np.abs(asked).max(1)
-                query, row = np.nonzero(scores >= (last - slack)[:, None])
+                slack = 1e-12 * width * largest * np.abs(asked).max(1)  # for rounding, until scores are exact
+                query, row = np.nonzero(scores >= (np.maximum(last, some.least.to_numpy()) - slack)[:, None])
                 exact = inner_products(asked[query], data[row])
                 kept = best(query, exact, ids[row], count)
                 query, row = query[kept], row[kept]
@@ -155,10 +156,9 @@ def nearest(vectors: DataFrame, asked: Column, count: int = 20, key: str = "vec_
     one = (given.withColumn("nth", nth).where(F.col("nth") <= count + 1).groupBy(*same)
            .agg(F.min("id").alias("id"), F.sort_array(F.collect_list("id")).alias("ids"), F.min_by("vector", "id").alias("vector")).checkpoint())
     total, width = one.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).head()
-    queries = one.join(given.where("asked").select(*same).distinct(), same, "left_semi").drop("ids").checkpoint()
+    queries = one.join(given.where("asked").select(*same).distinct(), same, "left_semi").drop("ids")
 
     sample = sampling.sample(one.select("id", "vector"), SAMPLE, total, "id").toPandas()
-    tables, probes = fit(matrix(sample.vector, width), total, count, recall)
 
     @F.pandas_udf("array<long>")
     def own_buckets(batch: pd.Series) -> pd.Series:
@@ -172,6 +172,20 @@ def nearest(vectors: DataFrame, asked: Column, count: int = 20, key: str = "vec_
                 found += list(np.concatenate([t.probes(data[at:at + 256], probes) for t in tables], axis=1))
             yield pd.Series(found, dtype=object)
 
+    known = matrix(sample.vector, width)
+    tables, probes = fit(known, total, count, recall)
+
+    @F.pandas_udf("double")
+    def least_score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        """What the last of the nearest scores at least, as the sample has so many that do."""
+        for batch in batches:
+            found = [np.full(0, 0.0)]
+            for at in range(0, len(batch), AT_ONCE):
+                scores = matrix(batch[at:at + AT_ONCE], width) @ known.T
+                found.append(np.partition(scores, -count - 1, axis=1)[:, -count - 1] if count < len(known) else np.full(len(scores), -np.inf))
+            yield pd.Series(np.concatenate(found))
+
+    queries = queries.withColumn("least", least_score.asNondeterministic()("vector")).checkpoint()
     schema = "one long, two long, first long, score double, ids array<long>"
     compare = nearest_in_block(width, count + 1)
     everywhere = lambda df: df.withColumn("cell", F.lit(0).cast("long"))

@@ -21,7 +21,9 @@ def made_up(seed, count=900):
 
 def test_finds_nearly_all_nearest(spark, monkeypatch):
     monkeypatch.setattr(nearest, "BUCKET", 60)
-    monkeypatch.setattr(blocks, "BLOCK", 64)
+    monkeypatch.setattr(nearest, "SAMPLE", 300)
+    for name in ("ROWS", "QUERIES"):
+        monkeypatch.setattr(blocks, name, 64)
     data = made_up(1)
     given = spark.createDataFrame([(i, v, 0) for i, v in enumerate(data)], "vec_id long, embedding array<double>, id int").repartition(5)
     got = {}
@@ -52,8 +54,8 @@ def test_small_tables_give_all_candidates(spark):
 
 @pytest.mark.parametrize("seed", [2, 3])
 def test_same_negatives_as_brute_force(spark, monkeypatch, seed):
-    for module in (blocks, hard_negatives):
-        monkeypatch.setattr(module, "BLOCK", 70)
+    for module, name in ((blocks, "ROWS"), (blocks, "QUERIES"), (hard_negatives, "LEAF")):
+        monkeypatch.setattr(module, name, 70)
     data = made_up(seed)
     labels = [None if i % 97 == 5 else i * i % 4 if i < 950 else 9 for i in range(len(data))]
     given = spark.createDataFrame([*zip(range(len(data)), data, labels)], "vec_id long, embedding array<double>, label int").repartition(4)
