@@ -14,25 +14,31 @@ dropped.  A long document has many lanes, so it takes no more steps than short o
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
 
 from hydrodam.llm.bpe import byte_letters, each_array
 from hydrodam.workspace import new_workdir
 
 LANE = 1024      # bytes that a lane covers
-PIECE = 1 << 22  # characters of texts aligned at a time; longer texts go alone
+PIECE = 1 << 19  # characters of texts aligned at a time; longer texts go alone
+# How byte-level BPE splits a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BLANK = re.compile(r"\s{1000}")  # tiktoken runs out of stack on very long ones
 
 
 class Vocabulary:
@@ -58,8 +64,13 @@ class Pair:
         self.a.no_padding()
         self.a.encode_special_tokens = True  # spelled out in a text, they are plain text
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        letters = byte_letters()
+        letters, spec = byte_letters(), json.loads(definition)
         spelled = lambda token: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+        # Where ids are the ranks of merges, tiktoken gives the same ids several times as fast.
+        made = [spec["model"]["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in spec["model"]["merges"]]
+        special = {t["content"] for t in spec["added_tokens"]}
+        ranks = {spelled(token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self.fast = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}) if made == sorted(made) else None
         self.words_a = Vocabulary([spelled(self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())])
         single = re.compile(r"<0x([0-9A-F]{2})>")
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
@@ -67,8 +78,13 @@ class Pair:
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of a space and each text; B puts the space there itself."""
-        a = [np.array(e.ids, np.int64) for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        return a, [np.array(ids, np.int64) for ids in self.b.encode(texts, num_threads=1)]
+        def encode(text: str) -> list[int]:
+            if self.fast and not BLANK.search(text):
+                return self.fast.encode_ordinary(text)
+            return self.a.encode(text, add_special_tokens=False).ids
+
+        return ([np.array(encode(" " + t), np.int32) for t in texts],
+                [np.array(self.b.encode(t), np.int32) for t in texts])
 
 
 @lru_cache(maxsize=1)
@@ -106,16 +122,15 @@ class Aligned:
     cuts_b: np.ndarray
 
 
-def align(pair: Pair, texts: list[str | None]) -> Iterator[Aligned]:
-    """Aligns texts in pieces of bounded size.  Null and empty texts, and those that a
-    tokenizer doesn't keep byte for byte, have no tokens."""
+def align(pair: Pair, texts: pa.Array) -> Iterator[tuple[int, list[Aligned]]]:
+    """Aligns texts in pieces of bounded size, each with the place of its first text.
+    Null and empty texts, and those that a tokenizer doesn't keep byte for byte,
+    have no tokens."""
+    ends = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < len(texts):
-        stop, size = at, 0
-        while stop < len(texts) and (stop == at or size + len(texts[stop] or "") <= PIECE):
-            size += len(texts[stop] or "")
-            stop += 1
-        yield from align_piece(pair, [t or "" for t in texts[at:stop]])
+        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PIECE, "right")))
+        yield at, list(align_piece(pair, [t or "" for t in texts[at:stop].to_pylist()]))
         at = stop
 
 
@@ -130,7 +145,7 @@ def align_piece(pair: Pair, texts: list[str]) -> Iterator[Aligned]:
             kept.append(own if same else None)
         tokens.append(kept)
     good = [a is not None and b is not None for a, b in zip(*tokens)]
-    sides = [[own if fine else own_ids[:0] for own, fine in zip(kept, good)] for kept, own_ids in zip(tokens, [np.zeros(0, np.int64)] * 2)]
+    sides = [[own if fine else np.zeros(0, np.int32) for own, fine in zip(kept, good)] for kept in tokens]
     ends = [np.cumsum(words.sizes[np.concatenate(side)]) for side, words in zip(sides, (pair.words_a, pair.words_b))]
     links = common_ends(*ends)
     begins = [np.cumsum([0, *map(len, side)]) for side in sides]
@@ -140,49 +155,60 @@ def align_piece(pair: Pair, texts: list[str]) -> Iterator[Aligned]:
         yield Aligned(a, b, links[0][own] + 1 - begins[0][i], links[1][own] + 1 - begins[1][i])
 
 
-ALIGNED = "struct<a:array<int>,b:array<int>,cuts_a:array<int>,cuts_b:array<int>>"
+def lists(arrays: list[np.ndarray], kind: type) -> pa.Array:
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, kind), *arrays]).astype(kind))
 
 
-def lists(arrays: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *arrays]).astype(np.int32))
+def map_aligned(docs: DataFrame, tokenizer: str, model: str, key: str, text: str,
+                columns: Callable[[list[Aligned]], dict[str, pa.Array]], schema: str) -> DataFrame:
+    """``doc`` and the columns made from the alignments of one piece after the other,
+    so that no task holds the tokens of many documents at once."""
+    with open(tokenizer, encoding="utf-8") as a, open(model, "rb") as b:
+        shared = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))  # vocabularies, 1-3 MB
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, found in align(pair_of(*shared.value), batch["text"]):
+                yield pa.RecordBatch.from_pydict({"doc": batch["doc"][at:at + len(found)]} | columns(found))
 
-def aligner(spark: SparkSession, definition: str, model: bytes):
-    """A column function: text to the ids of both tokenizers (``a``, ``b``) and their
-    common ends, as the number of tokens before each (``cuts_a``, ``cuts_b``)."""
-    shared = spark.sparkContext.broadcast((definition, model))  # vocabularies, 1-3 MB
+    given = docs.select(F.col(f"`{key}`").alias("doc"), F.col(f"`{text}`").alias("text"))
+    return given.mapInArrow(run, f"doc {given.schema['doc'].dataType.simpleString()}, {schema}")
 
-    @F.arrow_udf(ALIGNED)
-    def run(texts: pa.Array) -> pa.Array:
-        found = list(align(pair_of(*shared.value), texts.to_pylist()))
-        names = ("a", "b", "cuts_a", "cuts_b")
-        return pa.StructArray.from_arrays([lists([getattr(x, n) for x in found]) for n in names], list(names))
 
-    return run.asNondeterministic()
+def align_documents(docs: DataFrame, tokenizer: str, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """For every document ``doc`` the ids of both tokenizers (``a``, ``b``) and their
+    common ends, as the number of tokens before each (``cuts_a``, ``cuts_b``), given
+    the paths of a byte-level BPE definition and a sentencepiece model."""
+    names = ("a", "b", "cuts_a", "cuts_b")
+    return map_aligned(docs, tokenizer, model, key, text, lambda found: {n: lists([getattr(x, n) for x in found], np.int32) for n in names},
+                       ", ".join(f"{n} array<int>" for n in names))
 
 
-@F.arrow_udf(StringType())
-def group_text(aligned: pa.Array) -> pa.Array:
+def group_text(found: Aligned) -> str:
     """Groups as text: ids joined by commas, A and B by ``|``, groups by ``;``."""
-    out = []
-    for a, b, cuts_a, cuts_b in zip(*(each_array(aligned.field(i)) for i in range(4))):
-        parts = np.empty(len(a) + len(b), object)
-        for own, cuts, others, mark in ((a, cuts_a, np.append(0, cuts_b), "|"), (b, cuts_b, cuts_a, ";")):
-            group = np.repeat(np.arange(len(cuts)), np.diff(np.append(0, cuts)))
-            words = own.astype(str).astype(object) + ","
-            words[cuts - 1] = own[cuts - 1].astype(str).astype(object) + mark
-            parts[np.arange(len(own)) + others[group]] = words
-        out.append("".join(parts)[:-1])
-    return pa.array(out, pa.string())
-
-
-@F.arrow_udf(ArrayType(LongType()))
-def links_of(aligned: pa.Array) -> pa.Array:
+    # Each group has A's tokens first, so a token moves on by those of the other side before it.
+    count = len(found.a) + len(found.b)
+    ids, marks = np.empty(count, np.int32), np.full(count, ",")
+    for own, cuts, others, mark in ((found.a, found.cuts_a, np.append(0, found.cuts_b)[:-1], "|"), (found.b, found.cuts_b, found.cuts_a, ";")):
+        ids[np.arange(len(own)) + np.repeat(others, np.diff(cuts, prepend=0))] = own
+        marks[cuts - 1 + others] = mark
+    parts = [""] * (2 * count)
+    parts[::2], parts[1::2] = map(str, ids.tolist()), marks.tolist()
+    return "".join(parts[:-1])
+
+
+def links_of(found: Aligned) -> np.ndarray:
     """The linked ids, each pair in one number: A's in the upper half."""
-    pairs = [a[i - 1].astype(np.int64) << 32 | b[j - 1] for a, b, i, j in zip(*(each_array(aligned.field(i)) for i in range(4)))]
-    ends = np.cumsum([0, *map(len, pairs)]).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *pairs]))
+    return found.a[found.cuts_a - 1].astype(np.int64) << 32 | found.b[found.cuts_b - 1]
+
+
+def summary(found: list[Aligned]) -> dict[str, pa.Array]:
+    """Numbers of tokens and groups, a digest of the groups, and the links."""
+    digest = lambda x: hashlib.sha256(group_text(x).encode()).hexdigest() if len(x.a) else ""
+    count = lambda part: pa.array([len(getattr(x, part)) for x in found], pa.int64())
+    return {"n_a": count("a"), "n_b": count("b"), "n_groups": count("cuts_a"), "groups_sha256": pa.array(map(digest, found), pa.string()),
+            "links": lists([links_of(x) for x in found], np.int64)}
 
 
 def link_counts(links: DataFrame) -> DataFrame:
@@ -196,25 +222,13 @@ def link_counts(links: DataFrame) -> DataFrame:
             .withColumn("best", F.col("count") == F.max("count").over(by_b)))
 
 
-def align_documents(docs: DataFrame, tokenizer: str, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc`` and ``aligned`` (see ``aligner``) for every document, given the paths of
-    a byte-level BPE definition and a sentencepiece model."""
-    with open(tokenizer, encoding="utf-8") as a, open(model, "rb") as b:
-        run = aligner(docs.sparkSession, a.read(), b.read())
-    return docs.select(F.col(f"`{key}`").alias("doc"), run(F.col(f"`{text}`")).alias("aligned"))
-
-
 def token_alignment(spark: SparkSession, root: str, tokenizer: str | None = None, model: str | None = None) -> DataFrame:
     """Per document: its tokens by both tokenizers, groups and links, a digest of the
     groups, and how common its links are in all documents."""
     folder = os.environ.get("TOKENIZER_DIR", "")
-    aligned = align_documents(spark.read.parquet(f"{root}/documents.parquet"), tokenizer or f"{folder}/byte_bpe_50k.json",
-                              model or f"{folder}/piece_bpe_32k.model")
-    size = lambda part: F.size(f"aligned.{part}").cast("long")
-    digest = F.when(size("a") > 0, F.sha2(group_text("aligned"), 256)).otherwise("")
     written = f"{new_workdir(spark, 'token-alignment')}/links"
-    (aligned.select("doc", size("a").alias("n_a"), size("b").alias("n_b"), size("cuts_a").alias("n_groups"),
-                    digest.alias("groups_sha256"), links_of("aligned").alias("links")).write.parquet(written))
+    map_aligned(spark.read.parquet(f"{root}/documents.parquet"), tokenizer or f"{folder}/byte_bpe_50k.json", model or f"{folder}/piece_bpe_32k.model",
+                "doc_id", "text", summary, "n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>").write.parquet(written)
     docs = spark.read.parquet(written)
     counts = link_counts(docs).orderBy("link").toArrow()  # bounded by the vocabularies
     shared = spark.sparkContext.broadcast([c.to_numpy() for c in counts.columns])

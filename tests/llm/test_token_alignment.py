@@ -66,6 +66,8 @@ def test_same_groups_and_counts_as_a_plain_merge(spark, tmp_path, monkeypatch):
     wanted = {key: (na, nb, len(links), len(links), sum(counts[x] == most[x[1]] for x in links), sum(counts[x] for x in links),
                     hashlib.sha256(groups.encode()).hexdigest() if groups else "") for key, (na, nb, groups, links) in plain.items()}
     assert got == wanted
+    whole = token_alignment.align_documents(docs, f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model").where("doc = 3").first()
+    assert (len(whole.a), len(whole.b), len(whole.cuts_a)) == wanted[3][:3] and whole.cuts_b[-1] == len(whole.b)
     assert sum(w[0] > 0 for w in wanted.values()) > 20 and sum(w[0] == 0 for w in wanted.values()) > 2
 
 
