@@ -10,7 +10,7 @@ encoding is found by dynamic programming instead of by repeated merging:
    back from the end of the word gives its ids.
 
 The work is linear in a word's length, however long the word is.  Texts are
-cut at white space first, and each worker remembers the pieces it has seen.
+cut at white space first, and each worker remembers the pieces it has met lately.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,7 +34,7 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                       rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+")
-REMEMBERED = 400_000  # pieces a worker keeps before it starts afresh
+REMEMBERED = 400_000  # pieces in a generation; those not met for one are forgotten
 LONG = 64  # longer pieces are not remembered
 NEVER = 1 << 60
 
@@ -79,7 +80,7 @@ class Tokenizer(dict):
         self.specials = re.compile(f"({'|'.join(map(re.escape, longest))})") if longest else None
         self.size = {i: len(t) for i, t in self.texts.items()}
         self.follows: dict[int, bool] = {}  # by both tokens in one number
-        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}   # the generation before
         in_order = [self.texts.get(i, b"") for i in range(max(self.texts) + 1)]
         self.letters = np.frombuffer(b"".join(in_order), np.uint8)
         self.sizes = np.array([*map(len, in_order)])
@@ -108,9 +109,6 @@ class Tokenizer(dict):
 
     def word(self, text: str) -> bytes:
         """The ids of a piece that the split pattern gives, as 32-bit numbers."""
-        found = self.words.get(text)
-        if found is not None:
-            return found
         data = text.encode()
         size, follows = self.size, self.follows
         last = [-1] * (len(data) + 1)  # the last token of each prefix
@@ -134,21 +132,21 @@ class Tokenizer(dict):
         while end:
             out.append(last[end])
             end -= size[last[end]]
-        found = np.array(out[::-1], np.int32).tobytes()
-        if len(text) < LONG:
-            self.words[text] = found
-        return found
+        return array("i", reversed(out)).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
-        found = b"".join(map(self.word, WORDS.findall(chunk)))
+        found = self.older.get(chunk)
+        if found is None:
+            words = WORDS.findall(chunk)  # a word on its own is not split again
+            found = self.word(chunk) if len(words) == 1 else b"".join(map(self.__getitem__, words))
         if len(chunk) < LONG:
             self[chunk] = found
         return found
 
     def encode(self, text: str) -> np.ndarray:
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
-            self.words.clear()
         ids = []
         for i, part in enumerate(self.specials.split(text) if self.specials else [text]):
             if i % 2:
