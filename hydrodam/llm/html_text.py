@@ -30,25 +30,28 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 HOLDS = set("ul ol dl table div section article body select".split())
+IN_HEAD = SILENT | set("meta link base".split())  # anything else ends an open head
 IN_PARAGRAPH = INLINE | VOID | SILENT | set("button label select option textarea".split())
 
 
 class Element:
-    __slots__ = ("tag", "look", "parent", "main", "letters", "linked")
+    __slots__ = ("tag", "within", "look", "parent", "main", "letters", "linked")
 
-    def __init__(self, tag: str, look: str, parent: int, main: int | None):
-        self.tag, self.look, self.parent, self.main = tag, look, parent, main
+    def __init__(self, tag: str, within: str, look: str, parent: int, main: int | None):
+        self.tag, self.within, self.look, self.parent, self.main = tag, within, look, parent, main
         self.letters = self.linked = 0
 
 
 class Page(HTMLParser):
     """Block elements in page order, parents first, and texts by their element.
 
-    Unclosed and stray tags are taken as browsers take them, near enough."""
+    Unclosed and stray tags are taken as browsers take them, near enough.  Only with
+    ``labelled`` does an attribute ``data-main`` say what is main text."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, labelled: bool = False):
         super().__init__(convert_charrefs=True)
-        self.elements = [Element("page", "", -1, None)]
+        self.labelled = labelled
+        self.elements = [Element("page", "", "", -1, None)]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.open: list[tuple[str, int]] = [("page", 0)]
         self.block = self.silent = self.links = 0
@@ -56,6 +59,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
+        if tag not in IN_HEAD:
+            self.end({"head"}, set())
         if tag in VOID:
             if tag in ("br", "hr"):
                 self.handle_data(" ")
@@ -74,8 +79,8 @@ class Page(HTMLParser):
         elif tag not in INLINE:
             given = {k: v or "" for k, v in attributes}
             look = " ".join(given.get(k, "") for k in ("class", "id", "role")).lower()
-            main = given.get("data-main")
-            self.elements.append(Element(tag, look, at, int(main) if main else self.elements[at].main))
+            main = given.get("data-main") if self.labelled else None
+            self.elements.append(Element(tag, self.elements[at].tag, look, at, int(main) if main else self.elements[at].main))
             at = len(self.elements) - 1
             self.block += 1
         self.open.append((tag, at))
@@ -98,6 +103,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.end({"head"}, set())
         if not self.silent:
             at = self.open[-1][1]
             self.texts.append((at, self.block, data))
@@ -109,7 +116,7 @@ class Page(HTMLParser):
 def signs(element: Element) -> list[str]:
     """What an element looks like."""
     size, links = element.letters, element.linked
-    return ["tag " + element.tag, "size " + str(len(str(size // 10)) if size else "none"),
+    return ["tag " + element.tag, f"tag {element.tag} in {element.within}", "size " + str(len(str(size // 10)) if size else "none"),
             "links " + ("none" if not links else "some" if 2 * links < size else "most"),
             *("name " + w for w in set(re.findall(r"[a-z]+", element.look)))]
 
@@ -120,7 +127,7 @@ class Model:
     def __init__(self, pages: list[str]):
         seen, pairs = (Counter(), Counter()), Counter()
         for page in pages:
-            elements = Page(page).elements
+            elements = Page(page, labelled=True).elements
             for e in elements[1:]:
                 seen[e.main or 0].update(signs(e))
                 pairs[elements[e.parent].main or 0, e.main or 0] += 1

@@ -24,7 +24,7 @@ def test_article(inside, text):
 def test_held_out_pages():
     right = total = 0
     for page in labelled_pages(200, seed=99):
-        parsed = html_text.Page(page)
+        parsed = html_text.Page(page, labelled=True)
         found = html_text.model().content(parsed.elements)
         for at, _, text in parsed.texts:
             right += len(text) * ((found[at] >= 0.5) == bool(parsed.elements[at].main))
@@ -51,3 +51,20 @@ def test_table(spark):
                                   "page_id long, html string, text int")
     assert [len(r.text) for r in html_text.extract_text(pages).orderBy("page_id").collect()][::3] == [0, 5 * 3000 - 1]
     assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+FLOOD = "The river rose above its banks in the night and the keepers opened all gates of the dam."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<html><head><title>t</title><meta charset=x><body>{AROUND[0]}<article><p>{FLOOD}</p></article>", FLOOD),
+    (f"<html><head><title>t</title><article><p>{FLOOD}</p></article>", FLOOD),
+    (f"<body><article data-main='true'><p>{FLOOD}</p></article></body>", FLOOD),
+    (f"<body><h1>Flood at the dam</h1><p>{FLOOD}</p><p>{FLOOD} Again.</p></body>", f"Flood at the dam\n{FLOOD}\n{FLOOD} Again."),
+    ("<body><article><header><h1>Flood</h1></header><p>Gates opened.</p><footer>Posted by K</footer></article></body>", "Gates opened."),
+    (f"<body><article><h1>Flood</h1><p>{FLOOD}</p></article><section class=reactions><h3>Two reactions</h3>"
+     f"<div><b>Ann</b><p>I saw it too.</p></div><div><b>Bo</b><p>{FLOOD}</p></div></section></body>", f"Flood\n{FLOOD}"),
+], ids=["head left open", "no body tag", "foreign data-main", "text in the body", "own header and footer", "unnamed comments"])
+def test_ordinary_pages(page, text):
+    """Made-up pages without the markup that tells the most."""
+    assert html_text.main_text(page) == text
