@@ -23,7 +23,9 @@ COMMENTS = ["section class=comments", "div id=comments", "ol class=comment-list"
             "div id=disqus_thread"]
 
 
-def labelled_pages(count: int = 600, seed: int = 11) -> list[str]:
+def labelled_pages(count: int = 600, seed: int = 11, unusual: float = 1.0) -> list[str]:
+    """``unusual`` scales how many pages lack telling classes, a container for the main
+    text, or have articles with a header and comments with names and links."""
     rng = random.Random(seed)
     words = lambda n: " ".join("".join(rng.choices("aeinorst", k=rng.randrange(2, 9))) for _ in range(n))
     text = lambda: words(rng.randrange(5, 90)) + "."
@@ -39,7 +41,7 @@ def labelled_pages(count: int = 600, seed: int = 11) -> list[str]:
     def remarks() -> str:
         """Readers' comments: a name, a short text and a link, again and again."""
         one = lambda: f"<div><b>{words(1)}</b> <time>{words(2)}</time><p>{words(rng.randrange(3, 30))}</p><a href=x>{words(1)}</a></div>"
-        return f"<h3>{words(2)}</h3>" * (rng.random() < 0.5) + "".join(one() for _ in range(rng.randrange(1, 6)))
+        return f"<h3>{words(2)}</h3>" * (rng.random() < 0.8) + "".join(one() for _ in range(rng.randrange(1, 6)))
 
     def article() -> str:
         parts = [f"<p>{text()}</p>", f"<p>{text()}</p>", f"<h2>{words(4)}</h2>", f"<ul><li>{text()}</li><li>{words(5)}</li></ul>",
@@ -57,19 +59,20 @@ def labelled_pages(count: int = 600, seed: int = 11) -> list[str]:
 
     pages = []
     for _ in range(count):
-        telling = rng.random() < 0.7
+        telling = rng.random() >= 0.3 * unusual
         around = lambda k: "".join(element(rng.choice(OTHER), other(), 0) for _ in range(rng.randrange(k)))
-        comments = "".join(element(rng.choice(COMMENTS), rng.choice([f"<div><p>{text()}</p></div>" * rng.randrange(1, 4), remarks()]), 0)
+        comments = "".join(element(rng.choice(COMMENTS), remarks() if rng.random() < 0.5 * unusual else f"<div><p>{text()}</p></div>" * rng.randrange(1, 4), 0)
                            for _ in range(rng.randrange(2)))
         inner = article() + (around(2) + article() if rng.random() < 0.3 else "") + (comments if rng.random() < 0.5 else "")
-        if rng.random() < 0.25:  # an article's own header and footer
+        if rng.random() < 0.25 * unusual:  # an article's own header and footer
             inner = (element("header", f"<h1>{words(5)}</h1>" + f"<p>{words(4)}</p>" * rng.randrange(2), 0)
                      + (inner if rng.random() < 0.5 else f"<p>{words(rng.randrange(3, 40))}</p>") + element("footer", f"<p>{words(6)}</p>", 0))
         main = element(rng.choice(MAIN), inner, 1)
-        if rng.random() < 0.15:  # directly in the body
+        direct = rng.random() < 0.15 * unusual  # in the body, or in what wraps the whole page
+        if direct:
             main = f"<h1 data-main=1>{words(5)}</h1>" + "".join(f"<p data-main=1>{text()}</p>" for _ in range(rng.randrange(1, 8)))
         body = around(5) + main + comments + around(4)
         if rng.random() < 0.4:
-            body = f"<div class={rng.choice(['wrapper', 'container', 'page', 'row'])}>{body}</div>"
+            body = f"<div class={rng.choice(['wrapper', 'container', 'page', 'row'])} data-main={int(direct)}>{body}</div>"
         pages.append(f"<html><body>{body}</body></html>")
     return pages

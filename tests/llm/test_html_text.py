@@ -21,15 +21,16 @@ def test_article(inside, text):
     assert html_text.main_text(page) == text
 
 
-def test_held_out_pages():
+@pytest.mark.parametrize("unusual, share", [(0.0, 0.97), (1.0, 0.93)])
+def test_held_out_pages(unusual, share):
     right = total = 0
-    for page in labelled_pages(200, seed=99):
+    for page in labelled_pages(200, seed=99, unusual=unusual):
         parsed = html_text.Page(page, labelled=True)
         found = html_text.model().content(parsed.elements)
         for at, _, text in parsed.texts:
             right += len(text) * ((found[at] >= 0.5) == bool(parsed.elements[at].main))
             total += len(text)
-    assert right / total > 0.97
+    assert right / total > share
 
 
 def test_messages_give_the_marginals_of_all_labellings():
