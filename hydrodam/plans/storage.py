@@ -4,14 +4,16 @@ tables, each as a job over the raw tables."""
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrodam import datasets as ds
 from hydrodam.functions.geometry import wkb_to_wkt
+from hydrodam.operators.cleaning import clean_dataset
 from hydrodam.plans.common import cleaned, raw
-from hydrodam.sources import files, layers, tables
+from hydrodam.sources import files, geoparquet, layers, tables
 from hydrodam.workspace import new_workdir
 
 
@@ -44,6 +46,19 @@ def parquet_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return files.read_parquet(spark, path)
 
 
+def export_geoparquet(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the cleaned geometry layers for map tools, each in the place of an older
+    export, and report what the written files state.  Without ``out`` they go to a
+    new folder under the shared checkpoint folder."""
+    out = (out or new_workdir(spark, "geoparquet")).rstrip("/")
+    reports = []
+    for name in ds.GEOMETRY_LAYERS:
+        layer = clean_dataset(name, layers.read_layer(spark, root, name))
+        geoparquet.write_geoparquet(layer, f"{out}/{name}", ds.GEOMETRY_COLUMN.lower())
+        reports.append(geoparquet.describe_geoparquet(spark, f"{out}/{name}").select(F.lit(name).alias("dataset"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write the raw register as CSV and read it back with its known schema."""
     register = raw(spark, root, ds.FUTURE_DAMS)

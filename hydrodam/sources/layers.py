@@ -9,13 +9,16 @@ first (for example with GDAL's ``ogr2ogr -f Parquet``).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hydrodam.workspace import list_dir
+from hydrodam.workspace import is_dir, list_dir
 
 GEOMETRY = "Shape"
+CRS = "crs"  # in a geometry column's metadata: its coordinate system, as PROJJSON
 
 
 class UnexportedGeodatabaseError(ValueError):
@@ -55,20 +58,52 @@ def layers(spark: SparkSession, root: str, geometry: str = GEOMETRY) -> dict[str
     return found
 
 
+def footer_entry(spark: SparkSession, path: str, key: str) -> str | None:
+    """A key-value entry in the footer of a Parquet dataset, told by its first file."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache, spark.sparkContext._jsc.hadoopConfiguration()
+    if is_dir(spark, path):
+        files = [name for name, folder in list_dir(spark, path) if not folder and not name.startswith((".", "_"))]
+        if not files:
+            return None
+        path = f"{path.rstrip('/')}/{files[0]}"
+    source = hadoop.parquet.hadoop.util.HadoopInputFile.fromPath(hadoop.hadoop.fs.Path(path), conf)
+    reader = hadoop.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        return reader.getFooter().getFileMetaData().getKeyValueMetaData().get(key)
+    finally:
+        reader.close()
+
+
+def with_coordinate_system(df: DataFrame, path: str, geometry: str = GEOMETRY) -> DataFrame:
+    """Notes the coordinate system that the files of ``path`` state for the geometry
+    column in the column's metadata.  There it survives selecting, renaming and
+    Spark's own Parquet files.  Nothing changes if they state none."""
+    stated = json.loads(footer_entry(df.sparkSession, path, "geo") or "{}")
+    crs = stated.get("columns", {}).get(geometry, {}).get("crs")
+    return df.withMetadata(geometry, {CRS: json.dumps(crs)}) if crs else df
+
+
+def coordinate_system(df: DataFrame, geometry: str) -> dict | None:
+    """The coordinate system noted for a geometry column, if any."""
+    noted = df.schema[geometry].metadata.get(CRS)
+    return json.loads(noted) if noted else None
+
+
 def read_layer(spark: SparkSession, root: str, layer: str | None = None,
                geometry: str = GEOMETRY) -> DataFrame:
-    """Read one layer exactly as stored; the first layer by name if none is given."""
+    """Read one layer exactly as stored, with its coordinate system noted; the first
+    layer by name if none is given."""
     refuse_gdb(root)
     if layer is None:
         available = layers(spark, root, geometry)
         if not available:
             raise FileNotFoundError(f"no geometry layers found in {root}")
         layer = sorted(available)[0]
-        return spark.read.parquet(available[layer])
     paths = _layer_paths(spark, root)
     if layer not in paths:
         raise FileNotFoundError(f"layer {layer!r} not found in {root}")
-    return spark.read.parquet(paths[layer])
+    df = spark.read.parquet(paths[layer])
+    return with_coordinate_system(df, paths[layer], geometry) if _is_geometry_layer(df.schema, geometry) else df
 
 
 def list_layers(spark: SparkSession, root: str, geometry: str = GEOMETRY) -> DataFrame:

@@ -46,6 +46,13 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a URI that names its file system, for tools other than Hadoop."""
+    fs, p = _fs(spark, path)
+    uri = fs.makeQualified(p).toUri().toString()
+    return "file://" + uri.removeprefix("file:") if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

@@ -5,12 +5,13 @@ import math
 import random
 import struct
 
-from hydrodam.operators.fragments import cut_network, loss_of_cut
+from hydrodam.operators.fragments import connectivity_by_year, cut_network, loss_of_cut
 from hydrodam.plans import planning
 
 
-def brute_force(reaches, dammed, wanted):
-    """Connectivity and loss from the definition, with a search from every reach."""
+def measures(reaches):
+    """Functions for the system of a reach, and for its connectivity with given cuts
+    (None with a loop or without length), by a search from every reach."""
     below = {r: n if n in reaches else None for r, (n, _) in reaches.items()}
     size = {r: 0 if km is None or math.isnan(km) else km for r, (_, km) in reaches.items()}
 
@@ -31,26 +32,39 @@ def brute_force(reaches, dammed, wanted):
         parts = {frozenset(joined(r, cuts)) for r in system}
         return 100 * sum(sum(size[r] for r in p) ** 2 for p in parts) / sum(size[r] for r in system) ** 2
 
+    def checked(system, cuts):
+        if all(below[x] is not None for x in system) or not sum(size[x] for x in system):
+            return None
+        return connectivity(system, cuts)
+
+    return lambda r: joined(r, set()), checked
+
+
+def brute_force(reaches, dammed, wanted):
+    """Connectivity and loss from the definition."""
+    system_of, connectivity = measures(reaches)
     out = {}
     for r in wanted & reaches.keys():
-        system = joined(r, set())
-        if all(below[x] is not None for x in system) or not sum(size[x] for x in system):
-            out[r] = (None, None)
-            continue
+        system = system_of(r)
         now = connectivity(system, dammed)
-        out[r] = (now, now - connectivity(system, dammed | {r}))
+        out[r] = (now, None if now is None else now - connectivity(system, dammed | {r}))
     return out
 
 
-def test_loss_on_random_networks_with_loops(spark):
-    rng = random.Random(3)
+def random_network(rng):
+    """Three groups of rivers, one with loops, and some odd small systems."""
     reaches = {}
     for base, loops in ((0, 0.0), (1000, 0.05), (2000, 0.0)):
         for i in range(70):
             low = base if rng.random() < loops else base + i + 1
             below = rng.choice([rng.randrange(low, base + 72), base + i + 1]) if rng.random() < 0.93 else rng.choice([0, 99999])
             reaches[base + i + 1] = (below, rng.choice([None, math.nan, 0.0, 1.25, 3.1, 7.77, 12.5]))
-    reaches |= {5001: (5002, None), 5002: (0, 0.0), 5003: (5003, 2.0), 5004: (5003, 2.0)}
+    return reaches | {5001: (5002, None), 5002: (0, 0.0), 5003: (5003, 2.0), 5004: (5003, 2.0)}
+
+
+def test_loss_on_random_networks_with_loops(spark):
+    rng = random.Random(3)
+    reaches = random_network(rng)
     dammed = set(rng.sample(sorted(reaches), 60)) | {5004}
     rows = spark.createDataFrame([(r, n, km) for r, (n, km) in reaches.items()], "hyriv_id long, next_down long, length_km double")
     dams = spark.createDataFrame([(r,) for r in [*dammed, *dammed, 77777, None]], "id long")
@@ -63,6 +77,32 @@ def test_loss_on_random_networks_with_loops(spark):
             assert (a is None and b is None) or abs(a - b) < 1e-6, (r, got[r], pair)
 
 
+def test_connectivity_by_year_on_random_networks_with_loops(spark):
+    rng = random.Random(8)
+    reaches = random_network(rng)
+    # A river in one line, so that many dams follow each other.
+    reaches |= {r: (r + 1 if r < 7030 else 0, 1.0 + r % 3) for r in range(7001, 7031)}
+    dams = [(i, rng.choice([*reaches, *range(7001, 7031)]), rng.choice([1850, 1899, 1900, 1950, 1951, 2030])) for i in range(150)]
+    rows = spark.createDataFrame([(r, n, km) for r, (n, km) in reaches.items()], "hyriv_id long, next_down long, length_km double")
+    given = spark.createDataFrame([*dams, *dams[:40], (900, None, 1950), (901, 77777, 1950)], "dam long, id long, year long")
+    got = {(r.outlet, r.year): (r.dams, r.connectivity) for r in connectivity_by_year(rows, given, 1900).collect()}
+
+    system_of, connectivity = measures(reaches)
+    wanted = {}
+    for _, reach, year in dams:
+        system = system_of(reach)
+        so_far = [r for _, r, y in dams if r in system and y <= year]
+        value = connectivity(system, set(so_far))
+        if year >= 1900 and value is not None:
+            outlet, = (r for r in system if reaches[r][0] not in reaches)
+            wanted[outlet, year] = (len(so_far), value)
+    assert got.keys() == wanted.keys() and len({outlet for outlet, _ in wanted}) > 5
+    for key, (count, value) in wanted.items():
+        assert got[key][0] == count and abs(got[key][1] - value) < 1e-6, key
+    for outlet, year in got:
+        assert all(got[outlet, year][1] <= got[o, y][1] for o, y in got if o == outlet and y < year)
+
+
 def line(*points):
     return struct.pack(f"<BII{2 * len(points)}d", 1, 2, len(points), *(v for p in points for v in p))
 
