@@ -5,6 +5,7 @@ import math
 import random
 import struct
 
+from hydrodam.operators.build_order import build_order
 from hydrodam.operators.fragments import connectivity_by_year, cut_network, loss_of_cut
 from hydrodam.plans import planning
 
@@ -103,6 +104,37 @@ def test_connectivity_by_year_on_random_networks_with_loops(spark):
         assert all(got[outlet, year][1] <= got[o, y][1] for o, y in got if o == outlet and y < year)
 
 
+def test_build_order_on_random_networks_with_loops(spark):
+    """Against one dam at a time, with every loss measured anew."""
+    rng = random.Random(4)
+    # Lengths are whole numbers, so that equal losses are equal here too.
+    reaches = {r: (n, km and 0.0 if km != km else km and float(round(km))) for r, (n, km) in random_network(rng).items()}
+    reaches |= {r: (r + 1 if r < 7040 else 0, float(1 + r % 3)) for r in range(7001, 7041)}
+    standing = set(rng.sample(sorted(reaches), 25)) - {*range(7005, 7041)}
+    planned = [(i, rng.choice([*reaches, *range(7001, 7041)]), rng.choice([1.0, 2.0, 64.0, 500.0])) for i in range(160)]
+    rows = spark.createDataFrame([(r, n, km) for r, (n, km) in reaches.items()], "hyriv_id long, next_down long, length_km double")
+    given = spark.createDataFrame([*planned, (900, None, 5.0), (901, 77777, 5.0), (902, 7003, 0.0), (903, 7003, None)], "dam long, id long, power double")
+    got = {r.dam: tuple(r)[1:] for r in build_order(rows, spark.createDataFrame([(r,) for r in standing], "id long"), given).collect()}
+
+    system_of, connectivity = measures(reaches)
+    wanted = {}
+    for system in {frozenset(system_of(r)) for _, r, _ in planned}:
+        now, cuts, total, step = connectivity(system, standing), set(standing), 0.0, 0
+        left = [d for d in planned if d[1] in system] if now is not None else []
+        while left:
+            after = {r: connectivity(system, cuts | {r}) for _, r, _ in left}
+            cost = lambda d: (round((now - after[d[1]]) / d[2], 12), d[0])
+            dam, reach, power = best = min(left, key=cost)
+            left.remove(best)
+            now, total, step = after[reach], total + power, step + 1
+            cuts.add(reach)
+            outlet, = (r for r in system if reaches[r][0] not in reaches)
+            wanted[dam] = (outlet, step, power, total, now)
+    assert got.keys() == wanted.keys() and max(w[1] for w in wanted.values()) > 30
+    for dam, row in wanted.items():
+        assert got[dam][:4] == row[:4] and abs(got[dam][4] - row[4]) < 1e-6, (dam, got[dam], row)
+
+
 def line(*points):
     return struct.pack(f"<BII{2 * len(points)}d", 1, 2, len(points), *(v for p in points for v in p))
 
