@@ -138,7 +138,8 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     Jaccard similarity, itself included.  Texts without words link with nothing.
     ``key`` must be a unique number."""
     checkpoint_root(docs.sparkSession)
-    sets = with_shingles(docs, key, text, words)
+    docs = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))  # other columns could clash
+    sets = with_shingles(docs, "key", "text", words)
     same = ["n", "one", "two"]
     found = sets.select("doc", "n", F.xxhash64("grams").alias("one"), F.hash("grams").alias("two")).checkpoint()
     firsts = found.where("n > 0").groupBy(same).agg(F.min("doc").alias("first"))
@@ -153,8 +154,8 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     members = (members.join(sizes, "family").withColumn("blocks", blocks)
                .withColumn("own", F.pmod(F.hash("first"), "blocks")).checkpoint())
-    texts = docs.join(members, F.col(f"`{key}`") == F.col("first"), "left_semi")
-    paired = (with_shingles(texts, key, text, words).join(members, F.col("doc") == F.col("first"))
+    texts = docs.join(members, F.col("key") == F.col("first"), "left_semi")
+    paired = (with_shingles(texts, "key", "text", words).join(members, F.col("doc") == F.col("first"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                       "doc", "n", "grams"))
