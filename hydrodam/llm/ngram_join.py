@@ -22,7 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrodam.llm.components import components
@@ -34,19 +34,33 @@ SIGNED = 1 << 17  # n-grams whose signatures are worked out at a time; larger se
 COVERED = 2  # n-grams that two thirds of a part must hold to sign
 
 
-def with_shingles(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """``doc``, ``grams`` (hashes of the distinct runs of ``words`` words) and their
-    number ``n``.  Texts with fewer words have one run of all their words, and
+def shingler(words: int):
+    """A column function: the hashes of a text's distinct runs of ``words`` words, in
+    ascending order.  Texts with fewer words have one run of all their words, and
     null texts or texts without words none.  Only A to Z are lower-cased."""
     @F.arrow_udf("array<bigint>")
     def grams(texts: pa.Array) -> pa.Array:
         return lists(list(word_runs(texts, words)))
 
+    return grams
+
+
+def with_shingles(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
+    """``doc``, ``grams`` (see ``shingler``) and their number ``n``."""
     # Nondeterministic, so that Spark hashes every text once and not in each place that reads it.
-    return (docs.select(F.col(f"`{key}`").alias("doc"), grams.asNondeterministic()(F.col(f"`{text}`")).alias("grams"))
+    return (docs.select(F.col(f"`{key}`").alias("doc"), shingler(words).asNondeterministic()(F.col(f"`{text}`")).alias("grams"))
             .withColumn("n", F.size("grams").cast("long")))
 
 
+def shared_signatures(docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """(doc, hub) for each signature of each text in ``docs`` (key, text): the smallest
+    document that has it too.  There are about as many signatures as words, so they are
+    worked out in the process that hashes the text, and dealt out once."""
+    signs = signer(similarity).asNondeterministic()(shingler(words)("text"))
+    return (docs.select(F.col("key").alias("doc"), F.explode(signs).alias("sign"))
+            .select("doc", F.min("doc").over(Window.partitionBy("sign")).alias("hub")))
+
+
 def signer(similarity: float):
     """A column function: the signatures of a set, given in ascending order."""
     percent = round(similarity * 100)
@@ -144,9 +158,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     found = sets.select("doc", "n", F.xxhash64("grams").alias("one"), F.hash("grams").alias("two")).checkpoint()
     firsts = found.where("n > 0").groupBy(same).agg(F.min("doc").alias("first"))
 
-    signed = sets.where("n > 0").select("doc", F.explode(signer(similarity).asNondeterministic()("grams")).alias("sign"))
-    shared = signed.groupBy("sign").agg(F.min("doc").alias("hub"), F.count("*").alias("uses")).where("uses > 1")
-    families = components(signed.join(shared, "sign").select("doc", "hub"), "doc", "hub")
+    families = components(shared_signatures(docs, words, similarity), "doc", "hub")
 
     # One document for each set, in families with more than one set.
     members = families.join(firsts, F.col("id") == F.col("first")).select("first", F.col("component").alias("family"))

@@ -63,3 +63,11 @@ def test_only_similar_sets_share_signatures(spark, similarity):
 
 def test_empty_table(spark):
     assert ngram_join.similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_signatures_are_made_and_dealt_out_once(spark):
+    docs = spark.createDataFrame([(3, "a b c d"), (5, "A b  c d"), (7, "e f g h"), (8, None)], "key long, text string")
+    shared = ngram_join.shared_signatures(docs, 2, 0.8)
+    assert {(r.doc, r.hub) for r in shared.collect()} == {(3, 3), (5, 3), (7, 7)}
+    plan = shared._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and plan.count("Window ") == 1 and "Join" not in plan
