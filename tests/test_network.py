@@ -4,7 +4,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from hydrodam.operators.network import accumulate_upstream, follow_downstream, resolve_links
+from hydrodam.operators.network import _double, accumulate_upstream, follow_downstream, resolve_links
 from hydrodam.plans import network
 from tests.conftest import check_against_sql
 
@@ -176,3 +176,9 @@ def test_walk_keeps_one_frontier_on_disk(spark):
     frontiers = glob.glob(os.path.join(folder, "round-*", "open=true"))
     assert len(frontiers) == 0
     assert len(glob.glob(os.path.join(folder, "round-*", "open=false"))) >= 2
+
+
+def test_state_of_a_walk_is_never_broadcast(spark):
+    state = spark.range(5).selectExpr("id", "id AS ptr", "1L AS hops", "0L AS wsum", "true AS fin", "false AS loop", "id AS m")
+    plan = _double(state, state)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
