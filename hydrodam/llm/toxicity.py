@@ -12,10 +12,12 @@ Word counts are taken over all labelled texts; the fit uses a bounded sample.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from hydrodam.llm.language_id import held_out, training_rows
 
 WORD = regex.compile(r"\p{L}+")
 BEGINNINGS = (4, 5)  # letters; "abcd-" stands for all longer words that begin so
+AT_ONCE = 256  # texts whose words are held at a time
 # Names of groups that can stand for each other in a sentence, by kind.
 GROUPS = (
     "women men girls boys frauen männer femmes hommes mujeres hombres trans transgender",
@@ -48,9 +51,15 @@ def features(text: str | None) -> set[str]:
     return words.union(*({w[:n] + "-" for w in words if len(w) > n} for n in BEGINNINGS))
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def features_of(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: sorted(features(text)))
+def word_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The features of each text.  As Python strings they take many times the
+    text's memory, so a batch is passed on in small parts."""
+    for texts in batches:
+        for at in range(0, len(texts), AT_ONCE):
+            yield pa.array([sorted(features(t.as_py())) for t in texts[at:at + AT_ONCE]], pa.list_(pa.string()))
+
+
+features_of = F.arrow_udf(word_lists, ArrayType(StringType()))
 
 
 @dataclass

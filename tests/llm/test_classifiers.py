@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hydrodam.llm import language_id, sampling, toxicity
@@ -62,3 +63,12 @@ def test_samples_are_bounded_and_repeatable(spark):
     assert len(first) == 500 and first == {r.key for r in sampling.sample(rows.coalesce(2), 500, 20_000).collect()}
     assert rows.where(sampling.in_share(F.col("key"), F.lit(0.03))).count() < 1000
     assert sampling.sample(rows, 30_000, 20_000).count() == 20_000
+
+
+def test_word_lists_come_in_small_parts(spark):
+    texts = [None, "", *(f"Some words {'abcdefg'[:i % 8]}" for i in range(1000))]
+    parts = list(toxicity.word_lists(iter([pa.array(texts[:700]), pa.array(texts[700:])])))
+    wanted = [sorted(toxicity.features(t)) for t in texts]
+    assert max(map(len, parts)) <= toxicity.AT_ONCE and [x for p in parts for x in p.to_pylist()] == wanted
+    docs = spark.createDataFrame([*enumerate(texts)], "id int, text string").coalesce(1)
+    assert [r.words for r in docs.select("id", toxicity.features_of("text").alias("words")).orderBy("id").collect()] == wanted
