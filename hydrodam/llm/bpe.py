@@ -10,7 +10,7 @@ encoding is found by dynamic programming instead of by repeated merging:
    back from the end of the word gives its ids.
 
 The work is linear in a word's length, however long the word is.  Texts are
-cut at white space first, and each worker remembers the pieces it has met lately.
+cut at white space first, and each task remembers the pieces it has met lately.
 """
 
 from __future__ import annotations
@@ -155,6 +155,11 @@ class Tokenizer(dict):
                 ids += map(self.__getitem__, CHUNKS.findall(part))
         return np.frombuffer(b"".join(ids), np.int32)
 
+    def forget(self) -> None:
+        """Gives back the memory of all that was remembered, which is most of a tokenizer's."""
+        self.clear()
+        self.older, self.follows = {}, {}
+
     def decode(self, ids: np.ndarray) -> str:
         """Copies each token's bytes out of the bytes of the whole vocabulary."""
         sizes = self.sizes[ids]
@@ -190,15 +195,25 @@ def encoder(spark: SparkSession, definition: str):
     shared = spark.sparkContext.broadcast(definition)  # a vocabulary, 1-2 MB
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        tokenizer = tokenizer_of(shared.value)
-        ids = [tokenizer.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from encode_all(tokenizer_of(shared.value), batches)
 
     return encode
 
 
+def encode_all(tokenizer: Tokenizer, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The ids of a task's texts.  Workers stay when a task ends and may wait for
+    long, so what the tokenizer remembered is given back then."""
+    try:
+        for texts in batches:
+            ids = [tokenizer.encode(t.as_py() or "") for t in texts]
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+    finally:
+        tokenizer.forget()
+        pa.default_memory_pool().release_unused()
+
+
 def decoder(spark: SparkSession, definition: str):
     """A column function: token ids to text, special tokens spelled out.  A null
     list gives an empty text; bytes that aren't UTF-8 become U+FFFD."""

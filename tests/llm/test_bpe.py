@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer as Library
 
@@ -49,3 +50,13 @@ def test_job_handles_nulls_repeats_and_extra_columns(spark, tmp_path):
 
 def test_empty_table(spark):
     assert bpe.tokenize(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
+
+
+def test_nothing_is_remembered_after_a_task(both):
+    own, library = both
+    texts = ["the cat sat", None, "zyxq wvut"]
+    batches = bpe.encode_all(own, iter([pa.array(texts), pa.array(texts[::-1])]))
+    first = next(batches).to_pylist()
+    assert first == [library.encode(t or "", add_special_tokens=False).ids for t in texts] and len(own) and own.follows
+    assert next(batches).to_pylist() == first[::-1] and next(batches, None) is None
+    assert not (len(own) or own.older or own.follows)
