@@ -8,8 +8,9 @@ document with a smaller id.  Every such string is found:
    the lowest hash.  Equal strings have equal anchors, and neighbouring strings
    mostly share one, so a document has few anchors for its length.
 3. Only anchors that more than one document has are looked at again.  Of equal
-   stretches of text around an anchor the first document keeps its own.  The
-   bytes are fetched only where different stretches have an anchor in common.
+   stretches of text around an anchor the first document keeps its own.  Different
+   ones can share a string only if they agree on half of what it has besides the
+   anchor, before or behind it.  Only the bytes of such stretches are fetched.
 4. Each lot of such stretches is dealt into two shards.  A shard's suffixes are
    sorted and give its Burrows-Wheeler transform.  The transforms are merged
    by refining their interleaving one byte at a time: after 50 rounds, suffixes
@@ -31,22 +32,29 @@ from hydrodam.llm.text_hashes import lists, mix, pieces, running_hashes
 
 LENGTH = 50
 ANCHOR = 16
+SIDE = (LENGTH - ANCHOR) // 2  # bytes that a string has before its anchor or behind it, at least
 SEED = 40       # stretches without so many bytes in common are not merged
 LOT = 1 << 17   # bytes of stretches merged at a time, more only for a single anchor
+ANY_SIDE = -1
 SPAN = "struct<start:bigint,stop:bigint>"
 # What the column functions below return.
 ANCHORS = "array<bigint>"
-STRETCHES = "array<struct<anchor:bigint,same:bigint,start:bigint,size:bigint>>"
+STRETCHES = "array<struct<anchor:bigint,same:bigint,start:bigint,size:bigint,sides:bigint>>"
 CUTS = "array<binary>"
 REST = f"struct<kept:binary,spans:array<{SPAN}>>"
 
 
+def grams_of(sums: np.ndarray, back: np.ndarray) -> np.ndarray:
+    """Hashes of all strings of ANCHOR bytes."""
+    return mix((sums[ANCHOR:] - sums[:-ANCHOR]) * back[:len(sums) - ANCHOR])
+
+
 def anchors_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """The runs of strings with one anchor, over texts that end at ``ends``: text,
     first start in the text, number of starts, and the anchor's hash."""
     count = max(len(data) - LENGTH + 1, 0)
     sums, back = running_hashes(data)
-    grams = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * back[:len(sums) - ANCHOR]) if count else np.zeros(0, np.uint64)
+    grams = grams_of(sums, back) if count else np.zeros(0, np.uint64)
     # The least hash among the 35 grams of each string, by windows of 1, 2, 4 ... 32 grams.
     least, width, span = grams, 1, LENGTH - ANCHOR + 1
     while 2 * width <= span:
@@ -61,12 +69,17 @@ def anchors_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return text[begins], begins - ends[text[begins]], after - begins + 1, least[begins]
 
 
+def short(anchors: np.ndarray) -> np.ndarray:
+    """40 bits of an anchor's hash, which shuffle in less space.  Two that happen to be equal only cost time."""
+    return anchors >> np.uint64(24)
+
+
 def find_anchors(texts: pa.Array) -> pa.Array:
-    """The distinct anchors of each text."""
+    """The distinct anchors of each text, in short."""
     found = []
     for data, ends in pieces(texts):
         text, _, _, anchor = anchors_of(data, ends)
-        found += map(np.unique, np.split(anchor, np.searchsorted(text, np.arange(1, len(ends) - 1))))
+        found += map(np.unique, np.split(short(anchor), np.searchsorted(text, np.arange(1, len(ends) - 1))))
     return lists(found)
 
 
@@ -194,26 +207,48 @@ def lots_of(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         at = stop
 
 
+def sides_of(sums: np.ndarray, back: np.ndarray, begin: np.ndarray, size: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """For stretches around one anchor each, hashes of the SIDE bytes before and behind
+    it in the upper and lower half of a number, 0 for a side that is shorter.
+    ANY_SIDE if the stretch has its anchor more than once."""
+    grams = grams_of(sums, back)
+    span = LENGTH - ANCHOR + 1  # grams in a string
+    place, times = begin.copy(), np.zeros(len(begin), np.int64)
+    for k in range(2 * span - 1):
+        hit = (grams[np.minimum(begin + k, len(grams) - 1)] == anchor) & (k <= size - ANCHOR)
+        place += k * hit
+        times += hit
+    once_only = (times == 1) & (size <= LENGTH + span - 1)
+
+    def half(start: np.ndarray) -> np.ndarray:
+        fits = once_only & (start >= begin) & (start + SIDE <= begin + size)
+        start = np.where(fits, start, 0)
+        return np.where(fits, mix((sums[start + SIDE * fits] - sums[start]) * back[start]) >> np.uint64(32) | np.uint64(1), np.uint64(0))
+
+    sides = half(place - SIDE) << np.uint64(32) | half(place + ANCHOR)
+    return np.where(once_only, sides.view(np.int64), ANY_SIDE)
+
+
 def find_stretches(texts: pa.Array, anchors: pa.Array) -> pa.Array:
     """The runs of strings whose anchor is listed for the text: anchor, a hash of
-    the bytes that the run covers, and where they are."""
+    the bytes that the run covers, where they are, and what is beside the anchor."""
     at, counts, columns = 0, [np.zeros(0, int)], []
     by_text = lambda hashes, text: mix(hashes + mix(text.astype(np.uint64)))
     for data, ends in pieces(texts):
         text, start, starts, anchor = anchors_of(data, ends)
         own = anchors[at:at + len(ends) - 1]
         listed = by_text(own.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy())))
-        keep = np.isin(by_text(anchor, text), listed)
+        keep = np.isin(by_text(short(anchor), text), listed)
         text, start, size = text[keep], start[keep], starts[keep] + np.int64(LENGTH - 1)
         begin = ends[text] + start
         sums, back = running_hashes(data)
         same = mix((sums[begin + size] - sums[begin]) * back[begin] + size.astype(np.uint64))
-        columns.append(np.stack([anchor[keep].view(np.int64), same.view(np.int64), start, size]))
+        columns.append(np.stack([anchor[keep].view(np.int64), same.view(np.int64), start, size, sides_of(sums, back, begin, size, anchor[keep])]))
         counts.append(np.bincount(text, minlength=len(own)))
         at += len(own)
-    found = np.concatenate([np.zeros((4, 0), np.int64), *columns], axis=1)
+    found = np.concatenate([np.zeros((5, 0), np.int64), *columns], axis=1)
     ends = np.append(0, np.cumsum(np.concatenate(counts))).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([*map(pa.array, found)], ["anchor", "same", "start", "size"]))
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([*map(pa.array, found)], ["anchor", "same", "start", "size", "sides"]))
 
 
 def spans_of(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -251,6 +286,15 @@ def once(function: Callable[..., pa.Array], kind: str):
     return F.arrow_udf(function, kind).asNondeterministic()
 
 
+def that_may_share(stretches: DataFrame) -> DataFrame:
+    """Those of different stretches that agree with another one on a side of their
+    anchor, and all around an anchor that some stretch has more than once (``any_side``)."""
+    halves = {"before": F.shiftrightunsigned("sides", 32), "behind": F.col("sides").bitwiseAND(0xFFFFFFFF)}
+    agrees = lambda side: (F.col(side) != 0) & (F.count("*").over(Window.partitionBy("anchor", side)) > 1)
+    return (stretches.withColumns(halves).withColumn("one", agrees("before")).withColumn("other", agrees("behind"))
+            .where("any_side or one or other"))
+
+
 def drop_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc``, ``n_bytes``, ``kept`` (the bytes left, joined) and ``spans`` (those
     removed) for every document.  Null texts are empty; texts under 50 bytes stay
@@ -271,14 +315,16 @@ def drop_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text")
               .withColumns({"least": F.min("doc").over(by_anchor), "most": F.max("doc").over(by_anchor)}).where("least < most")
               .groupBy("doc").agg(F.collect_list("anchor").alias("anchors")))
     stretches = (whole.join(shared, "doc").select("doc", F.explode(once(find_stretches, STRETCHES)("text", "anchors")).alias("at"))
-                 .select("doc", *[F.coalesce(f"at.{c}", F.lit(0)).alias(c) for c in ("anchor", "same", "start", "size")])
+                 .select("doc", *[F.coalesce(f"at.{c}", F.lit(0)).alias(c) for c in ("anchor", "same", "start", "size", "sides")])
                  .repartition("anchor")  # once for all that reads them below
-                 .withColumn("several", F.min("same").over(by_anchor) < F.max("same").over(by_anchor))
-                 .withColumn("first", F.min(F.struct("doc", "start")).over(Window.partitionBy("anchor", "same"))))
+                 .withColumns({"several": F.min("same").over(by_anchor) < F.max("same").over(by_anchor),
+                               "any_side": F.max(F.col("sides") == ANY_SIDE).over(by_anchor)})
+                 # With ``sides`` in it, all that read ``first`` need the same columns and share one shuffle.
+                 .withColumn("first", F.min(F.struct("doc", "start", "sides")).over(Window.partitionBy("anchor", "same"))))
 
     # Equal stretches: all but the first document's go.  Different ones around an anchor are merged.
     again = stretches.where("doc > first.doc").select("doc", span(F.col("start"), F.col("start") + F.col("size")).alias("span"))
-    own = stretches.where("several and doc = first.doc")
+    own = that_may_share(stretches.where("several and doc = first.doc"))
     wanted = (own.where("start = first.start").groupBy("doc")
               .agg(F.collect_list(F.struct("start", (F.col("start") + F.col("size")).alias("stop"), "anchor", "same")).alias("wanted")))
     cut = once(cut_stretches, CUTS)("text", "wanted")

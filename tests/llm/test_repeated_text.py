@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pandas as pd
 
 from hydrodam.llm import repeated_text
@@ -39,3 +40,20 @@ def test_unlike_stretches_around_one_anchor():
     lot = pd.DataFrame({"doc": range(5), "anchor": 7, "same": range(5), "stretch": [rng.randbytes(80).replace(b"\xff", b"a") for _ in range(5)]})
     assert sum(map(len, repeated_text.merge_lots(iter([lot])))) == 0
     assert sum(map(len, repeated_text.merge_lots(iter([lot.assign(stretch=lot.stretch[0])])))) == 4
+
+
+def test_only_stretches_that_may_share_a_string_are_fetched(spark):
+    rng = random.Random(8)
+    anchor, half = b"sixteen letters!", rng.randbytes(17)
+    beside = lambda: rng.randbytes(34)
+    stretches = [beside() + anchor + beside(), beside() + anchor + beside(),  # only the anchor in common
+                 beside()[:17] + half + anchor + beside(), beside()[:17] + half + anchor + beside()]
+    data, size = np.frombuffer(b"".join(stretches), np.uint8), np.full(4, 84)
+    begin = np.arange(4) * 84
+    hashes = repeated_text.running_hashes(data)
+    hashed = repeated_text.grams_of(*hashes)[begin + 34]
+    sides = repeated_text.sides_of(*hashes, begin, size, hashed).tolist()
+    rows = spark.createDataFrame([(i, 7, x, False) for i, x in enumerate(sides)], "doc int, anchor int, sides long, any_side boolean")
+    assert {r.doc for r in repeated_text.that_may_share(rows).collect()} == {2, 3}
+    twice = np.frombuffer(anchor + beside()[:18] + anchor, np.uint8)
+    assert repeated_text.sides_of(*repeated_text.running_hashes(twice), np.array([0]), np.array([50]), hashed[:1]).tolist() == [repeated_text.ANY_SIDE]
