@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 from hydrodam.llm import sampling
 from hydrodam.llm.language_id import held_out, training_rows
+from hydrodam.llm.text_labels import label_maps, read_placed, with_labels
 
 WORD = regex.compile(r"\p{L}+")
 BEGINNINGS = (4, 5)  # letters; "abcd-" stands for all longer words that begin so
@@ -128,17 +129,18 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str
     labels, every text gets the same score."""
     rows = (labelled.where(F.col(f"`{label}`").isin(0, 1))
             .select(F.col(f"`{key}`").alias("key"), F.col(f"`{label}`").cast("int").alias("label"),
-                    features_of(F.col(f"`{text}`")).alias("words")))
+                    F.col(f"`{text}`").alias("text")))
     total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).head()
     if toxic in (0, total):
         return Classifier({}, 4.0 if toxic else -4.0)
     expected = F.col("n") * toxic / total
     surprise = F.pow(F.greatest(F.abs(F.col("toxic") - expected) - 1, F.lit(0)), F.lit(2)) / expected
-    telling = (rows.select("label", F.explode("words").alias("word")).groupBy("word")
+    # Exploded at once: of a column named first, Spark would also filter out empty lists, and make each list twice.
+    telling = (rows.select("label", F.explode(features_of("text")).alias("word")).groupBy("word")
                .agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).withColumn("surprise", surprise)
                .where(F.col("surprise") >= least).orderBy(F.desc("surprise"), "word").limit(vocabulary).collect())
     chosen = sorted({r.word for r in telling}.union(*map(features, ALIKE)))
-    seen = rows.select("key", "label", F.array_intersect("words", F.lit(chosen)).alias("words"))
+    seen = rows.select("key", "label", F.array_intersect(features_of("text"), F.lit(chosen)).alias("words"))
     picked = sampling.sample(seen, sample, total).collect()
     return train([r.words for r in picked], [r.label for r in picked], chosen)
 
@@ -154,8 +156,11 @@ def scorer(classifier: Classifier):
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document, learned from the labelled rows not held out."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    score = scorer(fit(training_rows(docs.join(labels, "doc_id"))))
+    docs = read_placed(spark, f"{root}/documents.parquet", "doc_id", "text")
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(F.col("toxic").isin(0, 1))
+    maps = label_maps(training_rows(docs), labels, "doc_id", "toxic").cache()
+    maps.count()  # from here on Spark knows their size, and broadcasts them if it is small
+    score = scorer(fit(with_labels(docs, maps)))
+    maps.unpersist()
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
