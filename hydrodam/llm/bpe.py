@@ -29,6 +29,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrodam.llm.text_hashes import short_batches
+
 # Unicode White_Space, which Python's \s widens by four control characters.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
@@ -205,7 +207,7 @@ def encode_all(tokenizer: Tokenizer, batches: Iterator[pa.Array]) -> Iterator[pa
     """The ids of a task's texts.  Workers stay when a task ends and may wait for
     long, so what the tokenizer remembered is given back then."""
     try:
-        for texts in batches:
+        for texts in short_batches(batches):
             ids = [tokenizer.encode(t.as_py() or "") for t in texts]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -36,8 +36,8 @@ def window_hashes(text: Column) -> Column:
     return F.transform(shifted, window)
 
 
-@F.pandas_udf(StringType())
-def without_lines(texts: pd.Series, starts: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def without_lines(texts: pa.Array, starts: pa.Array) -> pa.Array:
     """Texts without the lines that the windows at the given starts cover."""
     def cut(text, at):
         if text is None or at is None:
@@ -45,7 +45,7 @@ def without_lines(texts: pd.Series, starts: pd.Series) -> pd.Series:
         gone = {i + k for i in at for k in range(WINDOW)}
         return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
 
-    return pd.Series([cut(*row) for row in zip(texts, starts)], dtype=object)
+    return pa.array([cut(text.as_py(), at.as_py()) for text, at in zip(texts, starts)], pa.string())
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -61,8 +61,9 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
              .where((F.col("doc") != F.col("first.doc")) | (F.col("line") >= F.col("first.line") + WINDOW))
              .groupBy("doc").agg(F.collect_set("line").alias("starts")))
     covered = F.size(F.array_distinct(F.flatten(F.transform("starts", lambda i: F.sequence(i, i + WINDOW - 1)))))
-    # Only texts that lose lines leave the JVM.
-    cut = without_lines(F.when(F.col("starts").isNotNull(), F.col(f"`{text}`")), F.col("starts"))
+    # Only texts that lose lines leave the JVM.  Nondeterministic, so that a filter on the
+    # result doesn't cut every text again, in a second Python worker for each task.
+    cut = without_lines.asNondeterministic()(F.when(F.col("starts").isNotNull(), F.col(f"`{text}`")), F.col("starts"))
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "n_lines_removed")]
     return (docs.join(later.withColumnRenamed("doc", "__doc"), F.col(f"`{key}`") == F.col("__doc"), "left")
             .select(*rest, F.coalesce(cut, F.col(f"`{text}`")).alias(text),

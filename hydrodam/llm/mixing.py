@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -62,6 +63,13 @@ def cycled(names: Sequence[str | None]) -> list[float]:
     return [(5.0, 2.0, 1.0)[i % 3] for i in range(len(names))]
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], **kinds: pa.DataType) -> DataFrame:
+    """Rows from the driver, as Arrow data.  Tuples would be read by Python workers of
+    their own on every executor, which stay there and hold memory."""
+    columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds.values())]
+    return spark.createDataFrame(pa.table(columns, names=list(kinds)))
+
+
 def mix(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Sequence[float]] = cycled, key: str = "doc_id",
         text: str = "text", source: str = "source", repeats: int = 3, block: int = 64, seed: int = 17,
         shard_words: int = 1 << 20, shards: int = 4096) -> DataFrame:
@@ -83,8 +91,8 @@ def mix(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Sequence[float]
     total = sum(sizes)
     wanted = targets(sizes, weigh(names), repeats) if total else [0.0] * len(names)
     per_shard = max(shard_words, -(-total // shards))
-    plan = spark.createDataFrame([(n, s, float(t), -(-s // per_shard) or 1) for n, s, t in zip(names, sizes, wanted)],
-                                 "name string, source_size long, target double, shards long")
+    plan = small_table(spark, [(n, s, float(t), -(-s // per_shard) or 1) for n, s, t in zip(names, sizes, wanted)],
+                       name=pa.string(), source_size=pa.int64(), target=pa.float64(), shards=pa.int64())
     order = F.xxhash64(F.lit(seed), "key")
     dealt = (sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).drop("name")
              .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "key"), "shards")))
@@ -97,7 +105,7 @@ def mix(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Sequence[float]
         own = sorted((shard, words) for (n, shard), words in held.items() if n == name)
         quotas += [(name, shard, words, quota) for (shard, words), quota in
                    zip(own, apportion(blocks, [w for _, w in own], [room(w) for _, w in own]))]
-    shares = spark.createDataFrame(quotas, "name string, at long, words long, quota long")
+    shares = small_table(spark, quotas, name=pa.string(), at=pa.int64(), words=pa.int64(), quota=pa.int64())
 
     inside = Window.partitionBy("source", "shard").orderBy(order, "key").rowsBetween(Window.unboundedPreceding, 0)
     # Place the run of taken words on the shard's circle of words, rounds first.

@@ -19,14 +19,15 @@ it together rather than all pairs.  Texts with the same set count as one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrodam.llm.components import components
-from hydrodam.llm.text_hashes import ODD, lists, mix, word_runs
+from hydrodam.llm.text_hashes import ODD, lists, mix, short_batches, word_runs
 from hydrodam.workspace import checkpoint_root
 
 BLOCK = 512  # sets compared with as many others in one task
@@ -39,8 +40,9 @@ def shingler(words: int):
     ascending order.  Texts with fewer words have one run of all their words, and
     null texts or texts without words none.  Only A to Z are lower-cased."""
     @F.arrow_udf("array<bigint>")
-    def grams(texts: pa.Array) -> pa.Array:
-        return lists(list(word_runs(texts, words)))
+    def grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in short_batches(batches):
+            yield lists(list(word_runs(texts, words)))
 
     return grams
 
@@ -56,13 +58,25 @@ def shared_signatures(docs: DataFrame, words: int, similarity: float) -> DataFra
     """(doc, hub) for each signature of each text in ``docs`` (key, text): the smallest
     document that has it too.  There are about as many signatures as words, so they are
     worked out in the process that hashes the text, and dealt out once."""
-    signs = signer(similarity).asNondeterministic()(shingler(words)("text"))
+    sign = set_signer(similarity)
+
+    @F.arrow_udf("array<bigint>")
+    def signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in short_batches(batches):
+            yield sign(lists(list(word_runs(texts, words))))
+
+    signs = signatures.asNondeterministic()("text")
     return (docs.select(F.col("key").alias("doc"), F.explode(signs).alias("sign"))
             .select("doc", F.min("doc").over(Window.partitionBy("sign")).alias("hub")))
 
 
 def signer(similarity: float):
     """A column function: the signatures of a set, given in ascending order."""
+    return F.arrow_udf(set_signer(similarity), "array<bigint>")
+
+
+def set_signer(similarity: float):
+    """A function from a column of sets, each in ascending order, to one of their signatures."""
     percent = round(similarity * 100)
     least = -(-100 // (100 - percent))       # similar sets with fewer n-grams are equal
     most = -(-200 // (100 - percent)) - 2    # similar sets up to this size differ in one n-gram at most
@@ -85,7 +99,6 @@ def signer(similarity: float):
         who, signs = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
         return signs[np.argsort(who, kind="stable")], np.bincount(who, minlength=len(ends) - 1)
 
-    @F.arrow_udf("array<bigint>")
     def sign(grams: pa.Array) -> pa.Array:
         ends = grams.offsets.to_numpy().astype(np.int64)
         items, ends = grams.values.to_numpy()[ends[0]:ends[-1]].view(np.uint64), ends - ends[0]
@@ -120,14 +133,14 @@ def part_signatures(items: np.ndarray, sizes: np.ndarray, place: np.ndarray, lea
 
 
 def linker(similarity: float):
-    """A function for applyInPandas: the links between two blocks of a family that
+    """A function for applyInArrow: the links between two blocks of a family that
     join its sets as all similar pairs would."""
     percent = round(similarity * 100)
 
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["n", "doc"], ignore_index=True)
-        docs, sizes, group = rows.doc.to_numpy(), rows.n.to_numpy(), np.arange(len(rows))
-        items, places = np.unique(np.concatenate(rows.grams.to_numpy()), return_inverse=True)
+    def link(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("n", "ascending"), ("doc", "ascending")])
+        docs, sizes, group = rows["doc"].to_numpy(), rows["n"].to_numpy(), np.arange(len(rows))
+        items, places = np.unique(rows["grams"].combine_chunks().flatten().to_numpy(), return_inverse=True)
         owner, starts = np.repeat(np.arange(len(rows)), sizes), np.append(0, np.cumsum(sizes))
         order = np.argsort(places, kind="stable")
         first = np.searchsorted(places[order], np.arange(len(items) + 1))
@@ -140,7 +153,7 @@ def linker(similarity: float):
             for g in np.unique(group[similar]):
                 links.append((docs[i], docs[similar[np.argmax(group[similar] == g)]]))
                 group[group == g] = i
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        return pa.table([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
     return link
 
@@ -171,7 +184,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                       "doc", "n", "grams"))
-    links = paired.groupBy("family", "low", "high").applyInPandas(linker(similarity), "a long, b long")
+    links = paired.groupBy("family", "low", "high").applyInArrow(linker(similarity), "a long, b long")
     joined = components(links, "a", "b")
     classes = (firsts.join(joined, F.col("first") == F.col("id"), "left")
                .select(*same, F.coalesce("component", "first").alias("component")))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE = 1 << 20  # bytes of texts hashed at a time; longer texts go alone
+FEW = 256  # texts in a short batch
 ODD = 0x9E3779B97F4A7C15
 UPPER_TO_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 IS_SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
@@ -37,6 +38,14 @@ def pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         at = stop
 
 
+def short_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows, a few at a time: Spark's batches have up to 10,000, and what is
+    made of so many texts at once takes several times their own memory."""
+    for batch in batches:
+        for at in range(0, len(batch), FEW):
+            yield batch[at:at + FEW]
+
+
 def running_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums S and factors I so that (S[b] - S[a]) * I[a] depends on data[a:b] alone."""
     base = np.uint64(0xD6E8FEB86659FD93)

@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer as Library
 
 from hydrodam.llm import bpe
+from hydrodam.llm.text_hashes import FEW
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Made-up texts: odd spacing, control characters, contractions, runs, emoji, a special token.
@@ -60,3 +61,11 @@ def test_nothing_is_remembered_after_a_task(both):
     assert first == [library.encode(t or "", add_special_tokens=False).ids for t in texts] and len(own) and own.follows
     assert next(batches).to_pylist() == first[::-1] and next(batches, None) is None
     assert not (len(own) or own.older or own.follows)
+
+
+def test_few_texts_are_encoded_at_a_time(both):
+    own, library = both
+    texts = ["the cat", None, "sat"] * 1000
+    batches = [b.to_pylist() for b in bpe.encode_all(own, iter([pa.array(texts), pa.array([], pa.string())]))]
+    assert max(map(len, batches)) <= FEW
+    assert sum(batches, []) == [library.encode(t or "", add_special_tokens=False).ids for t in texts]

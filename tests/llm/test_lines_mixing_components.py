@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
+
 from hydrodam.llm import line_dedup, mixing
 from hydrodam.llm.components import components
 
@@ -45,6 +47,14 @@ def test_apportion_gives_each_block_to_the_highest_quotient():
         assert mixing.apportion(blocks, weights, most) == won
 
 
+def test_plans_of_a_mix_need_no_python_worker(spark):
+    rows = [("a", 1), (None, 2)]
+    plan = mixing.small_table(spark, rows, name=pa.string(), quota=pa.int64())
+    assert plan.collect() == rows and plan.dtypes == [("name", "string"), ("quota", "bigint")]
+    assert "PythonRDD" not in plan._jdf.queryExecution().toRdd().toDebugString()
+    assert mixing.small_table(spark, [], name=pa.string()).collect() == []
+
+
 def test_targets_share_the_excess():
     assert mixing.targets([10, 1000, 1000], [5, 2, 1], 3) == [30, 1980 * 2 / 3, 660]
 
